@@ -34,12 +34,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def cumulative_positions(
     df: DataFrame,
-    order_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
     weight: str | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``_pos_end``: the running total of ``weight`` (1 per row by default) within each ``by`` group,
-    in ascending ``order_cols`` order (NULL first). ``order_cols`` must make rows unique within a group."""
+    in ``order_cols`` order (names sort ascending, NULL first; sort Columns such as ``desc_nulls_last()``
+    are kept as given). ``order_cols`` must make rows unique within a group."""
     w: Column = F.col(weight) if weight else F.lit(1).cast("bigint")
     keys = [*by, *order_cols]
     part = df.repartitionByRange(_partitions(df), *keys).withColumn("_pid", F.spark_partition_id())
@@ -52,8 +53,8 @@ def cumulative_positions(
     return joined.withColumn("_pos_end", F.col("_off") + F.sum(w).over(running)).drop("_off", "_pid")
 
 
-def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank", by: Sequence[str] = ()) -> DataFrame:
-    """Rank 1..n in ascending ``order_cols`` order (unique per row), distributed."""
+def global_rank(df: DataFrame, order_cols: Sequence[str | Column], name: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Rank 1..n in ``order_cols`` order (unique per row), distributed."""
     return cumulative_positions(df, order_cols, by=by).withColumnRenamed("_pos_end", name)
 
 
