@@ -22,7 +22,7 @@ def col_(c: str | Column) -> Column:
 
 def blank_to_null(c: str | Column) -> Column:
     """Trim leading and trailing white space; an empty result becomes NULL."""
-    t = F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    t = F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
     return F.when(t != "", t)
 
 
@@ -40,14 +40,14 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 def parse_int_truncated(c: str | Column) -> Column:
     """Read a number and truncate it toward zero ('12.9' -> 12, '-3.9' -> -3)."""
-    d = number_text(c).try_cast("double")
-    return F.when(d.isNotNull(), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))).try_cast("int")
+    d = number_text(c).try_cast("decimal(38,12)")
+    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("int")
 
 
 def parse_whole_long(c: str | Column) -> Column:
-    """A bigint when the text reads as a whole number, else NULL."""
+    """A bigint when the text reads as a whole number ('17', '+17', '17.0'), else NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), c.try_cast("decimal(38,12)").try_cast("bigint"))
 
 
 def parse_bool_true(c: str | Column) -> Column:
@@ -61,14 +61,14 @@ def parse_day_month_year(c: str | Column) -> Column:
     c = col_(c)
     return F.when(
         c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4}$"),
-        F.try_to_date(c, F.lit("d/M/y")),
+        F.try_to_date(c, "d/M/y"),
     )
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """An ISO yyyy-mm-dd date; anything else (including impossible dates) gives NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def postal_code(c: str | Column) -> Column:
