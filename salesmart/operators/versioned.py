@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -56,7 +56,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def committed_versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
+        fs, p = fs_path(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
