@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # A text that reads wholly as a number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-# The e-mail shape the ERP accepts: one '@', no white space, a dot somewhere after the '@'.
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+# The e-mail shape the ERP accepts: one '@', no white space (Unicode-aware), a dot somewhere after the '@'.
+EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+$"
 # The order workflow, in order.
 ORDER_STATUSES = ["Draft", "Submitted", "Approved", "Shipped", "Closed"]
 

@@ -187,3 +187,39 @@ def seed_accounting_periods(spark: SparkSession, source, as_of=None) -> DataFram
     wh = warehouse(spark, source, as_of)
     periods = wh.source("fiscal_periods")
     return upsert_frame(periods, accounting_periods_for(spark, as_date(as_of)), ["period_code"])
+
+
+def customer_list(spark: SparkSession, source, segment: str | None = None, offset: int = 0, limit: int | None = None,
+                  as_of=None) -> DataFrame:
+    """Clean customers, optionally one segment, numbered by name then id and paged."""
+    wh = warehouse(spark, source, as_of)
+    c = wh.clean_customers.select("customer_id", "customer_name", "segment", "city", "state", "region", "email")
+    if segment is not None:
+        c = c.where(F.col("segment") == F.lit(segment))
+    paged = _page(c, [F.col("customer_name").asc_nulls_last(), F.col("customer_id").asc()], offset, limit)
+    return paged.select("position", *c.columns)
+
+
+def customer_detail(spark: SparkSession, source, customer_id: str | None = None, as_of=None) -> DataFrame:
+    """One clean customer by id (every customer when no id is given)."""
+    c = warehouse(spark, source, as_of).clean_customers
+    return c if customer_id is None else c.where(F.col("customer_id") == F.lit(customer_id))
+
+
+def supplier_list(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Clean suppliers numbered by name then id."""
+    s = warehouse(spark, source, as_of).clean_suppliers.select(
+        "supplier_id", "supplier_name", "country", "contact_email", "rating", "lead_time_days", "active")
+    paged = _page(s, [F.col("supplier_name").asc_nulls_last(), F.col("supplier_id").asc()])
+    return paged.select("position", *s.columns)
+
+
+def role_permissions(roles: DataFrame, role_permission: DataFrame, permissions: DataFrame) -> DataFrame:
+    """Each role with the sorted distinct names of its permissions (an empty list when it has none).
+
+    ``roles(role_id, role_name)``, ``role_permission(role_id, permission_id)``, ``permissions(permission_id, name)``.
+    """
+    named = role_permission.join(permissions, "permission_id").select("role_id", F.col("name").alias("permission"))
+    agg = named.groupBy("role_id").agg(F.array_sort(F.collect_set("permission")).alias("permissions"))
+    return roles.join(agg, "role_id", "left").select(
+        "role_id", "role_name", F.coalesce("permissions", F.array().cast("array<string>")).alias("permissions"))

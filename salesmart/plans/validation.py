@@ -169,7 +169,7 @@ def invalid_transitions(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def closed_period_orders(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Orders dated inside a closed accounting period (bounds inclusive).
+    """Deduplicated orders dated inside a closed accounting period (bounds inclusive).
 
     A range join made an equi-join: each closed period is expanded to the months it touches, orders
     join on their month, and the exact bounds are checked after the join.
@@ -179,7 +179,7 @@ def closed_period_orders(spark: SparkSession, source, as_of=None) -> DataFrame:
         "period_code", "start_date", "end_date",
         F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
                              F.expr("interval 1 month"))).alias("_month"))
-    o = wh.clean_orders.where(F.col("order_date").isNotNull()).select(
+    o = wh.dedup_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", F.trunc("order_date", "month").alias("_month"))
     return (o.join(periods, "_month")
             .where((F.col("order_date") >= F.col("start_date")) & (F.col("order_date") <= F.col("end_date")))

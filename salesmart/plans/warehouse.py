@@ -9,7 +9,9 @@ replaying the whole lineage, and a lost executor only recomputes from the last w
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,8 @@ class Warehouse:
             materialize = bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
         self.materialize = materialize
         self._run_dir: str | None = None
+        self._lock = threading.RLock()
+        self._table_locks: dict[str, threading.Lock] = {}
 
     # -- sources -------------------------------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
@@ -57,17 +61,39 @@ class Warehouse:
         return self._sources[name]
 
     def _table(self, name: str, build: Callable[[], DataFrame], persist: bool = True) -> DataFrame:
-        if name not in self._tables:
-            df = build()
-            if self.materialize and persist:
-                if self._run_dir is None:
-                    self._run_dir = new_run_dir(self.spark, "warehouse")
-                path = f"{self._run_dir}/{name}"
-                df.write.mode("overwrite").parquet(path)
-                df = self.spark.read.parquet(path)
-            self._tables[name] = df
+        with self._lock:
+            if name in self._tables:
+                return self._tables[name]
+            lock = self._table_locks.setdefault(name, threading.Lock())
+            if self.materialize and persist and self._run_dir is None:
+                self._run_dir = new_run_dir(self.spark, "warehouse")
+        with lock:
+            if name not in self._tables:
+                df = build()
+                if self.materialize and persist:
+                    path = f"{self._run_dir}/{name}"
+                    df.write.mode("overwrite").parquet(path)
+                    df = self.spark.read.parquet(path)
+                self._tables[name] = df
         return self._tables[name]
 
+    # tables that only depend on sources, then on those, and so on: each layer can be built concurrently
+    LAYERS = (
+        ("clean_customers", "clean_suppliers", "latest_products", "dedup_orders", "clean_order_lines",
+         "clean_status_history"),
+        ("dim_order_status", "dim_ship_mode", "dim_date", "dim_geography", "keyed_orders"),
+        ("fact_sales", "fact_status_transition", "fact_inventory_snapshot"),
+    )
+
+    def build(self, tables: Iterable[str] | None = None, parallelism: int = 4) -> "Warehouse":
+        """Build (and write) the warehouse tables, running independent tables as concurrent Spark jobs."""
+        wanted = set(tables) if tables is not None else None
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for layer in self.LAYERS:
+                names = [n for n in layer if wanted is None or n in wanted]
+                list(pool.map(lambda n: getattr(self, n), names))
+        return self
+
     # -- clean staging -------------------------------------------------------------------------------
     @property
     def clean_customers(self) -> DataFrame:
@@ -156,12 +182,16 @@ class Warehouse:
 
     def memo(self, name: str, build: Callable[[], object]):
         """Keep a derived result (DataFrame or small value) for the life of this build."""
-        if name not in self._tables:
-            self._tables[name] = build()
+        with self._lock:
+            lock = self._table_locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._tables:
+                self._tables[name] = build()
         return self._tables[name]
 
 
 _BUILDS: list[tuple[SparkSession, object, dt.date, Warehouse]] = []
+_BUILDS_LOCK = threading.Lock()
 
 
 def warehouse(spark: SparkSession, source, as_of=None) -> Warehouse:
@@ -173,11 +203,12 @@ def warehouse(spark: SparkSession, source, as_of=None) -> Warehouse:
     if isinstance(source, Warehouse):
         return source
     day = as_date(as_of)
-    if isinstance(source, str):
+    if not isinstance(source, str):
+        return Warehouse(spark, source, day)
+    with _BUILDS_LOCK:
         for s, src, d, wh in _BUILDS:
             if s is spark and src == source and d == day:
                 return wh
-    wh = Warehouse(spark, source, day)
-    if isinstance(source, str):
+        wh = Warehouse(spark, source, day)
         _BUILDS.append((spark, source, day, wh))
-    return wh
+        return wh

@@ -94,3 +94,42 @@ def parse_stock_feed(feed: DataFrame) -> DataFrame:
         parse_int_truncated("reorder_quantity").alias("reorder_quantity"),
         parse_decimal("unit_cost", 14, 4).alias("unit_cost"), "warehouse_location",
         parse_iso_date("last_restock_date").alias("last_restock_date"), "supplier_id")
+
+
+CUSTOMER_FEED_COLUMNS = ["customer_id", "customer_name", "segment", "city", "state", "region", "gender", "age", "email",
+                         "registration_date", "total_sales", "total_profit", "total_orders", "average_order_value",
+                         "customer_segment_score"]
+
+
+def parse_customers(feed: DataFrame) -> DataFrame:
+    """Typed customer rows from the enriched customer feed, the last line per customer winning."""
+    t = last_line_per_key(trimmed(feed), "customer_id")
+    return t.select(
+        "customer_id", "customer_name", "segment", "city", "state", "region", "gender",
+        parse_int_truncated("age").alias("age"), "email", parse_iso_date("registration_date").alias("registration_date"),
+        parse_decimal("total_sales", 14, 2).alias("total_sales"), parse_decimal("total_profit", 14, 2).alias("total_profit"),
+        parse_int_truncated("total_orders").alias("total_orders"),
+        parse_decimal("average_order_value", 14, 2).alias("average_order_value"),
+        parse_decimal("customer_segment_score", 14, 2).alias("customer_segment_score"))
+
+
+PRODUCT_FEED_COLUMNS = ["product_id", "product_name", "category", "sub_category", "unit_cost", "stock_quantity",
+                        "supplier_id", "unit_price", "total_units_sold", "margin_percentage"]
+
+
+def parse_products(feed: DataFrame) -> DataFrame:
+    """Typed product rows from the consolidated product feed, the last line per product winning."""
+    t = last_line_per_key(trimmed(feed), "product_id")
+    return t.select(
+        "product_id", "product_name", "category", "sub_category", parse_decimal("unit_cost", 14, 4).alias("unit_cost"),
+        parse_int_truncated("stock_quantity").alias("stock_quantity"), "supplier_id",
+        parse_decimal("unit_price", 14, 4).alias("unit_price"), parse_int_truncated("total_units_sold").alias("total_units_sold"),
+        parse_decimal("margin_percentage", 8, 4).alias("margin_percentage"))
+
+
+def parse_order_status(feed: DataFrame) -> DataFrame:
+    """Typed status rows: one per (order, status, status time), the last line's ``updated_by`` winning."""
+    t = trimmed(feed).withColumn("status_date", F.try_to_timestamp(F.col("status_date")))
+    t = t.where(F.col("order_id").isNotNull())
+    w = latest_per_key(t, ["order_id", "status", "status_date"], [("line_no", "last")], drop_null_keys=False)
+    return w.select("order_id", "status", "status_date", "updated_by")

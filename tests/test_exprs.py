@@ -52,3 +52,9 @@ def test_date_attributes(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 9),), (dt.date(2024, 3, 11),)], "d date")
     rows = df.select(X.date_key("d"), X.is_weekend("d"), X.month_abbrev("d")).collect()
     assert [tuple(r) for r in rows] == [(20240309, True, "Mar"), (20240311, False, "Mar")]
+
+
+def test_email_shape(spark):
+    vals = ["a@b.co", " a@b.co", "a@b.co ", "é@ü.fr", "a at b.co", "a@b", "a@@b.co", "a@b.c@d.e"]
+    got = one(spark, vals, lambda c: c.rlike(X.EMAIL_PATTERN))
+    assert got == [True, False, False, True, False, False, False, False]

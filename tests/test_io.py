@@ -89,3 +89,26 @@ def test_csv_feed_reader_and_writer_round_trip(spark):
     sinks.write_csv(df, f"{folder}/out", single_file=True)
     back = feeds.read_csv_feed(spark, f"{folder}/out", ["supplier_id", "supplier_name", "rating"]).collect()
     assert [(r.supplier_id, r.supplier_name, r.rating) for r in back] == [("S1", 'Acme, "The" Co', "4.5")]
+
+
+def test_other_feed_parsers(spark):
+    cust = spark.createDataFrame([(1, "C1", " Ann ", "42.9", "2024-01-05", "1,5", "12.345"), (2, "C1", "Ann B", "x", "5/1/2024", "10", "3")],
+                                 "line_no long, customer_id string, customer_name string, age string, registration_date string, total_sales string, total_orders string")
+    for c in feeds.CUSTOMER_FEED_COLUMNS:
+        if c not in cust.columns:
+            cust = cust.withColumn(c, F.lit(None).cast("string"))
+    c = feeds.parse_customers(cust).collect()
+    assert [(r.customer_name, r.age, r.registration_date, r.total_sales, r.total_orders) for r in c] == [("Ann B", None, None, D("10.00"), 3)]
+    st = spark.createDataFrame([(1, "O1", "Shipped", "2024-01-02 10:00:00", "a"), (2, "O1", "Shipped", "2024-01-02 10:00:00", "b"),
+                                (3, "O1", "Draft", "", "c"), (4, "", "Draft", "2024-01-01", "d")],
+                               "line_no long, order_id string, status string, status_date string, updated_by string")
+    got = sorted((r.status, r.updated_by) for r in feeds.parse_order_status(st).collect())
+    assert got == [("Draft", "c"), ("Shipped", "b")]
+
+
+def test_role_permissions(spark):
+    roles = spark.createDataFrame([(1, "admin"), (2, "viewer")], "role_id int, role_name string")
+    rp = spark.createDataFrame([(1, 10), (1, 11), (1, 10)], "role_id int, permission_id int")
+    perms = spark.createDataFrame([(10, "orders.read"), (11, "audit.read")], "permission_id int, name string")
+    got = {r.role_name: r.permissions for r in erp.role_permissions(roles, rp, perms).collect()}
+    assert got == {"admin": ["audit.read", "orders.read"], "viewer": []}
