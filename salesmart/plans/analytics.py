@@ -7,6 +7,8 @@ only the results are turned into doubles.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,15 +129,37 @@ def monthly_trend(spark: SparkSession, source, last_n: int | None = None, as_of=
     return out.orderBy("year_number", "month_number")
 
 
+def latest_order_date(wh: Warehouse) -> dt.date | None:
+    """The latest order date of the sales lines (one scalar, from a one-column scan of the fact)."""
+    key = wh.fact_sales.agg(F.max("order_date_key")).first()[0]
+    return None if key is None else dt.date(key // 10000, key // 100 % 100, key % 100)
+
+
+def _key_of(d: dt.date) -> int:
+    return d.year * 10000 + d.month * 100 + d.day
+
+
 def month_over_month(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Latest sales month to date against the whole month before: revenue, orders, customers, mean line."""
+    """Latest sales month to date against the whole month before: revenue, orders, customers, mean line.
+
+    The anchor date is read first, so both months become a date-key range on the fact that the Parquet
+    scan can use to skip row groups instead of aggregating the whole history.
+    """
     wh = warehouse(spark, source, as_of)
-    lines = sales_with_dates(wh).select("full_date", "order_id", "customer_key", "sales_amount")
-    anchor = lines.agg(F.max("full_date").alias("anchor_date"))
-    x = _one_row_join(lines, anchor)
-    start = F.trunc("anchor_date", "month")
-    cur = (F.col("full_date") >= start) & (F.col("full_date") <= F.col("anchor_date"))
-    prev = (F.col("full_date") >= F.add_months(start, -1)) & (F.col("full_date") < start)
+    anchor = latest_order_date(wh)
+    if anchor is None:
+        start = prev_start = anchor_key = start_key = prev_key = None
+        lines = sales_with_dates(wh).where(F.lit(False))
+    else:
+        start = anchor.replace(day=1)
+        prev_start = (start - dt.timedelta(days=1)).replace(day=1)
+        anchor_key, start_key, prev_key = _key_of(anchor), _key_of(start), _key_of(prev_start)
+        d = wh.dim_date.select(F.col("date_key").alias("order_date_key"), "full_date")
+        lines = (wh.fact_sales.where((F.col("order_date_key") >= prev_key) & (F.col("order_date_key") <= anchor_key))
+                 .join(d, "order_date_key"))
+    lines = lines.select("order_date_key", "order_id", "customer_key", "sales_amount")
+    cur = F.col("order_date_key") >= F.lit(start_key)
+    prev = F.col("order_date_key") < F.lit(start_key)
 
     def measures(flag: Column, p: str):
         return [
@@ -145,10 +169,10 @@ def month_over_month(spark: SparkSession, source, as_of=None) -> DataFrame:
             F.avg(F.when(flag, F.col("sales_amount"))).alias(f"_{p}_avg"),
         ]
 
-    agg = x.agg(F.max("anchor_date").alias("anchor_date"), *measures(cur, "cur"), *measures(prev, "prev"))
+    agg = lines.agg(*measures(cur, "cur"), *measures(prev, "prev"))
     z = F.lit(0.0)
     agg = agg.select(
-        "anchor_date",
+        F.lit(anchor).cast("date").alias("anchor_date"),
         F.coalesce(_dbl(F.col("_cur_rev")), z).alias("cur_revenue"), F.coalesce(_dbl(F.col("_prev_rev")), z).alias("prev_revenue"),
         "cur_orders", "prev_orders", "cur_customers", "prev_customers",
         F.coalesce(_dbl(F.col("_cur_avg")), z).alias("cur_avg_line"), F.coalesce(_dbl(F.col("_prev_avg")), z).alias("prev_avg_line"))
@@ -237,9 +261,12 @@ def recent_orders(spark: SparkSession, source, k: int = 50, as_of=None) -> DataF
 def region_last_30_days(spark: SparkSession, source, days: int = 30, k: int = 10, as_of=None) -> DataFrame:
     """Orders and revenue per region over the last ``days`` days of sales, busiest first."""
     wh = warehouse(spark, source, as_of)
-    lines = sales_with_dates(wh).select("full_date", "order_id", "sales_amount", "geography_key")
-    last = lines.agg(F.max("full_date").alias("_last"))
-    recent = _one_row_join(lines, last).where(F.col("full_date") >= F.date_sub("_last", int(days)))
+    last = latest_order_date(wh)
+    lines = sales_with_dates(wh).select("order_date_key", "order_id", "sales_amount", "geography_key")
+    if last is None:
+        recent = lines.where(F.lit(False))
+    else:
+        recent = lines.where(F.col("order_date_key") >= _key_of(last - dt.timedelta(days=int(days))))
     g = wh.dim_geography.select("geography_key", "region")
     agg = (recent.join(g, "geography_key", "left").groupBy("region")
            .agg(F.count_distinct("order_id").alias("orders"), _dbl(revenue()).alias("revenue")))

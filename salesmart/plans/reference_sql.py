@@ -209,6 +209,178 @@ RFM_BASE_SQL = _q("""SELECT c.customer_id, c.customer_name, c.email, count(DISTI
 FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key JOIN dim_date d ON f.order_date_key = d.date_key
 WHERE f.sales_amount > 0 GROUP BY 1, 2, 3""")
 
+EMAIL_OK = r"regexp_full_match({c}, '[^\s\p{{Z}}@]+@[^\s\p{{Z}}@]+\.[^\s\p{{Z}}@]+')"
+ORDERS_SQL_BASE = "SELECT d.full_date, f.* FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key"
+
+DIM_GEOGRAPHY_SQL = _q("SELECT * FROM dim_geography")
+FACT_STATUS_TRANSITION_SQL = _q(f"""SELECT h.order_id, h.status, h.status_date,
+  CASE WHEN h.status IS NOT NULL THEN {_key("h.status")} END AS status_key,
+  {_date_key("CAST(h.status_date AS DATE)")} AS status_date_key, c.customer_key, 1 AS transition_count, h.updated_by
+FROM (SELECT order_id, status, status_date, max(updated_by) AS updated_by FROM clean_status_history
+      WHERE order_id IS NOT NULL GROUP BY order_id, status, status_date) h
+LEFT JOIN clean_orders o ON h.order_id = o.order_id LEFT JOIN dim_customer c ON o.customer_id = c.customer_id""")
+FACT_INVENTORY_SNAPSHOT_SQL = _q(f"""SELECT 20250101 AS snapshot_date_key, p.product_id, {_key("p.product_id")} AS product_key,
+  s.supplier_key, p.stock_quantity AS quantity_on_hand,
+  CAST(coalesce(p.stock_quantity, 0) * coalesce(p.unit_cost, 0) AS DECIMAL(18,4)) AS stock_value
+FROM clean_products p LEFT JOIN dim_supplier s ON p.supplier_id = s.supplier_id""")
+STOCK_ALERTS_SQL = _q(f"""SELECT CAST(row_number() OVER (ORDER BY stock_quantity, product_name NULLS LAST, product_id NULLS LAST) AS INTEGER) AS rank,
+  product_id, product_name, category, stock_quantity AS quantity_on_hand
+FROM clean_products WHERE stock_quantity IS NOT NULL AND stock_quantity < 10 ORDER BY rank LIMIT 10""")
+LOWEST_STOCK_SQL = _q(f"""SELECT CAST(row_number() OVER (ORDER BY p.stock_quantity, p.product_name NULLS LAST, p.product_id NULLS LAST) AS INTEGER) AS rank,
+  p.product_id, p.product_name, p.category, s.supplier_name, p.stock_quantity AS quantity_on_hand,
+  CASE WHEN p.stock_quantity < 10 THEN 'danger' WHEN p.stock_quantity < 50 THEN 'warning' ELSE 'success' END AS badge
+FROM clean_products p LEFT JOIN clean_suppliers s ON p.supplier_id = s.supplier_id
+WHERE p.stock_quantity IS NOT NULL ORDER BY rank LIMIT 20""")
+STATUS_SUMMARY_SQL = _q("""SELECT status AS status_code, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM (SELECT DISTINCT order_id, status, status_date FROM clean_status_history WHERE order_id IS NOT NULL)
+WHERE status IS NOT NULL GROUP BY status""")
+RECENT_ORDERS_SQL = _q("""SELECT CAST(row_number() OVER (ORDER BY order_date DESC, order_id DESC) AS INTEGER) AS rank, * FROM (
+  SELECT f.order_id, d.full_date AS order_date, c.customer_name, g.region, s.status_code, m.ship_mode_code,
+         CAST(sum(f.sales_amount) AS DOUBLE) AS total
+  FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key JOIN dim_customer c ON f.customer_key = c.customer_key
+  JOIN dim_geography g ON f.geography_key = g.geography_key JOIN dim_order_status s ON f.status_key = s.status_key
+  JOIN dim_ship_mode m ON f.ship_mode_key = m.ship_mode_key GROUP BY 1, 2, 3, 4, 5, 6)
+ORDER BY rank LIMIT 50""")
+MONTH_OVER_MONTH_SQL = _q(f"""SELECT anchor_date,
+  CAST(coalesce(sum(sales_amount) FILTER (WHERE cur), 0) AS DOUBLE) AS cur_revenue,
+  CAST(coalesce(sum(sales_amount) FILTER (WHERE prev), 0) AS DOUBLE) AS prev_revenue,
+  count(DISTINCT order_id) FILTER (WHERE cur) AS cur_orders, count(DISTINCT order_id) FILTER (WHERE prev) AS prev_orders,
+  count(DISTINCT customer_key) FILTER (WHERE cur) AS cur_customers, count(DISTINCT customer_key) FILTER (WHERE prev) AS prev_customers,
+  CAST(coalesce(avg(sales_amount) FILTER (WHERE cur), 0) AS DOUBLE) AS cur_avg_line,
+  CAST(coalesce(avg(sales_amount) FILTER (WHERE prev), 0) AS DOUBLE) AS prev_avg_line,
+  CASE WHEN prev_revenue <> 0 THEN round((cur_revenue - prev_revenue) / abs(prev_revenue) * 100, 1) END AS revenue_change_pct,
+  CASE WHEN prev_orders <> 0 THEN round((cur_orders - prev_orders) / abs(prev_orders) * 100, 1) END AS orders_change_pct,
+  CASE WHEN prev_customers <> 0 THEN round((cur_customers - prev_customers) / abs(prev_customers) * 100, 1) END AS customers_change_pct,
+  CASE WHEN prev_avg_line <> 0 THEN round((cur_avg_line - prev_avg_line) / abs(prev_avg_line) * 100, 1) END AS avg_line_change_pct
+FROM (SELECT l.*, a.anchor_date,
+             l.full_date BETWEEN date_trunc('month', a.anchor_date) AND a.anchor_date AS cur,
+             l.full_date >= date_trunc('month', a.anchor_date) - INTERVAL 1 MONTH AND l.full_date < date_trunc('month', a.anchor_date) AS prev
+      FROM ({ORDERS_SQL_BASE}) l, (SELECT max(d.full_date) AS anchor_date FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key) a)
+GROUP BY anchor_date""")
+REGION_LAST_30_DAYS_SQL = _q(f"""SELECT CAST(row_number() OVER (ORDER BY orders DESC, region NULLS LAST) AS INTEGER) AS rank, * FROM (
+  SELECT g.region, count(DISTINCT l.order_id) AS orders, CAST(sum(l.sales_amount) AS DOUBLE) AS revenue
+  FROM ({ORDERS_SQL_BASE}) l LEFT JOIN dim_geography g ON l.geography_key = g.geography_key
+  WHERE l.full_date >= (SELECT max(full_date) FROM ({ORDERS_SQL_BASE})) - INTERVAL 30 DAY GROUP BY 1)
+ORDER BY rank LIMIT 10""")
+PERIOD_SUMMARY_SQL = _q(f"""SELECT count(*) AS active_days, coalesce(sum(revenue), 0) AS revenue, CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders,
+  CASE WHEN count(*) > 0 THEN coalesce(sum(revenue), 0) / count(*) ELSE 0 END AS revenue_per_day,
+  CASE WHEN coalesce(sum(revenue), 0) > 0 THEN round(sum(profit) / sum(revenue) * 100, 1) ELSE 0 END AS margin_pct
+FROM ({DAILY_SALES_SQL.replace(WAREHOUSE_CTES, "")}) WHERE full_date >= (SELECT max(full_date) FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key) - INTERVAL 30 DAY""")
+VALIDATE_PRODUCTS_SQL = _q("""SELECT product_id, rule FROM (
+  SELECT product_id, 'NAME_MISSING' AS rule FROM latest_products WHERE product_name IS NULL OR trim(product_name) = ''
+  UNION ALL SELECT product_id, 'COST_NEGATIVE' FROM latest_products WHERE unit_cost < 0
+  UNION ALL SELECT product_id, 'PRICE_NEGATIVE' FROM latest_products WHERE unit_price < 0
+  UNION ALL SELECT product_id, 'STOCK_NEGATIVE' FROM latest_products WHERE stock_quantity < 0
+  UNION ALL SELECT product_id, 'REORDER_NEGATIVE' FROM latest_products WHERE reorder_level < 0 OR reorder_quantity < 0)""")
+VALIDATE_SUPPLIERS_SQL = _q(f"""SELECT supplier_id, rule FROM (
+  SELECT supplier_id, 'NAME_MISSING' AS rule FROM clean_suppliers WHERE supplier_name IS NULL OR trim(supplier_name) = ''
+  UNION ALL SELECT supplier_id, 'EMAIL_INVALID' FROM clean_suppliers WHERE contact_email IS NOT NULL AND NOT {EMAIL_OK.format(c="contact_email")}
+  UNION ALL SELECT supplier_id, 'RATING_RANGE' FROM clean_suppliers WHERE rating < 0 OR rating > 5
+  UNION ALL SELECT supplier_id, 'LEAD_TIME_NEGATIVE' FROM clean_suppliers WHERE lead_time_days < 0)""")
+VALIDATE_CUSTOMERS_SQL = _q(f"""SELECT customer_id, rule FROM (
+  SELECT customer_id, 'NAME_MISSING' AS rule FROM clean_customers WHERE customer_name IS NULL OR trim(customer_name) = ''
+  UNION ALL SELECT customer_id, 'EMAIL_INVALID' FROM clean_customers WHERE email IS NOT NULL AND NOT {EMAIL_OK.format(c="email")})""")
+LINE_CHECK_CONSTRAINTS_SQL = _q("""SELECT row_id, failed FROM (
+  SELECT row_id, list_filter([CASE WHEN quantity <= 0 THEN 'quantity' END, CASE WHEN discount < 0 OR discount > 1 THEN 'discount' END,
+                              CASE WHEN sales < 0 THEN 'sales' END, CASE WHEN unit_price < 0 THEN 'unit_price' END,
+                              CASE WHEN cost < 0 THEN 'cost' END], lambda x: x IS NOT NULL) AS failed
+  FROM clean_order_lines) WHERE len(failed) > 0""")
+CLOSED_PERIOD_ORDERS_SQL = _q("""SELECT o.order_id, o.order_date, p.period_code FROM dedup_orders o
+JOIN fiscal_periods p ON p.status = 'closed' AND o.order_date BETWEEN p.start_date AND p.end_date""")
+INVALID_TRANSITIONS_SQL = _q("""SELECT id, order_id, previous_status, status,
+  CASE WHEN status IS NULL OR status NOT IN ('Draft', 'Submitted', 'Approved', 'Shipped', 'Closed') THEN 'INVALID_STATUS'
+       WHEN rn = 1 AND status <> 'Draft' THEN 'INVALID_TRANSITION'
+       WHEN rn > 1 AND (previous_status IS NULL OR status IS DISTINCT FROM CASE previous_status WHEN 'Draft' THEN 'Submitted'
+            WHEN 'Submitted' THEN 'Approved' WHEN 'Approved' THEN 'Shipped' WHEN 'Shipped' THEN 'Closed' END) THEN 'INVALID_TRANSITION' END AS rule
+FROM (SELECT *, lag(status) OVER w AS previous_status, row_number() OVER w AS rn FROM clean_status_history
+      WHERE order_id IS NOT NULL AND status_date IS NOT NULL WINDOW w AS (PARTITION BY order_id ORDER BY status_date, id))
+WHERE rule IS NOT NULL""")
+DUPLICATE_ENTITIES_SQL = _q("""SELECT entity, entity_id, group_size FROM (
+  SELECT 'customer' AS entity, customer_id AS entity_id, count(*) OVER (PARTITION BY lower(customer_name), coalesce(lower(email), '')) AS group_size
+  FROM clean_customers WHERE customer_name IS NOT NULL
+  UNION ALL SELECT 'product', product_id, count(*) OVER (PARTITION BY lower(product_name), coalesce(supplier_id, ''))
+  FROM clean_products WHERE product_name IS NOT NULL
+  UNION ALL SELECT 'supplier', supplier_id, count(*) OVER (PARTITION BY lower(supplier_name), coalesce(lower(country), ''))
+  FROM clean_suppliers WHERE supplier_name IS NOT NULL) WHERE group_size > 1""")
+SYNC_CURRENT_STATUS_SQL = _q("""SELECT o.order_id, CASE WHEN h.order_id IS NOT NULL THEN h.status ELSE o.current_status END AS current_status,
+  (CASE WHEN h.order_id IS NOT NULL THEN h.status ELSE o.current_status END) IS DISTINCT FROM o.current_status AS status_changed
+FROM dedup_orders o LEFT JOIN (
+  SELECT * FROM (SELECT order_id, status, row_number() OVER (PARTITION BY order_id ORDER BY status_date DESC NULLS FIRST, id DESC NULLS FIRST) AS rn
+                 FROM clean_status_history WHERE order_id IS NOT NULL) WHERE rn = 1) h ON o.order_id = h.order_id""")
+ORDER_LIST_SQL = _q("""SELECT row_number() OVER (ORDER BY o.order_date DESC NULLS LAST, o.order_id DESC) AS position, o.order_id, o.customer_id,
+  o.order_date, o.ship_date, o.current_status, o.ship_mode, coalesce(t.n, 0) AS line_count,
+  CAST(coalesce(t.s, 0) AS DECIMAL(14,4)) AS total_sales, CAST(coalesce(t.p, 0) AS DECIMAL(14,4)) AS total_profit
+FROM dedup_orders o LEFT JOIN (SELECT order_id, count(*) AS n, sum(sales) AS s, sum(profit) AS p FROM clean_order_lines GROUP BY 1) t
+  ON o.order_id = t.order_id""")
+PRODUCT_CATALOG_SQL = _q("""SELECT p.product_id, p.product_name, p.category, p.sub_category, p.unit_cost, p.unit_price, p.stock_quantity,
+  p.supplier_id, s.supplier_name, s.country AS supplier_country, s.rating AS supplier_rating
+FROM clean_products p LEFT JOIN clean_suppliers s ON p.supplier_id = s.supplier_id""")
+PURGE_REJECTED_ORDERS_SQL = _q(""", rej AS (SELECT order_id FROM dedup_orders WHERE ship_date < order_date)
+SELECT 'orders' AS table_name, (SELECT count(*) FROM clean_orders) AS kept_rows, (SELECT count(*) FROM rej) AS removed_rows
+UNION ALL SELECT 'order_lines', count(*) FILTER (WHERE r.order_id IS NULL), count(r.order_id) FROM clean_order_lines l LEFT JOIN rej r ON l.order_id = r.order_id
+UNION ALL SELECT 'status_history', count(*) FILTER (WHERE r.order_id IS NULL), count(r.order_id) FROM clean_status_history h LEFT JOIN rej r ON h.order_id = r.order_id""")
+EDA_ORDERS_BASE_SQL = _q("""SELECT f.row_id, f.order_id, f.sales_amount, f.order_date_key, f.customer_key, f.geography_key, d.full_date,
+  d.month_name, d.year_number, d.is_weekend, c.customer_name, g.country, g.region, g.city
+FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key JOIN dim_customer c ON f.customer_key = c.customer_key
+JOIN dim_geography g ON f.geography_key = g.geography_key""")
+EDA_PRODUCTS_SQL = _q("""SELECT p.product_name, p.category, p.sub_category, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(f.sales_amount) AS DOUBLE) AS total_sales, CAST(avg(f.unit_price_amount) AS DOUBLE) AS avg_price,
+  count(DISTINCT f.customer_key) AS unique_customers, count(*) AS transactions_count
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2, 3""")
+EDA_DAILY_SQL = _q("""SELECT d.full_date, d.year_number, d.month_name, d.day_of_month AS day_of_week, d.is_weekend,
+  count(DISTINCT f.order_id) AS daily_orders, CAST(sum(f.sales_amount) AS DOUBLE) AS daily_sales,
+  count(DISTINCT f.customer_key) AS daily_customers, CAST(avg(f.sales_amount) AS DOUBLE) AS avg_order_value
+FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2, 3, 4, 5""")
+EDA_ORDER_SUMMARY_SQL = _q(f"""SELECT count(*) AS total_records, CAST(sum(sales_amount) AS DOUBLE) AS total_sales,
+  CAST(avg(sales_amount) AS DOUBLE) AS avg_order_value, quantile_cont(CAST(sales_amount AS DOUBLE), 0.5) AS median_order_value,
+  count(DISTINCT customer_name) AS unique_customers, count(DISTINCT region) AS unique_regions,
+  count(*) FILTER (WHERE is_weekend) AS weekend_orders, count(*) FILTER (WHERE NOT is_weekend) AS weekday_orders
+FROM ({EDA_ORDERS_BASE_SQL.replace(WAREHOUSE_CTES, "")})""")
+SALES_BOXPLOT_SQL = _q(f"""SELECT series, count(*) AS n_values, min(v) AS minimum, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+  quantile_cont(v, 0.75) AS q3, max(v) AS maximum FROM (
+  SELECT 'line_amount' AS series, CAST(sales_amount AS DOUBLE) AS v FROM ({EDA_ORDERS_BASE_SQL.replace(WAREHOUSE_CTES, "")}) WHERE sales_amount IS NOT NULL
+  UNION ALL SELECT CASE WHEN is_weekend THEN 'weekend_daily_sales' ELSE 'weekday_daily_sales' END, daily_sales
+  FROM ({EDA_DAILY_SQL.replace(WAREHOUSE_CTES, "")})) GROUP BY series""")
+RFM_SCORES_SQL = _q(f"""SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+  CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code, r_score + f_score + m_score AS rfm_total
+FROM (SELECT b.customer_id, b.recency_days, b.frequency, b.monetary,
+  CAST(CASE WHEN b.recency_days <= e.e1 THEN 5 WHEN b.recency_days <= e.e2 THEN 4 WHEN b.recency_days <= e.e3 THEN 3
+            WHEN b.recency_days <= e.e4 THEN 2 ELSE 1 END AS INTEGER) AS r_score,
+  CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil((rf - 1) * 5.0 / (n - 1))) END AS INTEGER) AS f_score,
+  CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil((rm - 1) * 5.0 / (n - 1))) END AS INTEGER) AS m_score
+  FROM (SELECT *, row_number() OVER (ORDER BY frequency, customer_id) AS rf, row_number() OVER (ORDER BY m_exact, customer_id) AS rm,
+               count(*) OVER () AS n
+        FROM (SELECT c.customer_id, count(DISTINCT f.order_id) AS frequency, CAST(sum(f.sales_amount) AS DOUBLE) AS monetary,
+                     sum(f.sales_amount) AS m_exact, CAST(DATE '2025-01-01' - max(d.full_date) AS INTEGER) AS recency_days
+              FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key JOIN dim_date d ON f.order_date_key = d.date_key
+              WHERE f.sales_amount > 0 GROUP BY 1)) b,
+       (SELECT quantile_cont(recency_days, 0.2) AS e1, quantile_cont(recency_days, 0.4) AS e2, quantile_cont(recency_days, 0.6) AS e3,
+               quantile_cont(recency_days, 0.8) AS e4
+        FROM (SELECT CAST(DATE '2025-01-01' - max(d.full_date) AS INTEGER) AS recency_days
+              FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key JOIN dim_date d ON f.order_date_key = d.date_key
+              WHERE f.sales_amount > 0 GROUP BY c.customer_id)) e)""")
+CUSTOMER_FEATURES_SQL = _q("""SELECT c.customer_id, c.customer_name, count(DISTINCT f.order_id) AS nb_orders, CAST(sum(f.sales_amount) AS DOUBLE) AS revenue,
+  CAST(avg(f.sales_amount) AS DOUBLE) AS avg_line, count(DISTINCT p.category) AS nb_categories, count(DISTINCT g.country) AS nb_countries,
+  avg(f.quantity) AS avg_quantity, count(*) AS nb_lines, CAST(max(d.full_date) - min(d.full_date) AS INTEGER) AS tenure_days,
+  CAST(DATE '2025-01-01' - max(d.full_date) AS INTEGER) AS days_since_last
+FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key LEFT JOIN dim_date d ON f.order_date_key = d.date_key
+LEFT JOIN dim_product p ON f.product_key = p.product_key LEFT JOIN dim_geography g ON f.geography_key = g.geography_key
+WHERE f.sales_amount > 0 GROUP BY 1, 2""")
+TRANSACTION_FEATURES_BASE_SQL = _q("""SELECT f.order_id, f.sales_amount, max(c.customer_id) AS customer_id, max(c.customer_name) AS customer_name,
+  max(g.country) AS country, max(g.city) AS city, max(d.full_date) AS order_date, count(*) AS nb_lines,
+  CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS total_quantity, coalesce(CAST(avg(f.unit_price_amount) AS DOUBLE), 0) AS avg_unit_price,
+  12 AS order_hour
+FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key JOIN dim_geography g ON f.geography_key = g.geography_key
+JOIN dim_date d ON f.order_date_key = d.date_key WHERE f.sales_amount > 0 GROUP BY f.order_id, f.sales_amount""")
+SALES_HISTOGRAM_SQL = _q(f""", v AS (SELECT sales_amount AS x FROM ({EDA_ORDERS_BASE_SQL.replace(WAREHOUSE_CTES, "")}) WHERE sales_amount IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((v.x - r.lo) * 50 / (r.hi - r.lo)) AS BIGINT) + 1, 50) END AS bin
+      FROM v, r)
+SELECT CAST(g.bin AS INTEGER) AS bin, CAST(r.lo AS DOUBLE) + (g.bin - 1) * (CAST(r.hi AS DOUBLE) - CAST(r.lo AS DOUBLE)) / 50 AS lower,
+  CAST(r.lo AS DOUBLE) + g.bin * (CAST(r.hi AS DOUBLE) - CAST(r.lo AS DOUBLE)) / 50 AS upper, coalesce(c.n, 0) AS count
+FROM range(1, 51) g(bin) CROSS JOIN r LEFT JOIN (SELECT bin, count(*) AS n FROM b GROUP BY bin) c ON c.bin = g.bin""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
@@ -221,4 +393,17 @@ REFERENCE_SQL: dict[str, str] = {
     "top_products": TOP_PRODUCTS_SQL, "top_customers": TOP_CUSTOMERS_SQL, "region_performance": REGION_PERFORMANCE_SQL,
     "integrity_checks": INTEGRITY_CHECKS_SQL, "validate_order_lines": VALIDATE_ORDER_LINES_SQL,
     "validate_orders": VALIDATE_ORDERS_SQL, "referential_orphans": REFERENTIAL_ORPHANS_SQL, "rfm_base": RFM_BASE_SQL,
+    "dim_geography": DIM_GEOGRAPHY_SQL, "fact_status_transition": FACT_STATUS_TRANSITION_SQL,
+    "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT_SQL, "stock_alerts": STOCK_ALERTS_SQL, "lowest_stock": LOWEST_STOCK_SQL,
+    "status_summary": STATUS_SUMMARY_SQL, "recent_orders": RECENT_ORDERS_SQL, "month_over_month": MONTH_OVER_MONTH_SQL,
+    "region_last_30_days": REGION_LAST_30_DAYS_SQL, "period_summary": PERIOD_SUMMARY_SQL,
+    "validate_products": VALIDATE_PRODUCTS_SQL, "validate_suppliers": VALIDATE_SUPPLIERS_SQL,
+    "validate_customers": VALIDATE_CUSTOMERS_SQL, "line_check_constraints": LINE_CHECK_CONSTRAINTS_SQL,
+    "closed_period_orders": CLOSED_PERIOD_ORDERS_SQL, "invalid_transitions": INVALID_TRANSITIONS_SQL,
+    "duplicate_entities": DUPLICATE_ENTITIES_SQL, "sync_current_status": SYNC_CURRENT_STATUS_SQL, "order_list": ORDER_LIST_SQL,
+    "product_catalog": PRODUCT_CATALOG_SQL, "purge_rejected_orders": PURGE_REJECTED_ORDERS_SQL,
+    "eda_orders_base": EDA_ORDERS_BASE_SQL, "eda_products": EDA_PRODUCTS_SQL, "eda_daily": EDA_DAILY_SQL,
+    "eda_order_summary": EDA_ORDER_SUMMARY_SQL, "sales_boxplot": SALES_BOXPLOT_SQL, "rfm_scores": RFM_SCORES_SQL,
+    "customer_features": CUSTOMER_FEATURES_SQL, "transaction_features_base": TRANSACTION_FEATURES_BASE_SQL,
+    "sales_histogram": SALES_HISTOGRAM_SQL,
 }
