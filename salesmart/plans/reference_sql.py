@@ -381,6 +381,198 @@ SELECT CAST(g.bin AS INTEGER) AS bin, CAST(r.lo AS DOUBLE) + (g.bin - 1) * (CAST
 FROM range(1, 51) g(bin) CROSS JOIN r LEFT JOIN (SELECT bin, count(*) AS n FROM b GROUP BY bin) c ON c.bin = g.bin""")
 
 
+def _trim(c: str) -> str:
+    """Trim white space (Unicode-aware) and turn an empty text into NULL."""
+    return f"nullif(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '')"
+
+
+def _num(c: str) -> str:
+    """The exact number a text reads as, NULL unless the whole text is a number."""
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') THEN TRY_CAST({c} AS DECIMAL(38,12)) END"
+
+
+def _trunc_int(c: str) -> str:
+    return f"TRY_CAST(trunc({_num(c)}) AS INTEGER)"
+
+
+def _dec(c: str, p: int, sc: int) -> str:
+    return f"TRY_CAST(round({_num(c)}, {sc}) AS DECIMAL({p},{sc}))"
+
+
+def _trimmed(table: str, keep: tuple[str, ...] = ("line_no",)) -> str:
+    cols = ", ".join(c if c in keep else f"{_trim(c)} AS {c}" for c in SCHEMAS[table].fieldNames())
+    return f"SELECT {cols} FROM {table}"
+
+
+def _last_line(table: str, key: str, where: str = "") -> str:
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY line_no DESC) AS _rn "
+            f"FROM ({_trimmed(table)}) WHERE {key} IS NOT NULL {where}) WHERE _rn = 1")
+
+
+IMPORT_SUPPLIER_FEED_SQL = f"""SELECT supplier_id, supplier_name, country, contact_email, contact_phone, {_dec("rating", 4, 2)} AS rating,
+  {_trunc_int("lead_time_days")} AS lead_time_days, payment_terms, CASE WHEN active IS NOT NULL THEN lower(active) = 'true' END AS active
+FROM ({_last_line("supplier_feed", "supplier_id")})"""
+_DMY = "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{1,4}}') THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
+IMPORT_TRANSACTION_ORDERS_SQL = f"""SELECT order_id, customer_id, {_DMY.format(c="order_date")} AS order_date, {_DMY.format(c="ship_date")} AS ship_date,
+  ship_mode, country, city, state,
+  CASE WHEN {_num("postal_code")} IS NOT NULL THEN CAST(CAST(trunc({_num("postal_code")}) AS DECIMAL(38,0)) AS VARCHAR) ELSE postal_code END AS postal_code,
+  region
+FROM ({_last_line("transaction_feed", "order_id")})"""
+IMPORT_TRANSACTION_LINES_SQL = f"""SELECT CAST(TRY_CAST(row_id AS DECIMAL(38,12)) AS BIGINT) AS row_id, order_id, product_id,
+  {_trunc_int("quantity")} AS quantity, {_dec("discount", 8, 4)} AS discount, {_dec("sales", 14, 4)} AS sales,
+  {_dec("unit_price", 14, 4)} AS unit_price, {_dec("cost", 14, 4)} AS cost, {_dec("profit", 14, 4)} AS profit
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CAST(TRY_CAST(row_id AS DECIMAL(38,12)) AS BIGINT) ORDER BY line_no DESC) AS _rn
+      FROM ({_trimmed("transaction_feed")}) WHERE regexp_full_match(row_id, '[+-]?[0-9]+([.]0*)?')) WHERE _rn = 1)"""
+STOCK_FEED_B = f"""SELECT product_id, product_name, category, sub_category, {_trunc_int("stock_quantity")} AS stock_quantity,
+  {_trunc_int("reorder_level")} AS reorder_level, {_trunc_int("reorder_quantity")} AS reorder_quantity,
+  {_dec("unit_cost", 14, 4)} AS unit_cost, warehouse_location,
+  CASE WHEN regexp_full_match(last_restock_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(last_restock_date AS DATE) END AS last_restock_date,
+  supplier_id FROM ({_last_line("stock_feed", "product_id")})"""
+_FEED_COLS = ["product_name", "category", "sub_category", "unit_cost", "supplier_id", "stock_quantity", "reorder_level",
+              "reorder_quantity", "warehouse_location", "last_restock_date"]
+OVERLAY_STOCK_FEED_SQL = _q(f""", b AS ({STOCK_FEED_B})
+SELECT coalesce(a.product_id, b.product_id) AS product_id, {", ".join(
+    f"CASE WHEN b.product_id IS NOT NULL THEN b.{c} ELSE {'NULL' if c == 'last_restock_date' else 'a.' + c} END AS {c}"
+    if c != "unit_cost" else f"CASE WHEN b.product_id IS NOT NULL THEN b.unit_cost ELSE a.unit_cost END AS unit_cost, a.unit_price"
+    for c in _FEED_COLS)}
+FROM latest_products a FULL OUTER JOIN b ON a.product_id = b.product_id""")
+PATCH_STOCK_FEED_SQL = _q(f""", b AS ({STOCK_FEED_B})
+SELECT a.product_id, {", ".join(
+    f"coalesce(b.{c}, {'NULL' if c == 'last_restock_date' else 'a.' + c}) AS {c}" if c != "unit_cost"
+    else "coalesce(b.unit_cost, a.unit_cost) AS unit_cost, a.unit_price" for c in _FEED_COLS)},
+  CASE WHEN b.product_id IS NOT NULL THEN TIMESTAMP '2025-01-01 00:00:00' ELSE a.updated_at END AS updated_at
+FROM latest_products a LEFT JOIN b ON a.product_id = b.product_id""")
+_CHOSEN_DOCS = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "order".order_id ORDER BY fetched_at DESC, doc_id DESC) AS _rn
+  FROM order_documents WHERE "order".order_id IS NOT NULL) WHERE _rn = 1"""
+FLATTEN_DOCUMENT_ORDERS_SQL = f"""SELECT unnest("order") FROM ({_CHOSEN_DOCS})"""
+FLATTEN_DOCUMENT_LINES_SQL = f"""SELECT "order".order_id AS order_id, CAST(pos AS INTEGER) AS line_position, unnest(lines[pos])
+FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS pos FROM ({_CHOSEN_DOCS}))"""
+FLATTEN_DOCUMENT_HISTORY_SQL = f"""SELECT "order".order_id AS order_id, CAST(pos AS INTEGER) AS position,
+  {_key("concat_ws('#', \"order\".order_id, CAST(pos AS VARCHAR))")} AS history_id,
+  status_history[pos].status AS status, status_history[pos].status_date AS status_date, status_history[pos].updated_by AS updated_by
+FROM (SELECT *, unnest(range(1, len(status_history) + 1)) AS pos FROM ({_CHOSEN_DOCS}))"""
+CUSTOMER_SCD2_HISTORY_SQL = f"""WITH per_time AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY etl_loaded_at DESC,
+      {", ".join(f"{c} DESC NULLS LAST" for c in SCHEMAS["customer_snapshots"].fieldNames())}) AS _rn
+    FROM customer_snapshots WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL) WHERE _rn = 1),
+hashed AS (SELECT *, md5(concat_ws('|', customer_name, segment, city, state, region, email)) AS customer_hash FROM per_time),
+starts AS (SELECT *, lag(customer_hash) OVER (PARTITION BY customer_id ORDER BY updated_at) AS _prev FROM hashed)
+SELECT customer_id, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current,
+  customer_name, segment, city, state, region, email, customer_hash
+FROM starts WHERE _prev IS NULL OR _prev <> customer_hash WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)"""
+MERGE_ORDER_LINE_BATCHES_SQL = f"""SELECT row_id, order_id, product_id, quantity, discount, sales, unit_price, cost, profit, etl_run_id AS applied_run_id
+FROM ({_latest("order_line_snapshots", "row_id", ["etl_run_id DESC NULLS LAST", "updated_at DESC NULLS LAST", "etl_loaded_at DESC NULLS LAST"])})"""
+RFM_SEGMENTS_SQL = _q(f"""SELECT customer_id, r_score, f_score, m_score,
+  CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+       WHEN f_score >= 4 AND m_score >= 3 THEN 'Clients fidèles'
+       WHEN r_score >= 4 AND f_score >= 3 THEN 'Clients potentiels'
+       WHEN r_score >= 4 AND f_score <= 2 THEN 'Nouveaux clients'
+       WHEN r_score <= 2 AND f_score >= 3 THEN 'Clients à risque'
+       WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Clients perdus'
+       ELSE 'Autres segments' END AS segment
+FROM ({RFM_SCORES_SQL.replace(WAREHOUSE_CTES, "")})""")
+RFM_SEGMENT_STATS_SQL = _q(f"""SELECT segment, count(*) AS n_customers, count(*) * 100.0 / sum(count(*)) OVER () AS percentage,
+  avg(b.recency_days) AS avg_recency, avg(b.frequency) AS avg_frequency, avg(b.monetary) AS avg_monetary, sum(b.monetary) AS total_monetary,
+  avg(b.avg_order_value) AS avg_order_value
+FROM ({RFM_SEGMENTS_SQL.replace(WAREHOUSE_CTES, "")}) s JOIN ({RFM_BASE_SQL.replace(WAREHOUSE_CTES, "")}) b USING (customer_id)
+GROUP BY segment""")
+RFM_SCORE_DISTRIBUTION_SQL = _q(f"""SELECT rfm_total, count(*) AS n_customers FROM ({RFM_SCORES_SQL.replace(WAREHOUSE_CTES, "")}) GROUP BY 1""")
+EDA_PRODUCT_SUMMARY_SQL = _q(f"""SELECT count(*) AS unique_products, count(DISTINCT category) AS unique_categories,
+  CAST(sum(total_quantity) AS BIGINT) AS total_quantity_sold, avg(avg_price) AS avg_product_price,
+  (SELECT category FROM ({EDA_PRODUCTS_SQL.replace(WAREHOUSE_CTES, "")}) WHERE category IS NOT NULL GROUP BY category
+   ORDER BY sum(total_sales) DESC, category LIMIT 1) AS top_category
+FROM ({EDA_PRODUCTS_SQL.replace(WAREHOUSE_CTES, "")})""")
+EDA_TEMPORAL_SUMMARY_SQL = _q(f"""SELECT min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS total_days,
+  avg(daily_orders) AS avg_daily_orders, avg(daily_sales) AS avg_daily_sales, arg_max(full_date, (daily_sales, -epoch(full_date))) AS best_day,
+  CASE WHEN avg(daily_sales) FILTER (WHERE NOT is_weekend) <> 0
+       THEN avg(daily_sales) FILTER (WHERE is_weekend) / avg(daily_sales) FILTER (WHERE NOT is_weekend) END AS weekend_vs_weekday_ratio
+FROM ({EDA_DAILY_SQL.replace(WAREHOUSE_CTES, "")})""")
+EDA_CALENDAR_AVERAGES_SQL = _q(f"""SELECT 'month' AS dimension, month_name AS value, avg(daily_sales) AS avg_daily_sales
+FROM ({EDA_DAILY_SQL.replace(WAREHOUSE_CTES, "")}) GROUP BY 2
+UNION ALL SELECT 'day_of_month', CAST(day_of_week AS VARCHAR), avg(daily_sales) FROM ({EDA_DAILY_SQL.replace(WAREHOUSE_CTES, "")}) GROUP BY 2""")
+_SPEND = f"""SELECT customer_name, CAST(round(sum(sales_amount), 2) AS DOUBLE) AS total_spent, CAST(round(avg(sales_amount), 2) AS DOUBLE) AS avg_order,
+  CAST(count(sales_amount) AS DOUBLE) AS order_count, count(*) FILTER (WHERE is_weekend) / count(*) AS weekend_ratio
+FROM ({EDA_ORDERS_BASE_SQL.replace(WAREHOUSE_CTES, "")}) WHERE customer_name IS NOT NULL GROUP BY 1"""
+_VARS = ["total_spent", "avg_order", "order_count", "weekend_ratio"]
+EDA_CUSTOMER_CORRELATION_SQL = _q(", sp AS (" + _SPEND + ")\n" + "\nUNION ALL ".join(
+    f"""SELECT '{a}' AS row_var, '{b}' AS col_var, CASE WHEN count(*) >= 2 AND stddev_pop({a}) > 0 AND stddev_pop({b}) > 0
+        THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS correlation FROM sp""" for a in _VARS for b in _VARS))
+_FEATURES = ["nb_orders", "revenue", "avg_line", "nb_categories", "nb_countries", "avg_quantity", "nb_lines", "tenure_days", "days_since_last"]
+SCALED_CUSTOMER_FEATURES_SQL = _q(", cf AS (" + CUSTOMER_FEATURES_SQL.replace(WAREHOUSE_CTES, "") + "),\nfences AS (SELECT " + ", ".join(
+    f"quantile_cont({f}, 0.25) AS q1_{f}, quantile_cont({f}, 0.75) AS q3_{f}" for f in _FEATURES) + " FROM cf),\nclipped AS (SELECT cf.customer_id, " + ", ".join(
+    f"CASE WHEN {f} IS NOT NULL THEN greatest(q1_{f} - 1.5 * (q3_{f} - q1_{f}), least(q3_{f} + 1.5 * (q3_{f} - q1_{f}), CAST({f} AS DOUBLE))) END AS {f}"
+    for f in _FEATURES)
+    + " FROM cf, fences),\nmoments AS (SELECT " + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in _FEATURES)
+    + " FROM clipped)\nSELECT customer_id, " + ", ".join(
+    f"CASE WHEN {f} IS NULL THEN NULL WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z_{f}" for f in _FEATURES)
+    + " FROM clipped, moments")
+_TX = ["total_amount", "nb_lines", "total_quantity", "avg_unit_price", "order_hour", "amount_per_line", "quantity_per_line",
+       "weekday", "day_of_month", "month"]
+TRANSACTION_FEATURES_SQL = _q(", base AS (" + TRANSACTION_FEATURES_BASE_SQL.replace(WAREHOUSE_CTES, "") + """),
+raw AS (SELECT order_id, sales_amount, CAST(sales_amount AS DOUBLE) AS total_amount, CAST(nb_lines AS DOUBLE) AS nb_lines,
+  CAST(total_quantity AS DOUBLE) AS total_quantity, avg_unit_price, CAST(order_hour AS DOUBLE) AS order_hour,
+  CAST(sales_amount AS DOUBLE) / nb_lines AS amount_per_line, total_quantity / nb_lines AS quantity_per_line,
+  CAST(isodow(order_date) - 1 AS DOUBLE) AS weekday, CAST(day(order_date) AS DOUBLE) AS day_of_month, CAST(month(order_date) AS DOUBLE) AS month
+  FROM base),
+p AS (SELECT """ + ", ".join(f"quantile_cont({f}, 0.01) AS lo_{f}, quantile_cont({f}, 0.99) AS hi_{f}" for f in _TX) + """ FROM raw),
+c AS (SELECT order_id, sales_amount, """ + ", ".join(f"CASE WHEN {f} IS NOT NULL THEN greatest(lo_{f}, least(hi_{f}, {f})) END AS {f}" for f in _TX) + """ FROM raw, p),
+m AS (SELECT """ + ", ".join(f"avg({f}) AS m_{f}" for f in _TX) + """ FROM c),
+filled AS (SELECT order_id, sales_amount, """ + ", ".join(f"coalesce({f}, m_{f}) AS {f}" for f in _TX) + """ FROM c, m),
+s AS (SELECT """ + ", ".join(f"avg({f}) AS a_{f}, stddev_pop({f}) AS s_{f}" for f in _TX) + """ FROM filled)
+SELECT order_id, sales_amount, """ + ", ".join(f"CASE WHEN s_{f} = 0 OR s_{f} IS NULL THEN 0.0 ELSE ({f} - a_{f}) / s_{f} END AS z_{f}" for f in _TX)
+    + " FROM filled, s")
+AUDIT_SEARCH_SQL = """SELECT row_number() OVER (ORDER BY created_at DESC, audit_id DESC) AS position, count(*) OVER () AS total, audit_id,
+  entity_type, entity_id, action, actor_username, source_service, created_at FROM audit_trail"""
+
+
+def _quoted(expr: str) -> str:
+    return f"""CASE WHEN {expr} IS NULL THEN '' ELSE '"' || replace({expr}, '"', '""') || '"' END"""
+
+
+EXPORT_AUDIT_CSV_SQL = "SELECT audit_id, " + " || ',' || ".join(
+    _quoted("strftime(created_at, '%Y-%m-%d %H:%M:%S.%f')" if c == "created_at" else f"CAST({c} AS VARCHAR)")
+    for c in ["audit_id", "created_at", "entity_type", "entity_id", "action", "actor_user_id", "actor_username", "request_id",
+              "source_service", "before_state", "after_state"]) + " AS csv_line FROM audit_trail"
+SUPPLIER_PRODUCTS_SQL = _q("""SELECT s.supplier_id, s.supplier_name, CAST(len(coalesce(p.products, [])) AS INTEGER) AS product_count,
+  coalesce(p.products, []) AS products
+FROM clean_suppliers s LEFT JOIN (
+  SELECT supplier_id, list({'product_id': product_id, 'product_name': product_name} ORDER BY product_name NULLS LAST, product_id) AS products
+  FROM clean_products WHERE supplier_id IS NOT NULL GROUP BY supplier_id) p ON s.supplier_id = p.supplier_id""")
+RESOLVE_PRODUCT_NAMES_SQL = _q(f"""SELECT f.line_no, f.product_name,
+  CASE WHEN coalesce(c.n, 0) = 1 THEN 'RESOLVED' WHEN coalesce(c.n, 0) = 0 THEN 'NOT_FOUND' ELSE 'AMBIGUOUS' END AS status,
+  CASE WHEN c.n = 1 THEN c.id END AS resolved_id, coalesce(c.n, 0) AS match_count
+FROM (SELECT line_no, {_trim("product_name")} AS product_name FROM stock_feed) f
+LEFT JOIN (SELECT lower(product_name) AS k, count(*) AS n, min(product_id) AS id FROM clean_products WHERE product_name IS NOT NULL GROUP BY 1) c
+  ON lower(f.product_name) = c.k
+WHERE f.product_name IS NOT NULL""")
+ASSIGN_CUSTOMER_IDS_SQL = """WITH m AS (SELECT coalesce(max(CAST(regexp_extract(customer_id, '^[A-Z]{2}-([0-9]+)$', 1) AS DECIMAL(38,0)))
+              FILTER (WHERE regexp_full_match(customer_id, '[A-Z]{2}-[0-9]+')), 0) AS m FROM customer_snapshots WHERE customer_id IS NOT NULL),
+n AS (SELECT DISTINCT * FROM customer_snapshots WHERE customer_id IS NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY created_at NULLS LAST, updated_at NULLS LAST, customer_name NULLS LAST, email NULLS LAST,
+        customer_id NULLS LAST, segment NULLS LAST, city NULLS LAST, state NULLS LAST, region NULLS LAST, country NULLS LAST,
+        postal_code NULLS LAST, etl_loaded_at NULLS LAST, etl_run_id NULLS LAST) AS i FROM n)
+SELECT 'CU-' || lpad(CAST(CAST(m.m + r.i AS DECIMAL(38,0)) AS VARCHAR), CAST(greatest(5, length(CAST(CAST(m.m + r.i AS DECIMAL(38,0)) AS VARCHAR))) AS INTEGER), '0')
+  AS new_customer_id, customer_name, email, created_at, updated_at FROM r, m"""
+SEED_ACCOUNTING_PERIODS_SQL = """SELECT * FROM fiscal_periods WHERE period_code NOT IN ('202412', '202501')
+UNION ALL SELECT '202412', DATE '2024-12-01', DATE '2024-12-31', 'closed', TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT '202501', DATE '2025-01-01', DATE '2025-01-31', 'open', NULL"""
+CUSTOMER_CHANGE_AUDIT_SQL = f"""WITH
+b AS (SELECT customer_id, customer_name, segment, city, state, region, email FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS FIRST, etl_loaded_at DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in SCHEMAS["customer_snapshots"].fieldNames())}) AS _rn
+  FROM customer_snapshots WHERE customer_id IS NOT NULL AND etl_loaded_at < TIMESTAMP '2024-07-01 00:00:00') WHERE _rn = 1),
+a AS (SELECT customer_id, customer_name, segment, city, state, region, email FROM ({_latest("customer_snapshots", "customer_id", ["updated_at DESC NULLS FIRST", "etl_loaded_at DESC NULLS LAST"])}))
+SELECT 'customer' AS entity_type, coalesce(a.customer_id, b.customer_id) AS entity_id,
+  CASE WHEN b.customer_id IS NULL THEN 'create' WHEN a.customer_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+  CASE WHEN b.customer_id IS NOT NULL THEN to_json({{'customer_name': b.customer_name, 'segment': b.segment, 'city': b.city, 'state': b.state,
+       'region': b.region, 'email': b.email}}) END AS before_state,
+  CASE WHEN a.customer_id IS NOT NULL THEN to_json({{'customer_name': a.customer_name, 'segment': a.segment, 'city': a.city, 'state': a.state,
+       'region': a.region, 'email': a.email}}) END AS after_state
+FROM b FULL OUTER JOIN a ON a.customer_id = b.customer_id
+WHERE b.customer_id IS NULL OR a.customer_id IS NULL OR a.customer_name IS DISTINCT FROM b.customer_name OR a.segment IS DISTINCT FROM b.segment
+   OR a.city IS DISTINCT FROM b.city OR a.state IS DISTINCT FROM b.state OR a.region IS DISTINCT FROM b.region OR a.email IS DISTINCT FROM b.email"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
@@ -405,5 +597,17 @@ REFERENCE_SQL: dict[str, str] = {
     "eda_orders_base": EDA_ORDERS_BASE_SQL, "eda_products": EDA_PRODUCTS_SQL, "eda_daily": EDA_DAILY_SQL,
     "eda_order_summary": EDA_ORDER_SUMMARY_SQL, "sales_boxplot": SALES_BOXPLOT_SQL, "rfm_scores": RFM_SCORES_SQL,
     "customer_features": CUSTOMER_FEATURES_SQL, "transaction_features_base": TRANSACTION_FEATURES_BASE_SQL,
-    "sales_histogram": SALES_HISTOGRAM_SQL,
+    "sales_histogram": SALES_HISTOGRAM_SQL, "import_supplier_feed": IMPORT_SUPPLIER_FEED_SQL,
+    "import_transaction_orders": IMPORT_TRANSACTION_ORDERS_SQL, "import_transaction_lines": IMPORT_TRANSACTION_LINES_SQL,
+    "overlay_stock_feed": OVERLAY_STOCK_FEED_SQL, "patch_stock_feed": PATCH_STOCK_FEED_SQL,
+    "flatten_document_orders": FLATTEN_DOCUMENT_ORDERS_SQL, "flatten_document_lines": FLATTEN_DOCUMENT_LINES_SQL,
+    "flatten_document_history": FLATTEN_DOCUMENT_HISTORY_SQL, "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
+    "merge_order_line_batches": MERGE_ORDER_LINE_BATCHES_SQL, "rfm_segments": RFM_SEGMENTS_SQL,
+    "rfm_segment_stats": RFM_SEGMENT_STATS_SQL, "rfm_score_distribution": RFM_SCORE_DISTRIBUTION_SQL,
+    "eda_product_summary": EDA_PRODUCT_SUMMARY_SQL, "eda_temporal_summary": EDA_TEMPORAL_SUMMARY_SQL,
+    "eda_calendar_averages": EDA_CALENDAR_AVERAGES_SQL, "eda_customer_correlation": EDA_CUSTOMER_CORRELATION_SQL,
+    "scaled_customer_features": SCALED_CUSTOMER_FEATURES_SQL, "transaction_features": TRANSACTION_FEATURES_SQL,
+    "audit_search": AUDIT_SEARCH_SQL, "export_audit_csv": EXPORT_AUDIT_CSV_SQL, "supplier_products": SUPPLIER_PRODUCTS_SQL,
+    "resolve_product_names": RESOLVE_PRODUCT_NAMES_SQL, "assign_customer_ids": ASSIGN_CUSTOMER_IDS_SQL,
+    "seed_accounting_periods": SEED_ACCOUNTING_PERIODS_SQL, "customer_change_audit": CUSTOMER_CHANGE_AUDIT_SQL,
 }
