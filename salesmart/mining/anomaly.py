@@ -297,6 +297,11 @@ def anomaly_amount_types(spark: SparkSession, source, as_of=None) -> DataFrame:
             .select("amount_type", "n_anomalies", (F.col("n_anomalies") / F.col("_all") * 100).alias("share")))
 
 
+def flagged_transactions(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """The flagged transactions alone (the anomalies file of a mining run)."""
+    return isolation_forest(spark, source, as_of=as_of).where(F.col("is_anomaly"))
+
+
 def strongest_anomalies(spark: SparkSession, source, k: int = 30, as_of=None) -> DataFrame:
     """The k flagged transactions with the lowest anomaly score."""
     s = isolation_forest(spark, source, as_of=as_of).where(F.col("is_anomaly"))

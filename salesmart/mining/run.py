@@ -14,7 +14,8 @@ ANALYSES = {
     "exploration": [("orders_summary", eda.eda_orders_base), ("products_analysis", eda.eda_products),
                     ("temporal_patterns", eda.eda_daily)],
     "clustering": [("customers_with_clusters", kmeans.kmeans_assign), ("cluster_statistics", kmeans.cluster_stats)],
-    "anomaly": [("transactions_with_anomalies", anomaly.isolation_forest), ("anomaly_summary", anomaly.anomaly_stats)],
+    "anomaly": [("transactions_with_anomalies", anomaly.isolation_forest), ("anomalies_only", anomaly.flagged_transactions),
+                ("anomaly_summary", anomaly.anomaly_stats)],
     "rfm": [("rfm_analysis", rfm.rfm_scores), ("rfm_segments", rfm.rfm_segment_stats)],
 }
 

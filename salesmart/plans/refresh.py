@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators.versioned import VersionedTable, insert_absent_frame, overwrite_partitions, upsert_frame
 from ..session import work_dir
+from ..sources.tables import SNAPSHOT_TABLES
+from . import clean as C
+from . import validation
 from .changes import entity_checksums
 from .warehouse import Warehouse, as_date
 
@@ -46,11 +49,23 @@ def load_warehouse(spark: SparkSession, source, target: str, as_of=None, force:
             return [("change_detection", "all", 0, "unchanged: transform and load skipped")]
     report.append(("change_detection", "all", current.count(), "changed" if previous is not None else "first load"))
 
+    loaded_at = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    for entity, table in SNAPSHOT_TABLES.items():
+        raw = wh.source(table).withColumn("etl_run_id", F.lit(run_id)).withColumn("etl_loaded_at", loaded_at)
+        VersionedTable(spark, f"{target}/raw/{entity}").write(raw)
+        report.append(("land", entity, None, "full refresh"))
+
     for name in STAGING:
         df = getattr(wh, name).withColumn("etl_run_id", F.lit(run_id))
         VersionedTable(spark, f"{target}/staging/{name}").write(df)
         report.append(("clean", name, None, "full refresh"))
 
+    for name, df in (("order_lines", validation.validate_order_lines(spark, wh)), ("orders", validation.validate_orders(spark, wh))):
+        VersionedTable(spark, f"{target}/quarantine/{name}").write(df.withColumn("etl_run_id", F.lit(run_id)))
+        report.append(("quarantine", name, None, "rule violations"))
+    report.append(("quality", "dup_customers", C.dup_customers(wh.clean_customers).count(), "duplicate groups"))
+    report.append(("quality", "dup_products", C.dup_products(wh.clean_products).count(), "duplicate groups"))
+
     for name, keys in DIMENSIONS.items():
         t = VersionedTable(spark, f"{target}/dwh/{name}")
         incoming = getattr(wh, name)
@@ -88,8 +103,8 @@ def warehouse_refresh(spark: SparkSession, source, target: str | None = None, fo
     steps = load_warehouse(spark, source, target, as_of, force)
     rows = []
     for step, table, n, status in steps:
-        if n is None and step in ("clean", "dimension", "fact"):
-            folder = "staging" if step == "clean" else "dwh"
+        if n is None and step in ("clean", "dimension", "fact", "land", "quarantine"):
+            folder = {"clean": "staging", "land": "raw", "quarantine": "quarantine"}.get(step, "dwh")
             if table == "fact_inventory_snapshot":
                 n = spark.read.parquet(f"{target}/dwh/{table}").count()
             else:

@@ -22,11 +22,15 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column] = (), single_fil
 
 
 def write_audit_csv(lines: DataFrame, path: str, header: Sequence[str]) -> None:
-    """Write pre-formatted CSV lines (see ``erp.audit_csv_lines``) as one file, newest rows first."""
-    text = lines.orderBy(F.col("audit_id").desc()).select("csv_line")
-    head = lines.sparkSession.createDataFrame([(",".join(header),)], "csv_line string")
-    ordered = head.withColumn("_o", F.lit(0)).unionByName(text.withColumn("_o", F.lit(1)))
-    ordered.coalesce(1).sortWithinPartitions("_o").drop("_o").write.mode("overwrite").text(path)
+    """Write pre-formatted CSV lines (``audit_id``, ``created_at``, ``csv_line``) as one file with a header line,
+    newest rows first (created_at, then audit id, descending). One output file means one writer task."""
+    head = lines.sparkSession.createDataFrame([(",".join(header),)], "csv_line string").select(
+        F.lit(0).alias("_o"), F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("bigint").alias("audit_id"),
+        "csv_line")
+    body = lines.select(F.lit(1).alias("_o"), "created_at", "audit_id", "csv_line")
+    (head.unionByName(body).coalesce(1)
+     .sortWithinPartitions("_o", F.col("created_at").desc(), F.col("audit_id").desc())
+     .select("csv_line").write.mode("overwrite").text(path))
 
 
 def write_report(report: DataFrame, folder: str) -> None:
@@ -36,6 +40,12 @@ def write_report(report: DataFrame, folder: str) -> None:
          .write.mode("overwrite").text(f"{folder.rstrip('/')}/{row['file_name']}"))
 
 
+def read_results(spark, path: str, schema) -> DataFrame:
+    """Read a headed CSV result back by column name with an explicit schema (quoted values kept whole)."""
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("enforceSchema", False).csv(path))
+
+
 def latest_run(runs: DataFrame, ts: str = "run_ts") -> DataFrame:
     """The newest run of a results table (greatest run timestamp)."""
     last = runs.agg(F.max(ts).alias(ts))
