@@ -180,6 +180,18 @@ class Warehouse:
         return self._table("fact_inventory_snapshot",
                            lambda: S.fact_inventory_snapshot(self.clean_products, self.dim_supplier, self.as_of))
 
+    def fork(self) -> "Warehouse":
+        """A view sharing the tables built so far but none of the derived results kept with ``memo``."""
+        other = Warehouse(self.spark, self._sources, self.as_of, self.materialize)
+        other._run_dir = self._run_dir
+        with self._lock:
+            other._tables = {n: self._tables[n] for layer in self.LAYERS for n in layer if n in self._tables}
+            for n in ("latest_products", "clean_products", "clean_orders", "rejected_orders", "dim_customer",
+                      "dim_supplier", "dim_product"):
+                if n in self._tables:
+                    other._tables[n] = self._tables[n]
+        return other
+
     def memo(self, name: str, build: Callable[[], object]):
         """Keep a derived result (DataFrame or small value) for the life of this build."""
         with self._lock:
