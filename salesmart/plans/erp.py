@@ -84,6 +84,12 @@ def product_catalog(spark: SparkSession, source, category: str | None = None, as
         "supplier_id", "supplier_name", "supplier_country", "supplier_rating")
 
 
+def product_detail(spark: SparkSession, source, product_id: str | None = None, as_of=None) -> DataFrame:
+    """One catalogue product with its supplier's name, country and rating (every product when no id is given)."""
+    p = product_catalog(spark, source, as_of=as_of)
+    return p if product_id is None else p.where(F.col("product_id") == F.lit(product_id))
+
+
 def supplier_products(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Each clean supplier with its products sorted by name (NULL last) then id."""
     wh = warehouse(spark, source, as_of)

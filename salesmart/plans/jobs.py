@@ -132,3 +132,20 @@ def export_audit_csv_job(spark: SparkSession, source, path: str, as_of=None) ->
     audit = warehouse(spark, source, as_of).source("audit_trail")
     lines = erp.audit_csv_lines(audit).join(audit.select("audit_id", "created_at"), "audit_id")
     sinks.write_audit_csv(lines, path, erp.AUDIT_EXPORT_COLUMNS)
+
+
+def purge_rejected_orders_job(spark: SparkSession, source, target: str, as_of=None) -> DataFrame:
+    """Delete rejected orders with their lines and history: write the kept tables and quarantine the rest."""
+    wh = warehouse(spark, source, as_of)
+    rejected = wh.rejected_orders.select("order_id")
+    out = []
+    VersionedTable(spark, f"{target}/orders").write(wh.clean_orders)
+    VersionedTable(spark, f"{target}/quarantine/orders").write(wh.dedup_orders.join(rejected, "order_id", "left_semi"))
+    for name, df in (("order_lines", wh.clean_order_lines), ("status_history", wh.clean_status_history)):
+        VersionedTable(spark, f"{target}/{name}").write(df.join(rejected, df["order_id"] == rejected["order_id"], "left_anti"))
+        VersionedTable(spark, f"{target}/quarantine/{name}").write(df.join(rejected, "order_id", "left_semi"))
+    for name in ("orders", "order_lines", "status_history"):
+        kept = VersionedTable(spark, f"{target}/{name}").read().count()
+        removed = VersionedTable(spark, f"{target}/quarantine/{name}").read().count()
+        out.append((name, kept, f"removed {removed}"))
+    return _report(spark, out)

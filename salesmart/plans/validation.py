@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import EMAIL_PATTERN, ORDER_STATUSES, blank_to_null, rule_list
+from ..operators.lookup import resolve_by_name
 from .warehouse import warehouse
 
 
@@ -191,11 +192,10 @@ def resolve_product_names(spark: SparkSession, source, as_of=None) -> DataFrame:
     wh = warehouse(spark, source, as_of)
     feed = wh.source("stock_feed").select("line_no", blank_to_null("product_name").alias("product_name")).where(
         F.col("product_name").isNotNull())
-    cat = (wh.clean_products.where(F.col("product_name").isNotNull())
-           .groupBy(F.lower("product_name").alias("_k"))
-           .agg(F.count(F.lit(1)).alias("match_count"), F.min("product_id").alias("_id")))
-    j = feed.withColumn("_k", F.lower("product_name")).join(cat, "_k", "left")
-    n = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
-    status = F.when(n == 1, "RESOLVED").when(n == 0, "NOT_FOUND").otherwise("AMBIGUOUS")
-    return j.select("line_no", "product_name", status.alias("status"),
-                    F.when(n == 1, F.col("_id")).alias("resolved_id"), n.alias("match_count"))
+    r = resolve_by_name(feed, F.col("product_name"), wh.clean_products, "product_name", "product_id")
+    return r.select("line_no", "product_name", "status", "resolved_id", "match_count")
+
+
+def resolve_names(lines: DataFrame, name_col: str, catalogue: DataFrame, cat_name: str, cat_id: str) -> DataFrame:
+    """Resolve free-text names (customers, products or suppliers) on any lines to catalogue ids."""
+    return resolve_by_name(lines, blank_to_null(name_col), catalogue, cat_name, cat_id)

@@ -66,3 +66,15 @@ def test_results_read_back_by_header(spark):
     sinks.write_csv(df, path, single_file=True)
     back = sinks.read_results(spark, path, "name string, amount decimal(10,2)").collect()
     assert [tuple(r) for r in back] == [("Acme, Inc", D("1.50"))]
+
+
+def test_purge_job_writes_kept_and_quarantined_rows(spark):
+    d = dt.date(2024, 5, 10)
+    orders = [{"order_id": "BAD", "order_date": d, "ship_date": d - dt.timedelta(days=1), "etl_loaded_at": T0},
+              {"order_id": "OK", "order_date": d, "ship_date": d, "etl_loaded_at": T0}]
+    lines = [{"row_id": 1, "order_id": "BAD", "etl_loaded_at": T0}, {"row_id": 2, "order_id": "OK", "etl_loaded_at": T0},
+             {"row_id": 3, "order_id": "GHOST", "etl_loaded_at": T0}]
+    hist = [{"id": 1, "order_id": "BAD", "etl_loaded_at": T0}, {"id": 2, "order_id": None, "etl_loaded_at": T0}]
+    rep = {r.table_name: (r.row_count, r.status) for r in jobs.purge_rejected_orders_job(
+        spark, sources(spark, order_snapshots=orders, order_line_snapshots=lines, status_history=hist), tmp()).collect()}
+    assert rep == {"orders": (1, "removed 1"), "order_lines": (2, "removed 1"), "status_history": (1, "removed 1")}
