@@ -22,17 +22,9 @@ def _panels(panels: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-class _SharedFact(Warehouse):
-    """A warehouse view whose sales fact is the cached wide star join."""
-
-    def __init__(self, wh: Warehouse, fact: DataFrame):
-        self.__dict__.update(wh.__dict__)
-        self._tables = dict(wh._tables)
-        self._tables["fact_sales"] = fact
-
-
 def _shared(wh: Warehouse) -> Warehouse:
-    return wh.memo("dashboard_fact", lambda: _SharedFact(wh, wh.fact_sales.cache()))
+    """A view of the warehouse whose sales fact is cached once for all panels and pages."""
+    return wh.memo("dashboard_view", lambda: wh.fork({"fact_sales": wh.fact_sales.cache()}))
 
 
 def strategic_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:

@@ -8,6 +8,7 @@ replaces only its own day, and the checksum manifest is saved last, so a stopped
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +100,9 @@ def load_warehouse(spark: SparkSession, source, target: str, as_of=None, force:
 
 def warehouse_refresh(spark: SparkSession, source, target: str | None = None, force: bool = False, as_of=None) -> DataFrame:
     """Run the whole load and return its step report with the row count of each loaded table."""
-    target = target or f"{work_dir(spark)}/salesmart/warehouse-refresh/{abs(hash((str(source), str(as_date(as_of)))))}"
+    if target is None:
+        tag = hashlib.md5(f"{source}|{as_date(as_of)}".encode()).hexdigest()[:16]
+        target = f"{work_dir(spark)}/salesmart/warehouse-refresh/{tag}"
     steps = load_warehouse(spark, source, target, as_of, force)
     rows = []
     for step, table, n, status in steps:

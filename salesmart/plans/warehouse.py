@@ -180,8 +180,9 @@ class Warehouse:
         return self._table("fact_inventory_snapshot",
                            lambda: S.fact_inventory_snapshot(self.clean_products, self.dim_supplier, self.as_of))
 
-    def fork(self) -> "Warehouse":
-        """A view sharing the tables built so far but none of the derived results kept with ``memo``."""
+    def fork(self, replace: Mapping[str, DataFrame] | None = None) -> "Warehouse":
+        """A view sharing the tables built so far (some optionally replaced) but none of the derived
+        results kept with ``memo``."""
         other = Warehouse(self.spark, self._sources, self.as_of, self.materialize)
         other._run_dir = self._run_dir
         with self._lock:
@@ -190,6 +191,7 @@ class Warehouse:
                       "dim_supplier", "dim_product"):
                 if n in self._tables:
                     other._tables[n] = self._tables[n]
+        other._tables.update(replace or {})
         return other
 
     def memo(self, name: str, build: Callable[[], object]):

@@ -41,13 +41,14 @@ def test_ties_go_to_later_load_then_greatest_row_and_repeats_count_once(spark):
 
 
 def test_normalisation_trims_spaces_only_and_keeps_unicode_forms(spark):
-    nfc, nfd = "Café", "Café"
+    nfc, nfd = unicodedata.normalize("NFC", "Cafe\u0301"), unicodedata.normalize("NFD", "Caf\u00e9")
     rows = [{"customer_id": f"C{i}", "customer_name": n, "email": e, "etl_loaded_at": T0}
             for i, (n, e) in enumerate([(f"  {nfc} ", " A@B.EXAMPLE "), (nfd, None), ("\tTab", "x@y.z")])]
     out = {r.customer_id: r for r in clean_customers(table(spark, "customer_snapshots", rows)).collect()}
-    assert out["C0"].customer_name_normalized == "café"
+    assert out["C0"].customer_name_normalized == "caf\u00e9"
     assert out["C0"].email_normalized == "a@b.example"
-    assert out["C1"].customer_name_normalized == "café"
+    assert out["C1"].customer_name_normalized == "cafe\u0301"
+    assert out["C1"].customer_name_normalized != out["C0"].customer_name_normalized
     assert out["C2"].customer_name_normalized == "\ttab"
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from helpers import T0, sources, table
 from salesmart.plans import erp, imports
 from salesmart.sources import feeds, sinks
-from salesmart.sources.tables import SCHEMAS
 
 
 def test_supplier_feed_last_line_wins_and_types(spark):
