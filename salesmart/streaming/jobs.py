@@ -36,7 +36,8 @@ def latest_status_table(spark: SparkSession, history_path: str, state_dir: str,
     sink = KeyedMergeSink(f"{state_dir}/table", "order_id", STATUS_ORDER)
     rows = _stream(spark, history_path, "status_history", files_per_batch).where(F.col("order_id").isNotNull())
     run_available(rows, sink, f"{state_dir}/checkpoint")
-    return sink.read(spark).select("order_id", "status", "status_date", F.col("id").alias("history_id"), "updated_by")
+    return sink.read(spark, SCHEMAS["status_history"]).select(
+        "order_id", "status", "status_date", F.col("id").alias("history_id"), "updated_by")
 
 
 def stream_latest_status(spark: SparkSession, source: str, state_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -49,7 +50,7 @@ def order_lines_table(spark: SparkSession, lines_path: str, state_dir: str, file
     sink = KeyedMergeSink(f"{state_dir}/table", "row_id", LINE_ORDER)
     rows = _stream(spark, lines_path, "order_line_snapshots", files_per_batch).where(F.col("row_id").isNotNull())
     run_available(rows, sink, f"{state_dir}/checkpoint")
-    return sink.read(spark).select(*LINE_COLUMNS, F.col("updated_at").alias("source_updated_at"))
+    return sink.read(spark, SCHEMAS["order_line_snapshots"]).select(*LINE_COLUMNS, F.col("updated_at").alias("source_updated_at"))
 
 
 def stream_order_line_upsert(spark: SparkSession, source: str, state_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:

@@ -1,10 +1,11 @@
 """A ``foreachBatch`` sink that merges micro-batches into a keyed Parquet table.
 
-Per key the table keeps the row that wins a total order (a timestamp order, then the whole row), so
-the result does not depend on batch boundaries or arrival order, and replaying a batch after a restart
-changes nothing. The table is partitioned into hash buckets of the key; a batch rewrites only the
-buckets it touches (dynamic partition overwrite), after cutting the lineage of the merged rows so the
-buckets being replaced are never read while they are written.
+Per key the table keeps the row that wins a total order (a timestamp order, then the whole row), so the
+result does not depend on batch boundaries or arrival order, and replaying a batch after a restart changes
+nothing. Rows live in hash buckets of the key. A batch rewrites only the buckets it touches, as new bucket
+versions under ``data/v=<n>``, and then commits a new version of the manifest (bucket -> data version).
+Readers follow the committed manifest, so they always see a complete table: a batch that stops before its
+manifest commit leaves the previous state in place, and old bucket files are never overwritten.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
-from ..operators.versioned import path_exists
-from ..session import cut_lineage
+from ..operators.versioned import VersionedTable
 
-BUCKET = "_bucket"
+BUCKET = "bucket"
 
 
 class KeyedMergeSink:
@@ -31,24 +31,39 @@ class KeyedMergeSink:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
+    def _manifest(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{self.path}/_manifest")
+
+    def _current(self, spark: SparkSession) -> dict[int, int]:
+        m = self._manifest(spark).read()
+        return {} if m is None else {r["bucket"]: r["data_version"] for r in m.collect()}
+
+    def _bucket_paths(self, current: dict[int, int], buckets) -> list[str]:
+        return [f"{self.path}/data/v={current[b]:06d}/{BUCKET}={b}" for b in sorted(buckets) if b in current]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = latest_per_key(batch, [self.key], self.order).withColumn(BUCKET, self._bucket())
-        incoming = cut_lineage(incoming)
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
         if not touched:
             return
-        if path_exists(spark, self.path):
-            current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            merged = latest_per_key(current.drop(BUCKET).unionByName(incoming.drop(BUCKET)), [self.key], self.order)
-            merged = cut_lineage(merged.withColumn(BUCKET, self._bucket()))
-        else:
-            merged = incoming
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET)
+        current = self._current(spark)
+        old_paths = self._bucket_paths(current, touched)
+        merged = incoming.drop(BUCKET)
+        if old_paths:
+            old = spark.read.schema(merged.schema).parquet(*old_paths)
+            merged = latest_per_key(old.unionByName(merged), [self.key], self.order)
+        version = max(current.values(), default=0) + 1
+        (merged.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.path}/data/v={version:06d}"))
+        current.update({b: version for b in touched})
+        self._manifest(spark).write(spark.createDataFrame(sorted(current.items()), "bucket int, data_version int"))
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        current = self._current(spark)
+        paths = self._bucket_paths(current, current.keys())
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*paths)
 
 
 def run_available(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str) -> None:

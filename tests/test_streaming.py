@@ -37,8 +37,20 @@ def test_latest_status_stream_survives_replay(spark, data_root):
     jobs.latest_status_table(spark, f"{d}/in", f"{d}/state-replay")
     sink = jobs.KeyedMergeSink(f"{d}/state-replay/table", "order_id", jobs.STATUS_ORDER)
     sink(hist.where("order_id is not null"), 0)
-    replay = sink.read(spark).select("order_id", "status", "status_date", F.col("id").alias("history_id"), "updated_by")
+    replay = sink.read(spark, hist.schema).select("order_id", "status", "status_date", F.col("id").alias("history_id"), "updated_by")
     assert sorted(tuple(r) for r in replay.collect()) == snap
     batch = jobs.stream_latest_status(spark, src)
     assert sorted(tuple(r) for r in batch.collect()) == snap
     assert first.count() == hist.where("order_id is not null").select("order_id").distinct().count()
+
+
+def test_reader_holding_an_old_version_keeps_working(spark, data_root):
+    hist = read_table(spark, f"{data_root}/sf0.001", "status_history").where("order_id is not null")
+    d = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    sink = jobs.KeyedMergeSink(f"{d}/table", "order_id", jobs.STATUS_ORDER, buckets=8)
+    sink(hist.where("id % 2 = 0"), 0)
+    before = sink.read(spark, hist.schema)
+    n_before = before.count()
+    sink(hist.where("id % 2 = 1"), 1)
+    assert before.count() == n_before
+    assert sink.read(spark, hist.schema).count() == hist.select("order_id").distinct().count()
