@@ -88,3 +88,24 @@ def exact_quantiles(
     res = pos.groupBy(*by).agg(F.max("n").alias("n"), *aggs)
     out = [F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(probs))]
     return res.select(*by, "n", *[c.alias(nm) for c, nm in zip(out, names)])
+
+
+def with_neighbours(df: DataFrame, key: str, order_cols: Sequence[str], cols: Sequence[str],
+                    previous: bool = True, following: bool = False) -> DataFrame:
+    """Add ``_pos`` (1.. within each ``key`` group, in ``order_cols`` order) and, for each column in
+    ``cols``, ``prev_<c>`` and/or ``next_<c>``: its value on the row before / after within the group.
+
+    Positions come from :func:`cumulative_positions`, whose range partitioning splits a hot key over many
+    tasks; the neighbour is then an equi-join on (key, position +/- 1), which hashes on both columns, so
+    no group has to fit in one task (unlike ``lag``/``lead`` over a window partitioned by the key).
+    ``key`` must not be NULL and ``order_cols`` must make rows unique within a group.
+    """
+    base = cumulative_positions(df, order_cols, by=[key]).withColumnRenamed("_pos_end", "_pos")
+    out = base
+    if previous:
+        p = base.select(key, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(f"prev_{c}") for c in cols])
+        out = out.join(p, [key, "_pos"], "left")
+    if following:
+        n = base.select(key, (F.col("_pos") - 1).alias("_pos"), *[F.col(c).alias(f"next_{c}") for c in cols])
+        out = out.join(n, [key, "_pos"], "left")
+    return out

@@ -5,22 +5,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .ranking import with_neighbours
+
 
 def scd2_versions(rows: DataFrame, key: str, ts: str, hash_col: str, attrs: Sequence[str]) -> DataFrame:
     """Collapse time-ordered rows into versions: a version starts where the hash differs from the row before.
 
-    ``rows`` holds at most one row per (key, ts). The window is per key; a key has a handful of versions.
+    ``rows`` holds at most one row per (key, ts). Neighbouring rows are found by position within the key
+    (see :func:`with_neighbours`), so a key with a very long history is not handled by one task.
     """
-    w = Window.partitionBy(key).orderBy(ts)
-    starts = rows.withColumn("_prev", F.lag(hash_col).over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(hash_col)))
-    w2 = Window.partitionBy(key).orderBy(ts)
-    return starts.select(
-        key, F.col(ts).alias("valid_from"), F.lead(ts).over(w2).alias("valid_to"),
-        F.lead(ts).over(w2).isNull().alias("is_current"), *attrs, hash_col)
+    with_prev = with_neighbours(rows, key, [ts], [hash_col])
+    starts = with_prev.where(F.col(f"prev_{hash_col}").isNull() | (F.col(f"prev_{hash_col}") != F.col(hash_col)))
+    starts = starts.drop("_pos", f"prev_{hash_col}")
+    nxt = with_neighbours(starts, key, [ts], [ts], previous=False, following=True)
+    return nxt.select(key, F.col(ts).alias("valid_from"), F.col(f"next_{ts}").alias("valid_to"),
+                      F.col(f"next_{ts}").isNull().alias("is_current"), *attrs, hash_col)
 
 
 def scd2_merge(dim: DataFrame, incoming: DataFrame, key: str, hash_col: str, as_of: dt.datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import EMAIL_PATTERN, ORDER_STATUSES, blank_to_null, rule_list
 from ..operators.lookup import resolve_by_name
+from ..operators.ranking import with_neighbours
 from .warehouse import warehouse
 
 
@@ -150,22 +151,20 @@ def referential_orphans(spark: SparkSession, source, as_of=None) -> DataFrame:
 def invalid_transitions(spark: SparkSession, source, as_of=None) -> DataFrame:
     """History steps that break the Draft -> Submitted -> Approved -> Shipped -> Closed workflow.
 
-    The previous status comes from a ``lag`` window partitioned by order; an order's history is a
-    handful of rows, so each window partition stays small.
+    Each step is compared with the one before it in the same order; the previous step is found by
+    position, so an order with a huge history is still spread over many tasks.
     """
-    from pyspark.sql import Window
-
     wh = warehouse(spark, source, as_of)
     h = wh.clean_status_history.where(F.col("order_id").isNotNull() & F.col("status_date").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("status_date", "id")
-    h = h.withColumn("previous_status", F.lag("status").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    h = with_neighbours(h, "order_id", ["status_date", "id"], ["status"]).withColumnRenamed("prev_status", "previous_status")
+    first = F.col("_pos") == 1
     successor = F.create_map(*[x for a, b in zip(ORDER_STATUSES, ORDER_STATUSES[1:]) for x in (F.lit(a), F.lit(b))])
     st = F.col("status")
     valid = st.isNotNull() & st.isin(*ORDER_STATUSES)
     expected = successor[F.col("previous_status")]
     rule = (F.when(~valid | st.isNull(), F.lit("INVALID_STATUS"))
-            .when(F.col("_first") & (st != "Draft"), F.lit("INVALID_TRANSITION"))
-            .when(~F.col("_first") & (expected.isNull() | (expected != st)), F.lit("INVALID_TRANSITION")))
+            .when(first & (st != "Draft"), F.lit("INVALID_TRANSITION"))
+            .when(~first & (expected.isNull() | (expected != st)), F.lit("INVALID_TRANSITION")))
     return h.select("id", "order_id", "previous_status", "status", rule.alias("rule")).where(F.col("rule").isNotNull())
 
 

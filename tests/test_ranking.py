@@ -46,3 +46,16 @@ def test_top_k_is_total_and_ranked(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 7), ("d", None)], "k string, v int")
     out = top_k(df, [F.col("v").desc_nulls_last(), F.col("k")], 3).collect()
     assert [(r.rank, r.k) for r in out] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_neighbours_within_a_hot_group(spark):
+    from salesmart.operators.ranking import with_neighbours
+    rows = [("hot", i, f"v{i}") for i in range(300)] + [("cold", i, f"c{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(8)
+    out = {(r.k, r.t): (r._pos, r.prev_v, r.next_v) for r in
+           with_neighbours(df, "k", ["t"], ["v"], previous=True, following=True).collect()}
+    assert out[("hot", 0)] == (1, None, "v1")
+    assert out[("hot", 150)] == (151, "v149", "v151")
+    assert out[("hot", 299)] == (300, "v298", None)
+    assert out[("cold", 2)] == (3, "c1", None)
+    assert len(out) == 303
