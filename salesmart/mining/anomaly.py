@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ranking import exact_quantiles, global_rank
 from ..operators.topk import top_k
@@ -128,7 +129,7 @@ def _grow(seed: int, max_depth: int, features: list[str]):
     return grow
 
 
-def _scorer(nodes: pd.DataFrame, n_trees: int, psi: int, features: list[str]):
+def _scorer(nodes: pd.DataFrame, psi: int, key: list[str], features: list[str]):
     forest = []
     for t, g in nodes.groupby("tree"):
         g = g.sort_values("node")
@@ -157,7 +158,9 @@ def _scorer(nodes: pd.DataFrame, n_trees: int, psi: int, features: list[str]):
                 total += leaf_len[node]
             mean_h = total / max(len(forest), 1)
             raw = -np.power(2.0, -mean_h / c_psi)
-            yield pd.DataFrame({"order_id": pdf["order_id"], "sales_amount": pdf["sales_amount"], "raw_score": raw})
+            out = pdf[key].copy()
+            out["raw_score"] = raw
+            yield out
 
     return score
 
@@ -165,28 +168,30 @@ def _scorer(nodes: pd.DataFrame, n_trees: int, psi: int, features: list[str]):
 def isolation_forest_scores(points: DataFrame, key: list[str], features: list[str], trees: int = 100,
                             max_samples: int = 256, contamination: float = 0.05, seed: int = 42) -> DataFrame:
     """Isolation-forest anomaly score of every point; ``is_anomaly`` flags the ``contamination`` share."""
-    spark = points.sparkSession
     points = cut_lineage(points)
     n = points.count()
     psi = int(min(max_samples, n))
     if psi < 1:
         return points.select(*key, F.lit(None).cast("double").alias("anomaly_score"), F.lit(None).cast("boolean").alias("is_anomaly"))
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    expected = psi + 10 * math.sqrt(psi) + 20
-    rate = min(1.0, expected / n)
+    # Each (point, tree) pair gets a seeded uniform u; a tree's sample is its psi smallest u. Only pairs under
+    # a rate leaving a wide margin above psi are kept (filtered before any shuffle); should a tree still
+    # fall short, the rate doubles, so a tree's ranking window never holds more than a few psi rows.
+    rate = min(1.0, (psi + 10 * math.sqrt(psi) + 20) / n)
     u = (F.pmod(F.xxhash64(*key, F.col("tree"), F.lit(int(seed))), F.lit(1 << 30)).cast("double") / float(1 << 30))
-    pairs = points.select(*key, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    cand = pairs.withColumn("_u", u).where(F.col("_u") < F.lit(rate)) if rate < 1.0 else pairs.withColumn("_u", u)
+    pairs = points.select(*key, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn("_u", u)
+    while True:
+        cand = pairs.where(F.col("_u") < F.lit(rate)) if rate < 1.0 else pairs
+        counts = cand.groupBy("tree").count().agg(F.count(F.lit(1)).alias("t"), F.min("count").alias("m")).first()
+        if rate >= 1.0 or (counts["t"] == trees and counts["m"] >= psi):
+            break
+        rate = min(1.0, rate * 2)
     w = Window.partitionBy("tree").orderBy("_u", *key)
     sample = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
-    short = sample.groupBy("tree").count().where(F.col("count") < psi).limit(1).count()
-    if short:
-        sample = (pairs.withColumn("_u", u).withColumn("_r", F.row_number().over(w))
-                  .where(F.col("_r") <= psi).drop("_r"))
     nodes = (sample.select("tree", "_u", *features).groupBy("tree")
              .applyInPandas(_grow(seed, max_depth, features), NODE_SCHEMA)).toPandas()
-    scored = cut_lineage(points.mapInPandas(_scorer(nodes, trees, psi, features),
-                                            "order_id string, sales_amount decimal(14,4), raw_score double"))
+    schema = T.StructType([points.schema[k] for k in key] + [T.StructField("raw_score", T.DoubleType())])
+    scored = cut_lineage(points.mapInPandas(_scorer(nodes, psi, key, features), schema))
     offset = exact_quantiles(scored, "raw_score", [contamination], names=["_offset"]).select("_offset")
     j = scored.withColumn("_one", F.lit(1)).join(offset.withColumn("_one", F.lit(1)), "_one")
     score = F.col("raw_score") - F.col("_offset")
