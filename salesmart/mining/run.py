@@ -7,6 +7,8 @@ import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans.analytics import quick_mode_sample
+from ..plans.warehouse import warehouse
 from ..sources.sinks import write_csv
 from . import anomaly, eda, kmeans, rfm
 
@@ -20,8 +22,18 @@ ANALYSES = {
 }
 
 
-def mining_run(spark: SparkSession, source, output_dir: str | None = None, as_of=None) -> DataFrame:
-    """Run exploration, clustering, anomaly detection and RFM; report rows, seconds and errors per result."""
+def mining_run(spark: SparkSession, source, output_dir: str | None = None, quick_pct: float | None = None,
+               seed: int = 42, as_of=None) -> DataFrame:
+    """Run exploration, clustering, anomaly detection and RFM; report rows, seconds and errors per result.
+
+    ``quick_pct`` runs every analysis on the repeatable whole-order sample of that percentage of orders
+    (quick mode) instead of all sales lines.
+    """
+    if quick_pct is not None:
+        wh = warehouse(spark, source, as_of)
+        sampled = wh.fact_sales.join(quick_mode_sample(spark, wh, quick_pct, seed).select("order_id", "row_id"),
+                                     ["order_id", "row_id"], "left_semi")
+        source = wh.fork({"fact_sales": sampled})
     rows = []
     for analysis, results in ANALYSES.items():
         for name, job in results:
