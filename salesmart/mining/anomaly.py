@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import exact_quantiles, global_rank
+from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from ..plans.warehouse import as_date, warehouse
 from ..session import cut_lineage
@@ -193,7 +194,7 @@ def isolation_forest_scores(points: DataFrame, key: list[str], features: list[st
     schema = T.StructType([points.schema[k] for k in key] + [T.StructField("raw_score", T.DoubleType())])
     scored = cut_lineage(points.mapInPandas(_scorer(nodes, psi, key, features), schema))
     offset = exact_quantiles(scored, "raw_score", [contamination], names=["_offset"]).select("_offset")
-    j = scored.withColumn("_one", F.lit(1)).join(offset.withColumn("_one", F.lit(1)), "_one")
+    j = with_totals(scored, offset)
     score = F.col("raw_score") - F.col("_offset")
     return j.select(*key, score.alias("anomaly_score"), (score < 0).alias("is_anomaly"))
 
@@ -227,7 +228,7 @@ def anomaly_stats(spark: SparkSession, source, as_of=None) -> DataFrame:
     med = exact_quantiles(s.select("is_anomaly", amt.alias("v")), "v", [0.5], by=["is_anomaly"], names=["m"])
     meds = med.agg(F.max(F.when(F.col("is_anomaly"), F.col("m"))).alias("anomaly_median_amount"),
                    F.max(F.when(~F.col("is_anomaly"), F.col("m"))).alias("normal_median_amount"))
-    j = agg.withColumn("_one", F.lit(1)).join(meds.withColumn("_one", F.lit(1)), "_one", "left")
+    j = with_totals(agg, meds, "left")
     return j.select("total_transactions", "anomalies",
                     F.when(F.col("total_transactions") > 0, F.col("anomalies") / F.col("total_transactions") * 100).alias("anomaly_rate"),
                     "anomaly_mean_amount", "anomaly_median_amount", "normal_mean_amount", "normal_median_amount")
@@ -250,7 +251,7 @@ def anomaly_types(spark: SparkSession, source, order_hour: int = 12, as_of=None)
                                            F.struct(F.lit("q").alias("f"), F.col("q").alias("v")))).alias("p")).select("p.*")
     p95 = exact_quantiles(long, "v", [0.95], by=["f"], names=["p"]).agg(
         F.max(F.when(F.col("f") == "a", F.col("p"))).alias("p_amount"), F.max(F.when(F.col("f") == "q", F.col("p"))).alias("p_qty"))
-    an = s.where(F.col("is_anomaly")).withColumn("_one", F.lit(1)).join(p95.withColumn("_one", F.lit(1)), "_one", "left")
+    an = with_totals(s.where(F.col("is_anomaly")), p95, "left")
     amt, qty, hour = F.col("sales_amount").cast("double"), F.col("total_quantity").cast("double"), F.col("order_hour")
     hi_a, hi_q, odd_h = amt > F.col("p_amount"), qty > F.col("p_qty"), (hour < 6) | (hour > 22)
     agg = an.agg(F.count_if(hi_a).alias("n_a"), F.avg(F.when(hi_a, amt)).alias("m_a"), F.max("p_amount").alias("t_a"),
@@ -296,7 +297,7 @@ def anomaly_amount_types(spark: SparkSession, source, as_of=None) -> DataFrame:
     s = isolation_forest(spark, source, as_of=as_of)
     amt = F.col("sales_amount").cast("double")
     m = s.agg(F.avg(F.when(~F.col("is_anomaly"), amt)).alias("_m"), F.count_if("is_anomaly").alias("_all"))
-    an = s.where(F.col("is_anomaly")).withColumn("_one", F.lit(1)).join(m.withColumn("_one", F.lit(1)), "_one")
+    an = with_totals(s.where(F.col("is_anomaly")), m)
     t = F.when(amt > 3 * F.col("_m"), "high").when((amt > 0) & (amt < 0.1 * F.col("_m")), "low").otherwise("other")
     return (an.groupBy(t.alias("amount_type")).agg(F.count(F.lit(1)).alias("n_anomalies"), F.max("_all").alias("_all"))
             .select("amount_type", "n_anomalies", (F.col("n_anomalies") / F.col("_all") * 100).alias("share")))

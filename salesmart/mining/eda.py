@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import exact_quantiles
+from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from ..plans.warehouse import warehouse
 
@@ -14,10 +15,6 @@ def _dbl(c: Column) -> Column:
     return c.cast("double")
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def eda_orders_base(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Each sales line with its date, customer and geography attributes (lines missing one drop out)."""
     wh = warehouse(spark, source, as_of)
@@ -66,16 +63,11 @@ def eda_order_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
         F.count_distinct("customer_name").alias("unique_customers"), F.count_distinct("region").alias("unique_regions"),
         F.count_if(F.col("is_weekend")).alias("weekend_orders"), F.count_if(~F.col("is_weekend")).alias("weekday_orders"))
     med = exact_quantiles(base, "sales_amount", [0.5], names=["median_order_value"]).select("median_order_value")
-    j = _left_one_row(agg, med)
+    j = with_totals(agg, med, "left")
     return j.select("total_records", "total_sales", "avg_order_value", "median_order_value", "unique_customers",
                     "unique_regions", "weekend_orders", "weekday_orders")
 
 
-def _left_one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Attach a zero-or-one-row result to a one-row result (NULLs when it is empty)."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-
-
 def eda_product_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Products, categories, quantity sold, mean of mean prices and the top category by sales."""
     prods = eda_products(spark, source, as_of)
@@ -84,7 +76,7 @@ def eda_product_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
                     F.avg("avg_price").alias("avg_product_price"))
     cats = prods.where(F.col("category").isNotNull()).groupBy("category").agg(F.sum("total_sales").alias("_s"))
     top = top_k(cats, [F.col("_s").desc(), F.col("category").asc()], 1).select(F.col("category").alias("top_category"))
-    return _left_one_row(agg, top).select("unique_products", "unique_categories", "total_quantity_sold",
+    return with_totals(agg, top, "left").select("unique_products", "unique_categories", "total_quantity_sold",
                                           "avg_product_price", "top_category")
 
 
@@ -148,14 +140,14 @@ def sales_histogram(spark: SparkSession, source, bins: int = 50, as_of=None) ->
     base = eda_orders_base(spark, source, as_of).where(F.col("sales_amount").isNotNull())
     v = F.col("sales_amount")
     rng = base.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    x = base.select("sales_amount").withColumn("_one", F.lit(1)).join(rng.withColumn("_one", F.lit(1)), "_one")
+    x = with_totals(base.select("sales_amount"), rng)
     # Amounts carry 4 decimals, so (v - lo) * bins / (hi - lo) is compared on exact integers.
     x = x.select((F.col("_hi") - F.col("_lo")).alias("_span"), (v - F.col("_lo")).alias("_off"))
     exact_bin = F.expr(f"cast(_off * 10000 as bigint) * {int(bins)} div cast(_span * 10000 as bigint)") + 1
     b = F.when(F.col("_span") == 0, F.lit(1)).otherwise(F.least(exact_bin, F.lit(int(bins))))
     counts = x.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = spark.range(1, int(bins) + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = grid.withColumn("_one", F.lit(1)).join(rng.withColumn("_one", F.lit(1)), "_one")
+    grid = with_totals(grid, rng)
     lo, hi = F.col("_lo").cast("double"), F.col("_hi").cast("double")
     width = (hi - lo) / int(bins)
     return (grid.join(counts, "bin", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import exact_quantiles, global_rank
+from ..operators.scalar import with_totals
 from ..plans.warehouse import as_date, warehouse
 
 
@@ -49,8 +50,7 @@ def rfm_scores_of(base: DataFrame) -> DataFrame:
     n = base.agg(F.count(F.lit(1)).alias("_n"))
     ranked = global_rank(base, ["frequency", "customer_id"], "_rf")
     ranked = global_rank(ranked, ["monetary_exact", "customer_id"], "_rm")
-    x = ranked.withColumn("_one", F.lit(1)).join(edges.withColumn("_one", F.lit(1)), "_one", "left").join(
-        n.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    x = with_totals(with_totals(ranked, edges, "left"), n)
     r = F.col("recency_days")
     r_score = (F.when(r <= F.col("e1"), 5).when(r <= F.col("e2"), 4).when(r <= F.col("e3"), 3)
                .when(r <= F.col("e4"), 2).otherwise(1)).cast("int")
@@ -110,7 +110,7 @@ def rfm_segment_stats(spark: SparkSession, source, as_of=None) -> DataFrame:
         F.avg("frequency").alias("avg_frequency"), F.avg("monetary").alias("avg_monetary"),
         F.sum("monetary").alias("total_monetary"), F.avg("avg_order_value").alias("avg_order_value"))
     total = agg.agg(F.sum("n_customers").alias("_all"))
-    return (agg.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
+    return (with_totals(agg, total)
             .select("segment", "n_customers", (F.col("n_customers") / F.col("_all") * 100).alias("percentage"),
                     "avg_recency", "avg_frequency", "avg_monetary", "total_monetary", "avg_order_value"))
 

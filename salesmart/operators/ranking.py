@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .scalar import with_totals
 
 
 def _partitions(df: DataFrame) -> int:
@@ -21,8 +22,8 @@ def _partitions(df: DataFrame) -> int:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
-        # One-row right side (a global total): join on a constant key.
-        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+        # one-row right side (a global total)
+        return with_totals(left, right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None

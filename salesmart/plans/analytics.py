@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import change_pct, ratio_pct, stock_badge
+from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from .warehouse import Warehouse, warehouse
 
@@ -35,11 +36,6 @@ def _current(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_current"))
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (equi-join on a constant)."""
-    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 # -- headline numbers -----------------------------------------------------------------------------------
 
 def kpis_of(fact: DataFrame) -> DataFrame:
@@ -277,7 +273,7 @@ def region_last_30_days(spark: SparkSession, source, days: int = 30, k: int = 10
 def period_summary_of(daily: DataFrame, days: int | str | None = 30) -> DataFrame:
     if days is not None and str(days) != "all":
         last = daily.agg(F.max("full_date").alias("_last"))
-        daily = _one_row_join(daily, last).where(F.col("full_date") >= F.date_sub("_last", int(days)))
+        daily = with_totals(daily, last).where(F.col("full_date") >= F.date_sub("_last", int(days)))
     agg = daily.agg(F.count(F.lit(1)).alias("active_days"), F.sum("revenue").alias("_rev"),
                     F.sum("orders").alias("_orders"), F.sum("profit").alias("_profit"))
     rev = F.coalesce(F.col("_rev"), F.lit(0.0))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.scalar import with_totals
 from . import analytics as A
 from .warehouse import Warehouse, warehouse
 
@@ -55,10 +56,10 @@ def operational_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
     transitions = wh.fact_status_transition.join(wh.dim_order_status, "status_key").groupBy("status_code").agg(
         F.count(F.lit(1)).alias("transitions"))
     regions = A.region_last_30_days(spark, wh)
-    c1 = recent.agg(F.count(F.lit(1)).alias("orders_listed")).withColumn("_one", F.lit(1))
-    c2 = low.agg(F.count_if(F.col("quantity_on_hand") < 10).alias("low_stock_products")).withColumn("_one", F.lit(1))
-    c3 = transitions.agg(F.count(F.lit(1)).alias("transition_kinds")).withColumn("_one", F.lit(1))
-    c4 = regions.agg(F.count(F.lit(1)).alias("active_regions")).withColumn("_one", F.lit(1))
-    counters = c1.join(c2, "_one").join(c3, "_one").join(c4, "_one").drop("_one")
+    counters = recent.agg(F.count(F.lit(1)).alias("orders_listed"))
+    for extra in (low.agg(F.count_if(F.col("quantity_on_hand") < 10).alias("low_stock_products")),
+                  transitions.agg(F.count(F.lit(1)).alias("transition_kinds")),
+                  regions.agg(F.count(F.lit(1)).alias("active_regions"))):
+        counters = with_totals(counters, extra)
     return _panels({"recent_orders": recent, "lowest_stock": low, "transition_counts": transitions,
                     "regions_last_30_days": regions, "counters": counters})

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import latest_per_key
 from ..operators.ranking import global_rank
+from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from ..operators.versioned import upsert_frame
 from .warehouse import as_date, warehouse
@@ -122,7 +123,7 @@ def audit_search(spark: SparkSession, source, entity_type=None, entity_id=None,
     a = a.select("audit_id", "entity_type", "entity_id", "action", "actor_username", "source_service", "created_at")
     total = a.agg(F.count(F.lit(1)).alias("total"))
     paged = _page(a, [F.col("created_at").desc(), F.col("audit_id").desc()], offset, limit)
-    joined = paged.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
+    joined = with_totals(paged, total)
     return joined.select("position", "total", "audit_id", "entity_type", "entity_id", "action", "actor_username",
                          "source_service", "created_at")
 
@@ -171,7 +172,7 @@ def assign_customer_ids(spark: SparkSession, source, as_of=None) -> DataFrame:
     first = ["created_at", "updated_at", "customer_name", "email"]
     order = [F.col(c).asc_nulls_last() for c in first + [c for c in snaps.columns if c not in first]]
     ranked = global_rank(new, order, "_i")
-    j = ranked.withColumn("_one", F.lit(1)).join(m.withColumn("_one", F.lit(1)), "_one")
+    j = with_totals(ranked, m)
     num = (F.col("_m") + F.col("_i")).cast("decimal(38,0)").cast("string")
     padded = F.when(F.length(num) < 5, F.lpad(num, 5, "0")).otherwise(num)
     return j.select(F.concat(F.lit("CU-"), padded).alias("new_customer_id"), "customer_name", "email",

@@ -11,15 +11,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from . import analytics as A
 from .warehouse import warehouse
 
 
-def _one(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one", how).drop("_one")
-
-
 def _money(c: Column) -> Column:
     return F.format_number(c, 2)
 
@@ -88,7 +85,7 @@ def insights(spark: SparkSession, source, as_of=None) -> DataFrame:
                                       F.format_number(F.col("delta"), 1)).alias("description"))
     tp = ctx["top_products"].agg(F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col("rank") <= 3, F.col("revenue"))).alias("_top3"),
                                  F.max(F.when(F.col("rank") == 1, F.col("product_name"))).alias("_first"))
-    tp = _one(tp, k.select("revenue")).where(F.col("_n") > 0)
+    tp = with_totals(tp, k.select("revenue")).where(F.col("_n") > 0)
     share = F.when(F.col("revenue") != 0, F.col("_top3") / F.col("revenue") * 100).otherwise(F.lit(0.0))
     product = tp.select(F.lit(3).alias("_order"), F.lit("product").alias("insight_type"), F.col("_first").alias("subject"),
                         share.alias("metric"), F.lit("medium").alias("impact"),
@@ -128,7 +125,7 @@ def recommendations(spark: SparkSession, source, as_of=None) -> DataFrame:
                  "Lancer une campagne de relance commerciale sur les clients actifs.", "Retour à la croissance mensuelle.")
     stock = rec(3, "Supply Chain", "haute", _alerts(ctx), F.col("n"),
                 "Réapprovisionner en priorité les produits sous le seuil d'alerte.", "Moins de ruptures et de ventes perdues.")
-    seg = _one(_top_segment(ctx).select(F.col("revenue").alias("_seg")), k.select("revenue"))
+    seg = with_totals(_top_segment(ctx).select(F.col("revenue").alias("_seg")), k.select("revenue"))
     share = F.col("_seg") / F.col("revenue") * 100
     div = rec(4, "Diversification", "moyenne", seg.where((F.col("revenue") > 0) & (share > 50)), share,
               "Développer les segments secondaires pour réduire la dépendance au segment principal.",
@@ -179,7 +176,7 @@ def report(spark: SparkSession, source, run_ts: dt.datetime | None = None, as_of
     ins = insights(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("insights"))
     rec = recommendations(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("recommendations"))
     st = story(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("story"))
-    doc = _one(_one(_one(k, ins), rec), st)
+    doc = with_totals(with_totals(with_totals(k, ins), rec), st)
     return doc.select(F.lit(ts).cast("timestamp_ntz").alias("run_ts"),
                       F.lit(f"report_{ts:%Y%m%d_%H%M%S}.json").alias("file_name"),
                       F.to_json(F.struct("kpis", "insights", "recommendations", "story")).alias("document"))

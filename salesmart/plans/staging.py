@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.scalar import with_totals
 from . import clean as C
 from .warehouse import warehouse
 
@@ -68,7 +69,7 @@ def purge_rejected_orders(spark: SparkSession, source, as_of=None) -> DataFrame:
 
     kept = wh.clean_orders.agg(F.count(F.lit(1)).alias("kept_rows"))
     removed = wh.rejected_orders.agg(F.count(F.lit(1)).alias("removed_rows"))
-    orders = (kept.withColumn("_one", F.lit(1)).join(removed.withColumn("_one", F.lit(1)), "_one")
+    orders = (with_totals(kept, removed)
               .select(F.lit("orders").alias("table_name"), "kept_rows", "removed_rows"))
     out = orders.unionByName(split("order_lines", wh.clean_order_lines)).unionByName(
         split("status_history", wh.clean_status_history))
