@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.exprs import ORDER_STATUSES
 from ..operators.dedup import latest_per_key
 from ..operators.ranking import global_rank
 from ..operators.scalar import with_totals
@@ -230,3 +231,22 @@ def role_permissions(roles: DataFrame, role_permission: DataFrame, permissions:
     agg = named.groupBy("role_id").agg(F.array_sort(F.collect_set("permission")).alias("permissions"))
     return roles.join(agg, "role_id", "left").select(
         "role_id", "role_name", F.coalesce("permissions", F.array().cast("array<string>")).alias("permissions"))
+
+
+def order_cycle_times(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Per order: when it first reached each workflow status, and the hours from draft to shipping and closing.
+
+    One aggregate over the clean history (combined map-side, so a long history of one order is not a
+    single task); a duration is NULL when either end was never reached or precedes the start.
+    """
+    wh = warehouse(spark, source, as_of)
+    h = wh.clean_status_history.where(F.col("order_id").isNotNull() & F.col("status_date").isNotNull())
+    firsts = [F.min(F.when(F.col("status") == s, F.col("status_date"))).alias(f"{s.lower()}_at") for s in ORDER_STATUSES]
+    per_order = h.groupBy("order_id").agg(*firsts)
+
+    def hours(start: str, end: str) -> Column:
+        secs = F.unix_timestamp(F.col(end).cast("timestamp")) - F.unix_timestamp(F.col(start).cast("timestamp"))
+        return F.when(secs >= 0, secs / 3600.0)
+
+    return per_order.select("*", hours("draft_at", "shipped_at").alias("hours_to_ship"),
+                            hours("draft_at", "closed_at").alias("hours_to_close"))

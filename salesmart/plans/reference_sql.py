@@ -573,6 +573,15 @@ WHERE b.customer_id IS NULL OR a.customer_id IS NULL OR a.customer_name IS DISTI
    OR a.city IS DISTINCT FROM b.city OR a.state IS DISTINCT FROM b.state OR a.region IS DISTINCT FROM b.region OR a.email IS DISTINCT FROM b.email"""
 
 
+ORDER_CYCLE_TIMES_SQL = _q("""SELECT order_id,
+  min(status_date) FILTER (WHERE status = 'Draft') AS draft_at, min(status_date) FILTER (WHERE status = 'Submitted') AS submitted_at,
+  min(status_date) FILTER (WHERE status = 'Approved') AS approved_at, min(status_date) FILTER (WHERE status = 'Shipped') AS shipped_at,
+  min(status_date) FILTER (WHERE status = 'Closed') AS closed_at,
+  CASE WHEN epoch(shipped_at) - epoch(draft_at) >= 0 THEN CAST(floor(epoch(shipped_at)) - floor(epoch(draft_at)) AS DOUBLE) / 3600 END AS hours_to_ship,
+  CASE WHEN epoch(closed_at) - epoch(draft_at) >= 0 THEN CAST(floor(epoch(closed_at)) - floor(epoch(draft_at)) AS DOUBLE) / 3600 END AS hours_to_close
+FROM clean_status_history WHERE order_id IS NOT NULL AND status_date IS NOT NULL GROUP BY order_id""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
@@ -610,4 +619,5 @@ REFERENCE_SQL: dict[str, str] = {
     "audit_search": AUDIT_SEARCH_SQL, "export_audit_csv": EXPORT_AUDIT_CSV_SQL, "supplier_products": SUPPLIER_PRODUCTS_SQL,
     "resolve_product_names": RESOLVE_PRODUCT_NAMES_SQL, "assign_customer_ids": ASSIGN_CUSTOMER_IDS_SQL,
     "seed_accounting_periods": SEED_ACCOUNTING_PERIODS_SQL, "customer_change_audit": CUSTOMER_CHANGE_AUDIT_SQL,
+    "order_cycle_times": ORDER_CYCLE_TIMES_SQL,
 }

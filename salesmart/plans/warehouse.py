@@ -60,7 +60,8 @@ class Warehouse:
             return read_table(self.spark, self._sources, name)
         return self._sources[name]
 
-    def _table(self, name: str, build: Callable[[], DataFrame], persist: bool = True) -> DataFrame:
+    def _table(self, name: str, build: Callable[[], DataFrame], persist: bool = True,
+               cluster_by: tuple[str, ...] = ()) -> DataFrame:
         with self._lock:
             if name in self._tables:
                 return self._tables[name]
@@ -72,6 +73,11 @@ class Warehouse:
                 df = build()
                 if self.materialize and persist:
                     path = f"{self._run_dir}/{name}"
+                    if cluster_by:
+                        # files and row groups cover narrow ranges of these columns, so range filters on
+                        # them skip most of the data through Parquet statistics
+                        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+                        df = df.repartitionByRange(parts, *cluster_by).sortWithinPartitions(*cluster_by)
                     df.write.mode("overwrite").parquet(path)
                     df = self.spark.read.parquet(path)
                 self._tables[name] = df
@@ -168,7 +174,8 @@ class Warehouse:
     @property
     def fact_sales(self) -> DataFrame:
         return self._table("fact_sales", lambda: S.fact_sales(
-            self.clean_order_lines, self.keyed_orders, S.product_keys(self.dim_product, self.dim_supplier)))
+            self.clean_order_lines, self.keyed_orders, S.product_keys(self.dim_product, self.dim_supplier)),
+            cluster_by=("order_date_key", "order_id"))
 
     @property
     def fact_status_transition(self) -> DataFrame:
