@@ -7,10 +7,14 @@ insert-if-absent are expressed as anti-joins plus unions over whole key sets (no
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SCHEMA_FILE = "_schema.json"
 
 
 def fs_path(spark: SparkSession, path: str):
@@ -79,15 +83,35 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        path = self.version_path(version)
+        fs, p = fs_path(self.spark, f"{path}/{SCHEMA_FILE}")
+        if fs.exists(p):
+            stream = fs.open(p)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            return self.spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
+        return self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the next version and return its number."""
+        """Write ``df`` as the next version and return its number.
+
+        The schema is stored beside the data (a file Parquet readers skip), so an empty version reads back
+        with its columns.
+        """
         version = (self.current_version() or 0) + 1
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.version_path(version))
+        path = self.version_path(version)
+        w.parquet(path)
+        fs, p = fs_path(self.spark, f"{path}/{SCHEMA_FILE}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(df.schema.json().encode("utf-8")))
+        finally:
+            out.close()
         return version
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:

@@ -26,6 +26,8 @@ DIMENSIONS = {
     "dim_order_status": ["status_code"], "dim_ship_mode": ["ship_mode_code"], "dim_date": ["date_key"],
     "dim_geography": ["geography_hash"],
 }
+INVENTORY_SCHEMA = ("snapshot_date_key int, product_id string, product_key bigint, supplier_key bigint, "
+                    "quantity_on_hand int, stock_value decimal(18,4)")
 STAGING = ["clean_customers", "clean_suppliers", "clean_products", "clean_orders", "clean_order_lines",
            "clean_status_history", "rejected_orders"]
 
@@ -109,7 +111,7 @@ def warehouse_refresh(spark: SparkSession, source, target: str | None = None, fo
         if n is None and step in ("clean", "dimension", "fact", "land", "quarantine"):
             folder = {"clean": "staging", "land": "raw", "quarantine": "quarantine"}.get(step, "dwh")
             if table == "fact_inventory_snapshot":
-                n = spark.read.parquet(f"{target}/dwh/{table}").count()
+                n = spark.read.schema(INVENTORY_SCHEMA).parquet(f"{target}/dwh/{table}").count()
             else:
                 n = VersionedTable(spark, f"{target}/{folder}/{table}").read().count()
         rows.append((step, table, n, status))

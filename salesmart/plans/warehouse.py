@@ -79,7 +79,7 @@ class Warehouse:
                         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
                         df = df.repartitionByRange(parts, *cluster_by).sortWithinPartitions(*cluster_by)
                     df.write.mode("overwrite").parquet(path)
-                    df = self.spark.read.parquet(path)
+                    df = self.spark.read.schema(df.schema).parquet(path)
                 self._tables[name] = df
         return self._tables[name]
 

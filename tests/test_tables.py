@@ -93,3 +93,23 @@ def test_refresh_is_idempotent(spark, data_root):
     assert len(skipped) == 1 and "skipped" in skipped[0].status
     forced = {r.table_name: r.row_count for r in refresh.warehouse_refresh(spark, src, target, force=True).collect()}
     assert first == forced
+
+
+def test_second_load_inserts_new_keys_only_and_upserts_facts(spark):
+    from salesmart.operators.versioned import VersionedTable
+    d = dt.date(2024, 3, 1)
+    cust = [{"customer_id": "C1", "customer_name": "Ann", "segment": "Consumer", "updated_at": T0, "etl_loaded_at": T0}]
+    orders = [{"order_id": "O1", "customer_id": "C1", "order_date": d, "etl_loaded_at": T0}]
+    lines = [{"row_id": 1, "order_id": "O1", "quantity": 1, "etl_loaded_at": T0}]
+    target = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    refresh.warehouse_refresh(spark, sources(spark, customer_snapshots=cust, order_snapshots=orders, order_line_snapshots=lines), target)
+    later = T0 + dt.timedelta(days=5)
+    cust2 = cust + [{"customer_id": "C1", "customer_name": "Ann B", "segment": "Corporate", "updated_at": later, "etl_loaded_at": later},
+                    {"customer_id": "C2", "customer_name": "Bob", "updated_at": later, "etl_loaded_at": later}]
+    lines2 = lines + [{"row_id": 1, "order_id": "O1", "quantity": 3, "updated_at": later, "etl_loaded_at": later}]
+    refresh.warehouse_refresh(spark, sources(spark, customer_snapshots=cust2, order_snapshots=orders, order_line_snapshots=lines2), target)
+    dim = {r.customer_id: r for r in VersionedTable(spark, f"{target}/dwh/dim_customer").read().collect()}
+    assert set(dim) == {"C1", "C2"}
+    assert dim["C1"].customer_name == "Ann" and dim["C1"].segment == "Consumer"
+    fact = VersionedTable(spark, f"{target}/dwh/fact_sales_order_line").read().collect()
+    assert [(r.row_id, r.quantity, r.customer_key) for r in fact] == [(1, 3, dim["C1"].customer_key)]
