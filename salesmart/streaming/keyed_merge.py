@@ -62,6 +62,10 @@ class KeyedMergeSink:
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         current = self._current(spark)
         paths = self._bucket_paths(current, current.keys())
+        if not paths:
+            if schema is None:
+                raise ValueError(f"{self.path} has no committed rows and no schema was given")
+            return spark.createDataFrame([], schema)
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(*paths)
 

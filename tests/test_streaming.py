@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesmart.plans.clean import clean_order_lines
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import SCHEMAS, read_table
 from salesmart.streaming import jobs
 
 
@@ -54,3 +54,11 @@ def test_reader_holding_an_old_version_keeps_working(spark, data_root):
     sink(hist.where("id % 2 = 1"), 1)
     assert before.count() == n_before
     assert sink.read(spark, hist.schema).count() == hist.select("order_id").distinct().count()
+
+
+def test_stream_of_no_rows_gives_an_empty_table(spark):
+    d = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    empty = spark.createDataFrame([], SCHEMAS["status_history"])
+    empty.write.parquet(f"{d}/in")
+    out = jobs.latest_status_table(spark, f"{d}/in", f"{d}/state")
+    assert out.count() == 0 and out.columns == ["order_id", "status", "status_date", "history_id", "updated_by"]
