@@ -34,15 +34,19 @@ def local_session(cores: int = 8, partitions: int | None = None, app: str = "sal
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``). Only when the session has none,
-    as in a bare local session, a folder is created and set as the checkpoint folder.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``). Only a local session without one
+    gets a fresh temporary folder; on a cluster a machine-local folder would not be shared, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        current = configured or tempfile.mkdtemp(prefix="salesmart-")
-        sc.setCheckpointDir(current)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            configured = tempfile.mkdtemp(prefix="salesmart-")
+        sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
