@@ -28,12 +28,7 @@ def revenue() -> Column:
 
 def sales_with_dates(wh: Warehouse) -> DataFrame:
     """Sales lines with the calendar attributes of their order date (lines without a date drop out)."""
-    d = wh.dim_date.withColumnRenamed("date_key", "order_date_key")
-    return wh.fact_sales.join(d, "order_date_key", "inner")
-
-
-def _current(dim: DataFrame) -> DataFrame:
-    return dim.where(F.col("is_current"))
+    return wh.sales_wide.where(F.col("full_date").isNotNull())
 
 
 # -- headline numbers -----------------------------------------------------------------------------------
@@ -60,8 +55,7 @@ def kpis(spark: SparkSession, source, as_of=None) -> DataFrame:
 def top_products(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFrame:
     """Top (product name, category) groups by revenue, with profit and quantity."""
     wh = warehouse(spark, source, as_of)
-    p = _current(wh.dim_product).select("product_key", "product_name", "category")
-    g = (wh.fact_sales.join(p, "product_key", "inner").groupBy("product_name", "category")
+    g = (wh.sales_wide.where(F.col("product_found")).groupBy("product_name", "category")
          .agg(_dbl(revenue()).alias("revenue"), _dbl(F.sum("profit_amount")).alias("profit"),
               F.sum("quantity").cast("bigint").alias("quantity")))
     ranked = top_k(g, [F.col("revenue").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
@@ -72,8 +66,7 @@ def top_products(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFr
 def top_customers(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFrame:
     """Top (customer name, segment) groups by revenue, with distinct orders."""
     wh = warehouse(spark, source, as_of)
-    c = _current(wh.dim_customer).select("customer_key", "customer_name", "segment")
-    g = (wh.fact_sales.join(c, "customer_key", "inner").groupBy("customer_name", "segment")
+    g = (wh.sales_wide.where(F.col("customer_found")).groupBy("customer_name", "segment")
          .agg(_dbl(revenue()).alias("revenue"), F.count_distinct("order_id").alias("orders")))
     ranked = top_k(g, [F.col("revenue").desc_nulls_last(), F.col("customer_name").asc_nulls_last(),
                        F.col("segment").asc_nulls_last()], k)
@@ -83,8 +76,7 @@ def top_customers(spark: SparkSession, source, k: int = 10, as_of=None) -> DataF
 def segment_performance(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Customers, orders, revenue and profit per customer segment."""
     wh = warehouse(spark, source, as_of)
-    c = _current(wh.dim_customer).select("customer_key", "segment").where(F.col("segment").isNotNull())
-    return (wh.fact_sales.join(c, "customer_key", "inner").groupBy("segment")
+    return (wh.sales_wide.where(F.col("customer_found") & F.col("segment").isNotNull()).groupBy("segment")
             .agg(F.count_distinct("customer_key").alias("customers"), F.count_distinct("order_id").alias("orders"),
                  _dbl(revenue()).alias("revenue"), _dbl(F.sum("profit_amount")).alias("profit")))
 
@@ -92,8 +84,7 @@ def segment_performance(spark: SparkSession, source, as_of=None) -> DataFrame:
 def region_performance(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFrame:
     """Top regions by revenue, with distinct orders and profit."""
     wh = warehouse(spark, source, as_of)
-    g = wh.dim_geography.select("geography_key", "region").where(F.col("region").isNotNull())
-    agg = (wh.fact_sales.join(g, "geography_key", "inner").groupBy("region")
+    agg = (wh.sales_wide.where(F.col("geography_found") & F.col("region").isNotNull()).groupBy("region")
            .agg(_dbl(revenue()).alias("revenue"), F.count_distinct("order_id").alias("orders"),
                 _dbl(F.sum("profit_amount")).alias("profit")))
     ranked = top_k(agg, [F.col("revenue").desc_nulls_last(), F.col("region").asc()], k)
@@ -103,8 +94,7 @@ def region_performance(spark: SparkSession, source, k: int = 10, as_of=None) ->
 def category_performance(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Orders, revenue, quantity, profit and margin per product category."""
     wh = warehouse(spark, source, as_of)
-    p = _current(wh.dim_product).select("product_key", "category").where(F.col("category").isNotNull())
-    agg = (wh.fact_sales.join(p, "product_key", "inner").groupBy("category")
+    agg = (wh.sales_wide.where(F.col("product_found") & F.col("category").isNotNull()).groupBy("category")
            .agg(F.count_distinct("order_id").alias("orders"), F.sum("sales_amount").alias("_rev"),
                 F.sum("quantity").cast("bigint").alias("quantity"), F.sum("profit_amount").alias("_profit")))
     return agg.select("category", "orders", _dbl(F.col("_rev")).alias("revenue"), "quantity",
@@ -127,7 +117,7 @@ def monthly_trend(spark: SparkSession, source, last_n: int | None = None, as_of=
 
 def latest_order_date(wh: Warehouse) -> dt.date | None:
     """The latest order date of the sales lines (one scalar, from a one-column scan of the fact)."""
-    key = wh.fact_sales.agg(F.max("order_date_key")).first()[0]
+    key = sales_with_dates(wh).agg(F.max("order_date_key")).first()[0]
     return None if key is None else dt.date(key // 10000, key // 100 % 100, key % 100)
 
 
@@ -150,9 +140,7 @@ def month_over_month(spark: SparkSession, source, as_of=None) -> DataFrame:
         start = anchor.replace(day=1)
         prev_start = (start - dt.timedelta(days=1)).replace(day=1)
         anchor_key, start_key, prev_key = _key_of(anchor), _key_of(start), _key_of(prev_start)
-        d = wh.dim_date.select(F.col("date_key").alias("order_date_key"), "full_date")
-        lines = (wh.fact_sales.where((F.col("order_date_key") >= prev_key) & (F.col("order_date_key") <= anchor_key))
-                 .join(d, "order_date_key"))
+        lines = sales_with_dates(wh).where((F.col("order_date_key") >= prev_key) & (F.col("order_date_key") <= anchor_key))
     lines = lines.select("order_date_key", "order_id", "customer_key", "sales_amount")
     cur = F.col("order_date_key") >= F.lit(start_key)
     prev = F.col("order_date_key") < F.lit(start_key)
@@ -191,7 +179,7 @@ def daily_sales(spark: SparkSession, source, as_of=None) -> DataFrame:
 def ship_mode_performance(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Orders, revenue and mean line amount per ship mode."""
     wh = warehouse(spark, source, as_of)
-    return (wh.fact_sales.join(wh.dim_ship_mode, "ship_mode_key", "inner").groupBy("ship_mode_code")
+    return (wh.sales_wide.where(F.col("ship_mode_code").isNotNull()).groupBy("ship_mode_code")
             .agg(F.count_distinct("order_id").alias("orders"), _dbl(revenue()).alias("revenue"),
                  _dbl(F.avg("sales_amount")).alias("avg_line_amount")))
 
@@ -237,18 +225,11 @@ def status_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
 def recent_orders(spark: SparkSession, source, k: int = 50, as_of=None) -> DataFrame:
     """The k most recent orders from the full star join, with their totals."""
     wh = warehouse(spark, source, as_of)
-    per_order = (wh.fact_sales.groupBy("order_id", "order_date_key", "customer_key", "geography_key",
-                                       "status_key", "ship_mode_key")
-                 .agg(F.sum("sales_amount").alias("_total")))
-    j = (per_order
-         .join(wh.dim_date.select(F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date")),
-               "order_date_key")
-         .join(_current(wh.dim_customer).select("customer_key", "customer_name"), "customer_key")
-         .join(wh.dim_geography.select("geography_key", "region"), "geography_key")
-         .join(wh.dim_order_status, "status_key")
-         .join(wh.dim_ship_mode, "ship_mode_key"))
-    g = j.groupBy("order_id", "order_date", "customer_name", "region", "status_code", "ship_mode_code").agg(
-        _dbl(F.sum("_total")).alias("total"))
+    lines = wh.sales_wide.where(
+        F.col("full_date").isNotNull() & F.col("customer_found") & F.col("geography_found")
+        & F.col("status_code").isNotNull() & F.col("ship_mode_code").isNotNull())
+    g = lines.groupBy("order_id", F.col("full_date").alias("order_date"), "customer_name", "region", "status_code",
+                      "ship_mode_code").agg(_dbl(F.sum("sales_amount")).alias("total"))
     ranked = top_k(g, [F.col("order_date").desc(), F.col("order_id").desc()], k)
     return ranked.select("rank", "order_id", "order_date", "customer_name", "region", "status_code",
                          "ship_mode_code", "total")
@@ -258,13 +239,12 @@ def region_last_30_days(spark: SparkSession, source, days: int = 30, k: int = 10
     """Orders and revenue per region over the last ``days`` days of sales, busiest first."""
     wh = warehouse(spark, source, as_of)
     last = latest_order_date(wh)
-    lines = sales_with_dates(wh).select("order_date_key", "order_id", "sales_amount", "geography_key")
+    lines = sales_with_dates(wh).select("order_date_key", "order_id", "sales_amount", "region")
     if last is None:
         recent = lines.where(F.lit(False))
     else:
         recent = lines.where(F.col("order_date_key") >= _key_of(last - dt.timedelta(days=int(days))))
-    g = wh.dim_geography.select("geography_key", "region")
-    agg = (recent.join(g, "geography_key", "left").groupBy("region")
+    agg = (recent.groupBy("region")
            .agg(F.count_distinct("order_id").alias("orders"), _dbl(revenue()).alias("revenue")))
     ranked = top_k(agg, [F.col("orders").desc(), F.col("region").asc_nulls_last()], k)
     return ranked.select("rank", "region", "orders", "revenue")
@@ -300,8 +280,7 @@ def approx_distinct_counts(spark: SparkSession, source, rsd: float = 0.02, as_of
 def approx_line_amount_quantiles(spark: SparkSession, source, accuracy: int = 10000, as_of=None) -> DataFrame:
     """Per category: line count and approximate 50th, 90th and 99th percentile line amounts (values that occur)."""
     wh = warehouse(spark, source, as_of)
-    p = wh.dim_product.select("product_key", "category")
-    lines = wh.fact_sales.where(F.col("sales_amount").isNotNull()).join(p, "product_key", "left")
+    lines = wh.sales_wide.where(F.col("sales_amount").isNotNull())
     q = F.percentile_approx(F.col("sales_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
     return agg.select("category", "n_values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

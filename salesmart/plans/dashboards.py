@@ -24,8 +24,8 @@ def _panels(panels: dict[str, DataFrame]) -> DataFrame:
 
 
 def _shared(wh: Warehouse) -> Warehouse:
-    """A view of the warehouse whose sales fact is cached once for all panels and pages."""
-    return wh.memo("dashboard_view", lambda: wh.fork({"fact_sales": wh.fact_sales.cache()}))
+    """A view of the warehouse whose sales table is cached once for all panels and pages."""
+    return wh.memo("dashboard_view", lambda: wh.fork({"fact_sales": wh.fact_sales, "sales_wide": wh.sales_wide.cache()}))
 
 
 def strategic_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:

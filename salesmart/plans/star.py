@@ -173,3 +173,26 @@ def fact_inventory_snapshot(clean_products: DataFrame, dim_supp: DataFrame, as_o
         F.lit(int(as_of.strftime("%Y%m%d"))).alias("snapshot_date_key"), "product_id",
         stable_key("product_id").alias("product_key"), "supplier_key",
         F.col("stock_quantity").alias("quantity_on_hand"), value.cast("decimal(18,4)").alias("stock_value"))
+
+
+def sales_wide(fact: DataFrame, dim_date_: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, dim_geo: DataFrame,
+               dim_mode: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """The sales fact with the dimension attributes the analytic queries group by, joined once.
+
+    Every dimension is a left join, with a ``*_found`` flag where a matched row may still carry NULL
+    attributes, so a query restricted to matched lines gives exactly the inner-join result while the
+    joins themselves run once per load instead of once per query.
+    """
+    d = dim_date_.select(F.col("date_key").alias("order_date_key"), "full_date", "year_number", "month_number",
+                         "month_name")
+    c = dim_cust.where(F.col("is_current")).select("customer_key", "customer_name", "segment",
+                                                   F.lit(True).alias("customer_found"))
+    p = dim_prod.where(F.col("is_current")).select("product_key", "product_name", "category",
+                                                   F.lit(True).alias("product_found"))
+    g = dim_geo.select("geography_key", "region", F.lit(True).alias("geography_found"))
+    w = (fact.join(d, "order_date_key", "left").join(c, "customer_key", "left").join(p, "product_key", "left")
+         .join(g, "geography_key", "left").join(dim_mode, "ship_mode_key", "left").join(dim_status, "status_key", "left"))
+    return w.select(*FACT_SALES_COLUMNS, "full_date", "year_number", "month_number", "month_name", "customer_name", "segment",
+                    F.coalesce("customer_found", F.lit(False)).alias("customer_found"), "product_name", "category",
+                    F.coalesce("product_found", F.lit(False)).alias("product_found"), "region",
+                    F.coalesce("geography_found", F.lit(False)).alias("geography_found"), "ship_mode_code", "status_code")

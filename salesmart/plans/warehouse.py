@@ -89,6 +89,7 @@ class Warehouse:
          "clean_status_history"),
         ("dim_order_status", "dim_ship_mode", "dim_date", "dim_geography", "keyed_orders"),
         ("fact_sales", "fact_status_transition", "fact_inventory_snapshot"),
+        ("sales_wide",),
     )
 
     def build(self, tables: Iterable[str] | None = None, parallelism: int = 4) -> "Warehouse":
@@ -177,6 +178,12 @@ class Warehouse:
             self.clean_order_lines, self.keyed_orders, S.product_keys(self.dim_product, self.dim_supplier)),
             cluster_by=("order_date_key", "order_id"))
 
+    @property
+    def sales_wide(self) -> DataFrame:
+        return self._table("sales_wide", lambda: S.sales_wide(
+            self.fact_sales, self.dim_date, self.dim_customer, self.dim_product, self.dim_geography,
+            self.dim_ship_mode, self.dim_order_status), cluster_by=("order_date_key", "order_id"))
+
     @property
     def fact_status_transition(self) -> DataFrame:
         return self._table("fact_status_transition",
