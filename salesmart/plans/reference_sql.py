@@ -582,6 +582,32 @@ ORDER_CYCLE_TIMES_SQL = _q("""SELECT order_id,
 FROM clean_status_history WHERE order_id IS NOT NULL AND status_date IS NOT NULL GROUP BY order_id""")
 
 
+WAREHOUSE_VOLUMES_SQL = _q(""", fact_transition AS (SELECT DISTINCT order_id, status, status_date FROM clean_status_history WHERE order_id IS NOT NULL)
+SELECT * FROM (VALUES ('dim_date', (SELECT count(*) FROM dim_date)), ('dim_customer', (SELECT count(*) FROM dim_customer)),
+  ('dim_product', (SELECT count(*) FROM dim_product)), ('dim_supplier', (SELECT count(*) FROM dim_supplier)),
+  ('dim_geography', (SELECT count(*) FROM dim_geography)), ('fact_sales_order_line', (SELECT count(*) FROM fact_sales)),
+  ('fact_status_transition', (SELECT count(*) FROM fact_transition)),
+  ('fact_inventory_snapshot', (SELECT count(*) FROM clean_products))) AS t(table_name, row_count)""")
+ORDER_DETAIL_SQL = _q("""SELECT o.order_id, o.customer_id, o.order_date, o.ship_date, o.current_status, o.ship_mode,
+  coalesce(l.lines, []) AS lines, coalesce(h.history, []) AS history
+FROM dedup_orders o
+LEFT JOIN (SELECT order_id, list({'row_id': row_id, 'product_id': product_id, 'quantity': quantity, 'discount': discount, 'sales': sales,
+                  'unit_price': unit_price, 'cost': cost, 'profit': profit} ORDER BY row_id) AS lines
+           FROM clean_order_lines WHERE order_id IS NOT NULL GROUP BY order_id) l ON o.order_id = l.order_id
+LEFT JOIN (SELECT order_id, list({'id': id, 'status': status, 'status_date': status_date, 'updated_by': updated_by}
+                  ORDER BY status_date NULLS LAST, id) AS history
+           FROM clean_status_history WHERE order_id IS NOT NULL GROUP BY order_id) h ON o.order_id = h.order_id""")
+CUSTOMER_LIST_SQL = _q("""SELECT row_number() OVER (ORDER BY customer_name NULLS LAST, customer_id) AS position, customer_id, customer_name,
+  segment, city, state, region, email FROM clean_customers""")
+CUSTOMER_DETAIL_SQL = _q("SELECT * FROM clean_customers")
+SUPPLIER_LIST_SQL = _q("""SELECT row_number() OVER (ORDER BY supplier_name NULLS LAST, supplier_id) AS position, supplier_id, supplier_name,
+  country, contact_email, rating, lead_time_days, active FROM clean_suppliers""")
+STREAM_LATEST_STATUS_SQL = f"""SELECT order_id, status, status_date, id AS history_id, updated_by FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY status_date DESC NULLS FIRST, id DESC NULLS FIRST, created_at DESC NULLS FIRST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in SCHEMAS["status_history"].fieldNames())}) AS _rn
+  FROM status_history WHERE order_id IS NOT NULL) WHERE _rn = 1"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
@@ -619,5 +645,8 @@ REFERENCE_SQL: dict[str, str] = {
     "audit_search": AUDIT_SEARCH_SQL, "export_audit_csv": EXPORT_AUDIT_CSV_SQL, "supplier_products": SUPPLIER_PRODUCTS_SQL,
     "resolve_product_names": RESOLVE_PRODUCT_NAMES_SQL, "assign_customer_ids": ASSIGN_CUSTOMER_IDS_SQL,
     "seed_accounting_periods": SEED_ACCOUNTING_PERIODS_SQL, "customer_change_audit": CUSTOMER_CHANGE_AUDIT_SQL,
-    "order_cycle_times": ORDER_CYCLE_TIMES_SQL,
+    "order_cycle_times": ORDER_CYCLE_TIMES_SQL, "warehouse_volumes": WAREHOUSE_VOLUMES_SQL, "order_detail": ORDER_DETAIL_SQL,
+    "customer_list": CUSTOMER_LIST_SQL, "customer_detail": CUSTOMER_DETAIL_SQL, "supplier_list": SUPPLIER_LIST_SQL,
+    "product_detail": PRODUCT_CATALOG_SQL, "stream_order_line_upsert": CLEAN_ORDER_LINES_SQL,
+    "stream_latest_status": STREAM_LATEST_STATUS_SQL,
 }
