@@ -268,8 +268,12 @@ def period_summary(spark: SparkSession, source, days: int | str | None = 30, as_
     return period_summary_of(daily_sales(spark, source, as_of), days)
 
 
-def approx_distinct_counts(spark: SparkSession, source, rsd: float = 0.02, as_of=None) -> DataFrame:
-    """Per month: exact line count and HyperLogLog++ estimates of distinct customers and orders."""
+def approx_distinct_counts(spark: SparkSession, source, rsd: float = 0.005, as_of=None) -> DataFrame:
+    """Per month: exact line count and HyperLogLog++ estimates of distinct customers and orders.
+
+    ``rsd`` 0.005 gives 2^16 registers per month (about 48 KB of aggregation buffer): small months are
+    then almost always counted exactly and large ones within a fraction of a per cent.
+    """
     wh = warehouse(spark, source, as_of)
     return (sales_with_dates(wh).groupBy("year_number", "month_number")
             .agg(F.count(F.lit(1)).alias("lines"),
