@@ -1,11 +1,13 @@
-"""Dashboards: every panel of a page computed from one shared star join, returned as JSON panels.
+"""Dashboards: every panel of a page computed from one shared scan of the sales table, as JSON panels.
 
-The sales fact joined once to the dimensions the page needs is cached, and each panel is a small
-aggregate of it (fixed domains, top-k lists or per-day rows), so one page costs one fact scan.
+The pre-joined sales table is read once into the cache; each panel is a small aggregate of it (fixed
+domains, top-k lists or per-day rows) and the panels of a page run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,31 @@ from . import analytics as A
 from .warehouse import Warehouse, warehouse
 
 
-def _panels(panels: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in panels.items():
-        p = df.agg(F.count(F.lit(1)).alias("n_rows"), F.to_json(F.collect_list(F.struct(*df.columns))).alias("payload"))
-        p = p.select(F.lit(name).alias("panel"), "n_rows", "payload")
-        out = p if out is None else out.unionByName(p)
-    return out
+def _panels(panels: dict[str, DataFrame], parallelism: int = 8) -> DataFrame:
+    """Compute every panel as its own Spark job, concurrently, and return one row per panel.
+
+    Panels are small by definition (fixed domains, top-k lists, one row per day), so each is reduced to
+    one JSON row on the cluster and only those rows are gathered.
+    """
+    def one(item):
+        name, df = item
+        r = df.agg(F.count(F.lit(1)).alias("n_rows"), F.to_json(F.collect_list(F.struct(*df.columns))).alias("payload")).first()
+        return name, r["n_rows"], r["payload"]
+
+    spark = next(iter(panels.values())).sparkSession
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(panels)))) as pool:
+        rows = list(pool.map(one, panels.items()))
+    return spark.createDataFrame(rows, "panel string, n_rows bigint, payload string")
 
 
 def _shared(wh: Warehouse) -> Warehouse:
-    """A view of the warehouse whose sales table is cached once for all panels and pages."""
-    return wh.memo("dashboard_view", lambda: wh.fork({"fact_sales": wh.fact_sales, "sales_wide": wh.sales_wide.cache()}))
+    """A view of the warehouse whose sales table is scanned once into the cache for all panels and pages."""
+    def build() -> Warehouse:
+        wide = wh.sales_wide.cache()
+        wide.count()
+        return wh.fork({"fact_sales": wh.fact_sales, "sales_wide": wide})
+
+    return wh.memo("dashboard_view", build)
 
 
 def strategic_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
