@@ -1,7 +1,8 @@
-"""Dashboards: every panel of a page computed from one shared scan of the sales table, as JSON panels.
+"""Dashboards: every panel of a page as one JSON row, computed from the pre-joined sales table.
 
-The pre-joined sales table is read once into the cache; each panel is a small aggregate of it (fixed
-domains, top-k lists or per-day rows) and the panels of a page run as concurrent Spark jobs.
+The sales table is joined once per load and written clustered by order date; each panel is a small
+aggregate reading only the columns it needs (fixed domains, top-k lists or per-day rows), and the panels
+of a page run as concurrent Spark jobs. Nothing caches the fact itself, whose size grows with the data.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.scalar import with_totals
 from . import analytics as A
-from .warehouse import Warehouse, warehouse
+from .warehouse import warehouse
 
 
 def _panels(panels: dict[str, DataFrame], parallelism: int = 8) -> DataFrame:
@@ -33,19 +34,9 @@ def _panels(panels: dict[str, DataFrame], parallelism: int = 8) -> DataFrame:
     return spark.createDataFrame(rows, "panel string, n_rows bigint, payload string")
 
 
-def _shared(wh: Warehouse) -> Warehouse:
-    """A view of the warehouse whose sales table is scanned once into the cache for all panels and pages."""
-    def build() -> Warehouse:
-        wide = wh.sales_wide.cache()
-        wide.count()
-        return wh.fork({"fact_sales": wh.fact_sales, "sales_wide": wide})
-
-    return wh.memo("dashboard_view", build)
-
-
 def strategic_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
     """KPIs, month-over-month change, segments, regions, top products and the monthly trend."""
-    wh = _shared(warehouse(spark, source, as_of))
+    wh = warehouse(spark, source, as_of)
     return _panels({
         "kpis": A.kpis(spark, wh), "month_over_month": A.month_over_month(spark, wh),
         "segments": A.segment_performance(spark, wh), "regions": A.region_performance(spark, wh, 10),
@@ -54,7 +45,7 @@ def strategic_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 def tactical_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Daily sales, category, status and ship-mode performance, and the 30/60/90/all-day summaries."""
-    wh = _shared(warehouse(spark, source, as_of))
+    wh = warehouse(spark, source, as_of)
     daily = A.daily_sales(spark, wh)
     panels = {"daily_sales": daily, "categories": A.category_performance(spark, wh),
               "statuses": A.status_summary(spark, wh), "ship_modes": A.ship_mode_performance(spark, wh)}
@@ -65,7 +56,7 @@ def tactical_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 def operational_dashboard(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Recent orders, lowest stock, transition counts, last-30-day regions and the operational counters."""
-    wh = _shared(warehouse(spark, source, as_of))
+    wh = warehouse(spark, source, as_of)
     recent = A.recent_orders(spark, wh, 50)
     low = A.lowest_stock(spark, wh, 20)
     transitions = wh.fact_status_transition.join(wh.dim_order_status, "status_key").groupBy("status_code").agg(
