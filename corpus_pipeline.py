@@ -6,8 +6,9 @@ Each stage takes (spark, docs, data_dir) and works on all documents that the sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import byte_bpe, decontaminate, language_id, simhash
+from salesmart.llm import byte_bpe, decontaminate, language_id, line_dedup, simhash
 from salesmart.llm.batches import read_table, written
 
 
@@ -17,6 +18,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", found["lang_pred"]).select(*docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the lines that repeat earlier ones; ``n_chars`` follows the text."""
+    kept = line_dedup.remove_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     return simhash.keep_one_of_each_group(docs)
@@ -36,6 +43,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language_id", keep_known_languages),
+    ("line_dedup", drop_repeated_lines),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_leaks),
     ("tokens", tokenise),
