@@ -3,7 +3,7 @@
 Two equal passages can start at any two places, but a difference cover contains, for every pair of starts,
 places at the same distance into both. So short runs of words are hashed at those places only, and
 whatever repeats anywhere must show up as a repeated anchor. Around repeated anchors the match is
-extended: all full-length windows that contain one are compared by 128-bit hashes.
+extended: all full-length windows that contain one are compared by 96-bit hashes.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def emit(rows: list[int], found: list[tuple[np.ndarray, ...]], names: list[str])
     columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in names]
     for row, hashes in zip(rows, found):
         _, first, n = np.unique(hashes[0], return_index=True, return_counts=True)
-        for column, values in zip(columns, (np.full(len(first), row), *(h[first] for h in hashes), np.minimum(n, 2))):
+        for column, values in zip(columns, (np.full(len(first), row), np.minimum(n, 2), *(h[first] for h in hashes))):
             column.append(values)
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names)
 
@@ -97,16 +97,16 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:  # texts are moved twice, so they travel compressed
-        return pd.Series([zstandard.compress((t or "").encode(), 1) for t in texts], dtype=object)
+        return pd.Series([zstandard.compress((t or "").encode(), 5) for t in texts], dtype=object)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in small_batches(batches):
-            yield emit(part["row"].to_pylist(), [(anchors(w, window)[1],) for w in words], ["row", "hash", "n"])
+            yield emit(part["row"].to_pylist(), [(anchors(w, window)[1],) for w in words], ["row", "n", "hash"])
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in small_batches(batches):
             starts = [near_anchors(w, known, window) for w, known in zip(words, lists(part, "found"))]
-            yield emit(part["row"].to_pylist(), [(run_hashes(w, window)[s], run_hashes(w, window, 2)[s]) for w, s in zip(words, starts)], ["row", "hash", "check", "n"])
+            yield emit(part["row"].to_pylist(), [(run_hashes(w, window)[s], run_hashes(w, window, 2)[s] & 0xFFFFFFFF) for w, s in zip(words, starts)], ["row", "n", "hash", "check"])
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(packed: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -127,8 +127,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
 
     row = F.xxhash64(*docs.columns).alias("row")
     packed = docs.select(row, pack(F.col(text)).alias("packed"))
-    same_anchors = repeated(packed.mapInArrow(find_anchors, "row long, hash long, n long"), "hash")
-    windows = packed.join(same_anchors, "row").mapInArrow(find_windows, "row long, hash long, check long, n long")
+    same_anchors = repeated(packed.mapInArrow(find_anchors, "row long, n long, hash long"), "hash")
+    windows = packed.join(same_anchors, "row").mapInArrow(find_windows, "row long, n long, hash long, check long")
     found = repeated(windows, "hash", "check")
     names = ("n_words", "n_removed", "kept")
     rest = docs.drop(*names, text)
