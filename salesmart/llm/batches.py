@@ -25,6 +25,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A written table of a few numbers a row, marked for broadcast if it has no more than ``rows``; Spark shuffles larger ones."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def id_remainder(doc_id: str, parts: int) -> Column:
     """crc32 of the id's text modulo ``parts``; a null id counts as the empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts

@@ -14,7 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .batches import read_table, written
+from .batches import broadcast_if_small, read_table, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -58,7 +58,7 @@ def shared_tokens(lines: DataFrame, rarity: Column, shingle: int, similarity: fl
     """(token, line, size, place) for the first tokens of each line that another line has among its first ones too."""
     tokens = lines.select("line", tokens_of(F.col("words"), rarity, shingle).alias("tokens"))
     first = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({similarity} * size(tokens)) as int) + 1)")
-    each = tokens.select("line", F.size("tokens").alias("size"), F.posexplode(first).alias("place", "token")).distinct()
+    each = tokens.select("line", F.size("tokens").alias("size"), F.posexplode(first).alias("place", "token")).repartition("token").distinct()
     same = Window.partitionBy("token")
     return each.withColumn("low", F.min("line").over(same)).withColumn("high", F.max("line").over(same)).where("low < high").select("token", "line", "size", "place")
 
@@ -82,24 +82,30 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     placed = written(placed.select("id", "row", "no", F.xxhash64("words").alias("line")), "lines")
     first = placed.groupBy("line").agg(F.min(F.struct("id", "row", "no")).alias("first"))
 
-    shared = shared_tokens(lines, rarity, shingle, similarity)
-    shared = written(shared.join(first, "line"), "shared")
+    shared = written(shared_tokens(lines, rarity, shingle, similarity), "shared")
+    known = broadcast_if_small(written(shared.select("line").distinct(), "known"))
+    sets = written(lines.join(known, "line", "left_semi").dropDuplicates(["line"]).select("line", tokens_of(F.col("words"), rarity, shingle).alias("tokens")), "sets")
+    # tokens that no other of these lines has can never be common
+    alone = sets.select("line", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("line").alias("line"))
+    alone = alone.where("n = 1").groupBy("line").agg(F.count("*").alias("alone"))
+    shared = shared.join(alone, "line", "left").withColumn("free", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
+    shared = written(shared.where(f"free >= {similarity} * size").join(first, "line"), "shared")
     crowds = shared.groupBy("token").agg(F.count("*").alias("n"), F.min("first").alias("head"))
     crowded = crowds.where(f"n > {CROWDED}").select("token", "head")
-    few = crowds.where(f"n <= {CROWDED}").select("token")
+    few = crowds.where(f"n between 2 and {CROWDED}").select("token")
 
-    # the union of two sets is at least as large as the longer one; behind the shared token only the rest can be common
-    possible = F.expr(f"least(size - place, earlier_size - earlier_place) + least(place, earlier_place) >= {similarity} * greatest(size, earlier_size)")
+    # in front of a shared token and behind it, no more can be common than the line with fewer tokens there has
+    common = "least(free, earlier_free, least(size - place, earlier_size - earlier_place) + least(place, earlier_place))"
+    possible = F.expr(f"{common} >= {similarity} * (size + earlier_size - {common})")
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        earlier = earlier.select("token", F.col("line").alias("earlier"), F.col("size").alias("earlier_size"), F.col("place").alias("earlier_place"), F.col("first").alias("earlier_first"))
-        return later.join(earlier, "token").where((F.col("earlier_first") < F.col("first")) & possible).select("line", "earlier").distinct()
+        earlier = earlier.select("token", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "free", "first")))
+        pairs = later.join(earlier, "token").where((F.col("earlier_first") < F.col("first")) & possible)
+        return pairs.select("line", F.col("earlier_line").alias("earlier")).distinct()
 
     in_crowd = shared.join(crowded, "token")
     heads = in_crowd.where("first = head").drop("head")
-    pairs = written(candidates(shared.join(few, "token"), shared.join(few, "token")).union(candidates(in_crowd.drop("head"), heads)).distinct(), "pairs")
-    known = shared.select("line").distinct()
-    sets = written(lines.join(known, "line", "left_semi").dropDuplicates(["line"]).select("line", tokens_of(F.col("words"), rarity, shingle).alias("tokens")), "sets")
+    pairs = candidates(shared.join(few, "token"), shared.join(few, "token")).union(candidates(in_crowd.drop("head"), heads)).distinct()
     similar = written(similar_pairs(pairs, sets, similarity).select("line").distinct(), "similar")
     # lines of a crowd that its earliest line did not settle are compared with the whole crowd
     open_ = in_crowd.where("first > head").drop("head").join(similar, "line", "left_anti")
