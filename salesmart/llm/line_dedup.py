@@ -94,9 +94,9 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     crowded = crowds.where(f"n > {CROWDED}").select("token", "head")
     few = crowds.where(f"n between 2 and {CROWDED}").select("token")
 
-    # in front of a shared token and behind it, no more can be common than the line with fewer tokens there has
-    common = "least(free, earlier_free, least(size - place, earlier_size - earlier_place) + least(place, earlier_place))"
-    possible = F.expr(f"{common} >= {similarity} * (size + earlier_size - {common})")
+    # a pair is found at its first common token: from there on, enough tokens must be left on both sides
+    left = "least(free, earlier_free, size - place, earlier_size - earlier_place)"
+    possible = F.expr(f"{left} >= {similarity} / (1 + {similarity}) * (size + earlier_size) - 1e-9")
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
         earlier = earlier.select("token", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "free", "first")))
