@@ -73,7 +73,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     share = hash_share("id")
     chosen = known.where(F.coalesce(*(F.when(F.col("label") == k, share < min(1.0, sample / n)) for k, n in sizes.items()), F.lit(False)))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna().join(written(chosen, "labels"), "id")
-    rows = sorted(texts.select("id", "text", "label").distinct().toLocalIterator(), key=lambda r: (r["id"], r["text"], r["label"]))
+    rows = sorted(texts.select("id", "text", "label").distinct().toLocalIterator(), key=lambda r: (r["label"], r["id"], r["text"]))
     first, second = rows[::2], rows[1::2]
     model = QualityModel(*(build_dictionary([r["text"] for r in first if r["label"] == k]) for k in (1, 0)))
     if second:
