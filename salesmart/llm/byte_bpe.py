@@ -23,7 +23,7 @@ from .batches import read_table, text_chunks
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # the split pattern published with the rank file; \s stands for Unicode's White_Space as in the file's own tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-WORDS_KEPT = 400_000  # encoded words that a worker remembers; it starts anew beyond that
+WORDS_KEPT = 150_000  # encoded words that a worker remembers; it starts anew beyond that
 LONG = 200  # bytes; pieces beyond it are joined one by one, the others all together
 SPACE_RUN = re.compile(r"\s\s")
 NO_RANK = np.iinfo(np.int32).max
@@ -32,20 +32,23 @@ NO_RANK = np.iinfo(np.int32).max
 class BytePairs(dict):
     """A number for each word met so far (``str``: led by a space; ``bytes``: a piece as it is) and the ids of each number."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray] | None = None):
         super().__init__()
         self.ranks = ranks
-        self.pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda r: r[1])]
         self.split = regex.compile(PATTERN).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        # every pair of ranks whose bytes together have a rank, as sorted keys
-        pairs = {ranks[p[:i]] << 32 | ranks[p[i:]]: r for p, r in ranks.items() for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks}
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
+        self.pair_keys, self.pair_ranks = pairs or self.joinable(ranks)
         self.forget()
 
     def __reduce__(self):
-        return BytePairs, (self.ranks,)
+        return BytePairs, (self.ranks, (self.pair_keys, self.pair_ranks))
+
+    @staticmethod
+    def joinable(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of ranks whose bytes together have a rank, as sorted keys, and that rank."""
+        pairs = {ranks[p[:i]] << 32 | ranks[p[i:]]: r for p, r in ranks.items() for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks}
+        keys = np.array(sorted(pairs), np.int64)
+        return keys, np.array([pairs[k] for k in keys.tolist()], np.int32)
 
     def forget(self) -> None:
         self.clear()
@@ -167,9 +170,6 @@ class BytePairs(dict):
         ids = self.ids[np.arange(total) + np.repeat(starts - ends + counts, counts)]
         return ids, np.concatenate([[0], ends])[np.cumsum(sizes, dtype=np.int64)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
-
 
 def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
     """Rank of each byte piece; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
@@ -183,7 +183,7 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [pairs.value.encode(chunk) for _, chunk in text_chunks(texts.to_pylist(), 1 << 22)]
+        parts = [pairs.value.encode(chunk) for _, chunk in text_chunks((t.as_py() for t in texts), 1 << 20)]
         sizes = [np.diff(ends, prepend=0) for _, ends in parts]
         offsets = np.concatenate([[0], np.cumsum(np.concatenate([*sizes, np.empty(0, np.int64)]))])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate([*(ids for ids, _ in parts), np.empty(0, np.int32)]))
@@ -193,11 +193,12 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids stand for; null ids give no bytes. A ``to`` column there is replaced."""
-    pairs = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    pieces = docs.sparkSession.sparkContext.broadcast([piece for piece, _ in sorted(ranks.items(), key=lambda r: r[1])])
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([pairs.value.decode(t.values.to_pylist() if t.is_valid else []) for t in tokens], pa.binary())
+        piece = pieces.value.__getitem__
+        return pa.array([b"".join(map(piece, t.values.to_numpy().tolist())) if t.is_valid else b"" for t in tokens], pa.binary())
 
     return docs.withColumn(to, decode(F.col(ids)))
 
