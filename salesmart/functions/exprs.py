@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A text that reads wholly as a number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # The e-mail shape the ERP accepts: one '@', no white space (Unicode-aware), a dot somewhere after the '@'.
-EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 # The order workflow, in order.
 ORDER_STATUSES = ["Draft", "Submitted", "Approved", "Shipped", "Closed"]
 
@@ -34,14 +34,20 @@ def number_text(c: str | Column) -> Column:
 
 def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
     """Read a number exactly and round it half-up to ``scale`` places; NULL when not a number or too large."""
-    exact = number_text(c).try_cast("decimal(38,12)")
-    return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
+    return number_text(c).try_cast(f"decimal({precision},{scale})")
+
+
+def whole_part(c: str | Column) -> Column:
+    """The digits in front of the point with their sign, as decimal(38,0); NULL when not a number."""
+    text = number_text(c)
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    scaled = text.try_cast("decimal(38,18)")  # an exponent moves the point
+    return F.when(text.rlike("[eE]"), F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))).otherwise(digits.try_cast("decimal(38,0)"))
 
 
 def parse_int_truncated(c: str | Column) -> Column:
     """Read a number and truncate it toward zero ('12.9' -> 12, '-3.9' -> -3)."""
-    d = number_text(c).try_cast("decimal(38,12)")
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("int")
+    return whole_part(c).try_cast("int")
 
 
 def parse_whole_long(c: str | Column) -> Column:
@@ -74,9 +80,7 @@ def parse_iso_date(c: str | Column) -> Column:
 def postal_code(c: str | Column) -> Column:
     """Numeric postal codes lose leading zeros and fractions ('02134' -> '2134'); other text is kept."""
     c = col_(c)
-    d = number_text(c).try_cast("decimal(38,12)")
-    whole = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("decimal(38,0)").cast("string")
-    return F.when(d.isNotNull(), whole).otherwise(c)
+    return F.coalesce(whole_part(c).cast("string"), c)
 
 
 def normalized(c: str | Column) -> Column:

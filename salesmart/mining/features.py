@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import exact_quantiles
-from ..plans.warehouse import as_date, warehouse
+from ..plans.warehouse import run_date, warehouse
 
 CUSTOMER_FEATURES = ["nb_orders", "revenue", "avg_line", "nb_categories", "nb_countries", "avg_quantity",
                      "nb_lines", "tenure_days", "days_since_last"]
@@ -21,7 +21,7 @@ CUSTOMER_FEATURES = ["nb_orders", "revenue", "avg_line", "nb_categories", "nb_co
 def customer_features(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Nine behavioural features per customer from positive sales lines."""
     wh = warehouse(spark, source, as_of)
-    day = as_date(as_of)
+    day = run_date(wh, as_of)
     c = wh.dim_customer.where(F.col("is_current")).select("customer_key", "customer_id", "customer_name")
     d = wh.dim_date.select(F.col("date_key").alias("order_date_key"), "full_date")
     p = wh.dim_product.where(F.col("is_current")).select("product_key", "category")
@@ -93,4 +93,4 @@ def scaled_customer_features(spark: SparkSession, source, as_of=None) -> DataFra
                 cols[f] = clipped(f, q1 - 1.5 * iqr, q3 + 1.5 * iqr)
         return cut_lineage(standardize(feats, cols, ["customer_id"]))
 
-    return wh.memo(f"scaled_customer_features:{as_date(as_of)}", build)
+    return wh.memo(f"scaled_customer_features:{run_date(wh, as_of)}", build)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import exact_quantiles, global_rank
 from ..operators.scalar import with_totals
-from ..plans.warehouse import as_date, warehouse
+from ..plans.warehouse import run_date, warehouse
 
 
 def rfm_base_exact(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Per customer base values from positive sales lines, with the exact decimal monetary sum kept."""
     wh = warehouse(spark, source, as_of)
-    day = as_date(as_of)
+    day = run_date(wh, as_of)
     c = wh.dim_customer.where(F.col("is_current")).select("customer_key", "customer_id", "customer_name", "email")
     d = wh.dim_date.select(F.col("date_key").alias("order_date_key"), "full_date")
     lines = wh.fact_sales.where(F.col("sales_amount") > 0).join(c, "customer_key").join(d, "order_date_key")
@@ -65,7 +65,7 @@ def rfm_scores_of(base: DataFrame) -> DataFrame:
 def rfm_scores(spark: SparkSession, source, as_of=None) -> DataFrame:
     """R, F and M scores 1..5 per customer with the three-digit code and the total."""
     wh = warehouse(spark, source, as_of)
-    return wh.memo(f"rfm_scores:{as_date(as_of)}", lambda: _persist(rfm_scores_of(rfm_base_exact(spark, wh, as_of))))
+    return wh.memo(f"rfm_scores:{run_date(wh, as_of)}", lambda: _persist(rfm_scores_of(rfm_base_exact(spark, wh, as_of))))
 
 
 def _persist(df: DataFrame) -> DataFrame:

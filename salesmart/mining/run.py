@@ -42,9 +42,11 @@ def mining_run(spark: SparkSession, source, output_dir: str | None = None, quick
                 df = job(spark, source, as_of=as_of)
                 if output_dir:
                     write_csv(df, f"{output_dir.rstrip('/')}/{name}")
+                else:  # compute every column, which a count alone would skip
+                    df.write.format("noop").mode("overwrite").save()
                 n = df.count()
                 rows.append((analysis, name, "ok", n, round(time.time() - t0, 3), None))
             except Exception as exc:
                 rows.append((analysis, name, "failed", None, round(time.time() - t0, 3),
-                             "".join(traceback.format_exception_only(type(exc), exc)).strip()[:500]))
+                             "".join(traceback.format_exception_only(type(exc), exc)).strip()))
     return spark.createDataFrame(rows, "analysis string, result string, status string, rows bigint, seconds double, error string")

@@ -26,6 +26,8 @@ def checksum_parts(df: DataFrame, flag: F.Column | None = None, prefix: str = ""
     Sums commute, so row order and partitioning do not matter, and the aggregate is combined map-side.
     """
     cols = [c for c in df.columns if c not in ETL_COLUMNS]
+    # a hash passes over NULLs, so their places are hashed too: a value may move to another column
+    cols = [*cols, F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in cols))]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")
     keep = flag if flag is not None else F.lit(True)

@@ -15,7 +15,7 @@ from ..operators.ranking import global_rank
 from ..operators.scalar import with_totals
 from ..operators.topk import top_k
 from ..operators.versioned import upsert_frame
-from .warehouse import as_date, warehouse
+from .warehouse import run_date, warehouse
 
 
 def _page(df: DataFrame, order: list[Column], offset: int = 0, limit: int | None = None, name: str = "position") -> DataFrame:
@@ -194,7 +194,7 @@ def seed_accounting_periods(spark: SparkSession, source, as_of=None) -> DataFram
     """The accounting periods after upserting the previous (closed) and current (open) month by code."""
     wh = warehouse(spark, source, as_of)
     periods = wh.source("fiscal_periods")
-    return upsert_frame(periods, accounting_periods_for(spark, as_date(as_of)), ["period_code"])
+    return upsert_frame(periods, accounting_periods_for(spark, run_date(wh, as_of)), ["period_code"])
 
 
 def customer_list(spark: SparkSession, source, segment: str | None = None, offset: int = 0, limit: int | None = None,
@@ -245,7 +245,9 @@ def order_cycle_times(spark: SparkSession, source, as_of=None) -> DataFrame:
     per_order = h.groupBy("order_id").agg(*firsts)
 
     def hours(start: str, end: str) -> Column:
-        secs = F.unix_timestamp(F.col(end).cast("timestamp")) - F.unix_timestamp(F.col(start).cast("timestamp"))
+        # days and clock times apart, so that no time zone's clock change counts
+        clock = [F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c) for c in (end, start)]
+        secs = F.datediff(end, start) * 86400 + clock[0] - clock[1]
         return F.when(secs >= 0, secs / 3600.0)
 
     return per_order.select("*", hours("draft_at", "shipped_at").alias("hours_to_ship"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources import documents as docs
 from ..sources import feeds
-from .warehouse import as_date, warehouse
+from .warehouse import run_date, warehouse
 
 
 def import_supplier_feed(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -58,7 +58,7 @@ def overlay_stock_feed(spark: SparkSession, source, as_of=None) -> DataFrame:
 def patch_stock_feed(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Inventory feed as a partial update: present feed values replace, absent ones keep the old value."""
     wh = warehouse(spark, source, as_of)
-    day = as_date(as_of)
+    day = run_date(wh, as_of)
     a = _catalogue(wh).alias("a")
     b = feeds.parse_stock_feed(wh.source("stock_feed")).withColumn("_in_b", F.lit(True)).alias("b")
     j = a.join(b, F.col("a.product_id") == F.col("b.product_id"), "left")

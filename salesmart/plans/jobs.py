@@ -111,7 +111,10 @@ def append_customer_audit(spark: SparkSession, source, target: str, actor: str =
         F.lit(dt.datetime.combine(as_date(as_of), dt.time())).cast("timestamp_ntz").alias("created_at"))
     t = VersionedTable(spark, f"{target}/audit_log")
     current = t.read()
-    t.write(stamped if current is None else current.unionByName(stamped))
+    if current is not None:  # a repeated run adds nothing twice
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in stamped.columns]
+        stamped = current.unionByName(stamped.alias("new").join(current.alias("old"), same, "left_anti"))
+    t.write(stamped)
     return t.read()
 
 

@@ -175,7 +175,7 @@ def closed_period_orders(spark: SparkSession, source, as_of=None) -> DataFrame:
     join on their month, and the exact bounds are checked after the join.
     """
     wh = warehouse(spark, source, as_of)
-    periods = wh.source("fiscal_periods").where(F.col("status") == "closed").select(
+    periods = wh.source("fiscal_periods").where((F.col("status") == "closed") & (F.col("start_date") <= F.col("end_date"))).select(
         "period_code", "start_date", "end_date",
         F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
                              F.expr("interval 1 month"))).alias("_month"))

@@ -218,6 +218,22 @@ class Warehouse:
         return self._tables[name]
 
 
+def run_date(wh: Warehouse, as_of=None) -> dt.date:
+    """The date a query counts back from: its own, or else that of the warehouse."""
+    return wh.as_of if as_of is None else as_date(as_of)
+
+
+def folder_state(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """Number, bytes and latest change of the files in a folder, to notice new data."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    number = size = latest = 0
+    while files.hasNext():
+        file = files.next()
+        number, size, latest = number + 1, size + file.getLen(), max(latest, file.getModificationTime())
+    return number, size, latest
+
+
 _BUILDS: list[tuple[SparkSession, object, dt.date, Warehouse]] = []
 _BUILDS_LOCK = threading.Lock()
 
@@ -225,18 +241,19 @@ _BUILDS_LOCK = threading.Lock()
 def warehouse(spark: SparkSession, source, as_of=None) -> Warehouse:
     """The warehouse over ``source`` (a folder of raw tables, a dict of DataFrames or a Warehouse).
 
-    Builds over the same folder and run date are shared within a session, so a series of queries
-    loads the warehouse once.
+    Builds over the same folder and run date are shared within a session while the folder's files stay the
+    same, so a series of queries loads the warehouse once.
     """
     if isinstance(source, Warehouse):
         return source
     day = as_date(as_of)
     if not isinstance(source, str):
         return Warehouse(spark, source, day)
+    state = source, folder_state(spark, source)
     with _BUILDS_LOCK:
         for s, src, d, wh in _BUILDS:
-            if s is spark and src == source and d == day:
+            if s is spark and src == state and d == day:
                 return wh
         wh = Warehouse(spark, source, day)
-        _BUILDS.append((spark, source, day, wh))
+        _BUILDS.append((spark, state, day, wh))
         return wh

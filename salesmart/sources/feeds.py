@@ -7,10 +7,10 @@ empty value becomes NULL before typing; numbers are read only when the whole tex
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.exprs import (blank_to_null, parse_bool_true, parse_day_month_year, parse_decimal,
                                parse_int_truncated, parse_iso_date, parse_whole_long, postal_code)
@@ -20,13 +20,18 @@ from ..operators.dedup import latest_per_key
 def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str], line_no: str = "line_no") -> DataFrame:
     """Read a headed CSV feed as text columns, numbering lines by their position in the file set.
 
-    ``line_no`` increases with the position in the feed (file name, then offset within the file), so the
-    last line of a key can win without a single-task ordering.
+    Columns are found by their names in each file's header; one that a file lacks is NULL. ``line_no``
+    increases with the position in the feed (file name, then offset within the file), so the last line of a
+    key can win without a single-task ordering.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-          .option("escape", '"').csv(path))
-    return df.withColumn(line_no, F.monotonically_increasing_id())
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    feed = None
+    for i, file in enumerate(sorted(reader.csv(path).inputFiles())):
+        lines = reader.csv(unquote(file))
+        named = [(F.col(f"`{c}`") if c in lines.columns else F.lit(None)).cast("string").alias(c) for c in columns]
+        lines = lines.select(*named, (F.monotonically_increasing_id() + F.lit(i << 44)).alias(line_no))
+        feed = lines if feed is None else feed.union(lines)
+    return feed if feed is not None else spark.createDataFrame([], ", ".join([*(f"`{c}` string" for c in columns), f"{line_no} long"]))
 
 
 def trimmed(df: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
