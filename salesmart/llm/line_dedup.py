@@ -20,43 +20,53 @@ SHINGLE = 5
 SIMILARITY = 0.8
 COUNTERS = 1 << 16  # words are counted in so many groups, whatever the size of the corpus
 CROWDED = 64  # lines that share a token; beyond it they are first compared with the earliest of them only
-SPACES = r"[\x20\x09-\x0D]+"
+OTHER_SPACES = "\t\x0b\x0c\r"
 
 
-def lines_of(docs: DataFrame, text: str) -> DataFrame:
-    """(row, no, words, line) of each line with a word; ``line`` is the hash of its words."""
-    row = F.xxhash64(*docs.columns).alias("row")
-    each = docs.select(row, F.posexplode_outer(F.split(text, "\n")).alias("no", "said"))
-    each = each.select("row", "no", F.array_remove(F.split("said", SPACES), "").alias("words")).where("size(words) > 0")
-    return each.select("*", F.xxhash64("words").alias("line"))
+def spaced(text: str) -> Column:
+    """The text with a blank for all white space inside lines; splitting at one character needs no regular expression."""
+    plain = F.col(text)
+    for space in OTHER_SPACES:
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    return plain
 
 
-def word_rarity(lines: DataFrame) -> Column:
+def lines_of(docs: DataFrame, text: str, *others: Column) -> DataFrame:
+    """(row, *others, no, words, line) of each line with a word; ``line`` is the hash of its words."""
+    each = docs.select(F.xxhash64(*docs.columns).alias("row"), *others, F.posexplode_outer(F.split(spaced(text), "\n")).alias("no", "said"))
+    each = each.where(F.trim("said") != "").withColumn("words", F.array_remove(F.split("said", " "), "")).drop("said")
+    return each.withColumn("line", F.xxhash64("words"))
+
+
+def word_rarity(docs: DataFrame, text: str) -> Column:
     """log2 of how often the words of each counter occur, as a constant array."""
-    counts = lines.select(F.explode("words").alias("w")).groupBy(F.pmod(F.xxhash64("w"), F.lit(COUNTERS)).alias("k")).count()
+    words = docs.select(F.explode(F.split(F.replace(spaced(text), F.lit("\n"), F.lit(" ")), " ")).alias("w")).where("w != ''")
+    counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(COUNTERS - 1)).alias("k")).count()
     logs = [0] * COUNTERS
     for k, n in counts.collect():  # one row for each counter at most
         logs[k] = n.bit_length()
     return F.from_json(F.lit(json.dumps(logs)), "array<int>")
 
 
-def tokens_of(words: Column, rarity: Column, shingle: int) -> Column:
-    """The different shingles of a line, rarest first: the count of the first word in the top bits, then a hash.
+def with_tokens(lines: DataFrame, rarity: Column, shingle: int) -> DataFrame:
+    """(line, tokens): the different shingles, rarest first: the count of the first word in the top bits, then a hash.
 
     A shingle is never more frequent than its first word. A line of fewer words is one shingle.
     """
-    last = F.greatest(F.lit(1), F.size(words) - (shingle - 1))
+    hashed = lines.select("line", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    starts = F.slice("hashes", F.lit(1), F.greatest(F.lit(1), F.size("hashes") - (shingle - 1)))
 
-    def token(i: Column) -> Column:
-        count = F.get(rarity, F.pmod(F.xxhash64(F.get(words, i - 1)), F.lit(COUNTERS)).cast("int"))
-        return F.shiftleft(count.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice(words, i, F.lit(shingle))), 8))
+    def token(word: Column, i: Column) -> Column:
+        count = F.coalesce(F.get(rarity, word.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")), F.lit(0))  # never null, so that numbers are sorted as such
+        run = F.xxhash64(word, *(F.get("hashes", i + k) for k in range(1, shingle)))  # places past the end are null and left out
+        return F.shiftleft(count.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(run, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), last), token)))
+    return hashed.select("line", F.sort_array(F.array_distinct(F.transform(starts, token))).alias("tokens"))
 
 
 def shared_tokens(lines: DataFrame, rarity: Column, shingle: int, similarity: float) -> DataFrame:
     """(token, line, size, place) for the first tokens of each line that another line has among its first ones too."""
-    tokens = lines.select("line", tokens_of(F.col("words"), rarity, shingle).alias("tokens"))
+    tokens = with_tokens(lines, rarity, shingle)
     first = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({similarity} * size(tokens)) as int) + 1)")
     each = tokens.select("line", F.size("tokens").alias("size"), F.posexplode(first).alias("place", "token")).repartition("token").distinct()
     same = Window.partitionBy("token")
@@ -76,15 +86,15 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     Earlier means a smaller document id (null first), then the document's content, then the place in it.
     """
     lines = lines_of(docs, text)
-    rarity = word_rarity(lines)
-    ids = docs.select(F.xxhash64(*docs.columns).alias("row"), F.col(id_column).alias("id"), F.posexplode_outer(F.split(text, "\n")).alias("no", "said"))
-    placed = ids.select("id", "row", "no", F.array_remove(F.split("said", SPACES), "").alias("words")).where("size(words) > 0")
-    placed = written(placed.select("id", "row", "no", F.xxhash64("words").alias("line")), "lines")
+    rarity = word_rarity(docs, text)
+    placed = written(lines_of(docs, text, F.col(id_column).alias("id")).select("id", "row", "no", "line"), "lines")
     first = placed.groupBy("line").agg(F.min(F.struct("id", "row", "no")).alias("first"))
 
     shared = written(shared_tokens(lines, rarity, shingle, similarity), "shared")
-    known = broadcast_if_small(written(shared.select("line").distinct(), "known"))
-    sets = written(lines.join(known, "line", "left_semi").dropDuplicates(["line"]).select("line", tokens_of(F.col("words"), rarity, shingle).alias("tokens")), "sets")
+    known = shared.select("line").distinct().join(first, "line").select("line", "first.row", "first.no")
+    known = broadcast_if_small(written(known, "known"))
+    once = lines.join(known, ["line", "row", "no"], "left_semi").select("line", "words").distinct()
+    sets = written(with_tokens(once, rarity, shingle), "sets")
     # tokens that no other of these lines has can never be common
     alone = sets.select("line", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("line").alias("line"))
     alone = alone.where("n = 1").groupBy("line").agg(F.count("*").alias("alone"))
