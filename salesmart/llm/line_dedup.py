@@ -73,6 +73,20 @@ def shared_tokens(lines: DataFrame, rarity: Column, shingle: int, similarity: fl
     return each.withColumn("low", F.min("line").over(same)).withColumn("high", F.max("line").over(same)).where("low < high").select("token", "line", "size", "place")
 
 
+def ordered_by_count(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(token, line, size, place, free, first) for the first tokens of the given lines, rarest among these lines first.
+
+    ``free`` counts the tokens that another of the lines has too; the others come before them and are left out.
+    """
+    each = sets.join(lines.select("line"), "line", "left_semi").select("line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    held = each.join(counts, "token").groupBy("line", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("held"))
+    held = held.withColumn("free", F.size("held"))
+    first = F.expr(f"slice(held, 1, greatest(0, free - cast(ceil({similarity} * size) as int) + 1))")
+    placed = held.select("line", "size", "free", F.posexplode(first).alias("no", "token"))
+    return placed.join(lines, "line").select("token.token", "line", "size", (F.col("size") - F.col("free") + F.col("no")).alias("place"), "free", "first")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (line, earlier) whose token sets are similar enough."""
     both = pairs.join(sets.select("line", "tokens"), "line").join(sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("others")), "earlier")
@@ -117,9 +131,9 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     heads = in_crowd.where("first = head").drop("head")
     pairs = candidates(shared.join(few, "token"), shared.join(few, "token")).union(candidates(in_crowd.drop("head"), heads)).distinct()
     similar = written(similar_pairs(pairs, sets, similarity).select("line").distinct(), "similar")
-    # lines of a crowd that its earliest line did not settle are compared with the whole crowd
-    open_ = in_crowd.where("first > head").drop("head").join(similar, "line", "left_anti")
-    rest = similar_pairs(candidates(open_, in_crowd.drop("head")), sets, similarity).select("line").distinct()
+    # lines of a crowd that its earliest line did not settle are compared by the tokens that are rare within the crowds
+    crowd = written(ordered_by_count(in_crowd.select("line", "first").distinct(), sets, similarity), "crowd")
+    rest = similar_pairs(candidates(crowd.join(similar, "line", "left_anti"), crowd), sets, similarity).select("line").distinct()
     similar = similar.union(rest).distinct().withColumn("similar", F.lit(True))
 
     decided = first.join(similar, "line", "left")
