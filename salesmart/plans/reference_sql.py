@@ -607,8 +607,53 @@ STREAM_LATEST_STATUS_SQL = f"""SELECT order_id, status, status_date, id AS histo
     {", ".join(f"{c} DESC NULLS LAST" for c in SCHEMAS["status_history"].fieldNames())}) AS _rn
   FROM status_history WHERE order_id IS NOT NULL) WHERE _rn = 1"""
 
+SUPPLIER_PERFORMANCE_SQL = _q("""SELECT s.supplier_id, s.supplier_name, s.country,
+  (SELECT count(*) FROM clean_products p WHERE p.supplier_id = s.supplier_id) AS products,
+  (SELECT count(*) FROM clean_products p WHERE p.supplier_id = s.supplier_id AND stock_quantity <= 0) AS out_of_stock_products,
+  (SELECT count(*) FROM clean_products p WHERE p.supplier_id = s.supplier_id AND stock_quantity < 10) AS low_stock_products,
+  count(DISTINCT f.order_id) AS orders, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
+  CAST(coalesce(sum(f.sales_amount), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(f.profit_amount), 0) AS DOUBLE) AS profit,
+  CASE WHEN sum(f.sales_amount) > 0 THEN round(CAST(coalesce(sum(f.profit_amount), 0) AS DOUBLE) / CAST(sum(f.sales_amount) AS DOUBLE) * 100, 1) ELSE 0 END AS margin_pct
+FROM clean_suppliers s LEFT JOIN dim_product p ON p.supplier_id = s.supplier_id LEFT JOIN fact_sales f ON f.product_key = p.product_key
+GROUP BY s.supplier_id, s.supplier_name, s.country""")
+SUPPLIER_LEAD_TIME_PERFORMANCE_SQL = _q("""SELECT CAST(row_number() OVER (ORDER BY on_time_rate DESC NULLS LAST, avg_days NULLS LAST, supplier_id) AS INTEGER) AS rank, * FROM (
+  SELECT supplier_id, supplier_name, lead_time_days, count(days) AS shipments, avg(days) AS avg_days, CAST(max(days) AS INTEGER) AS max_days,
+    CASE WHEN lead_time_days >= 0 THEN count(*) FILTER (days > lead_time_days) END AS late_shipments,
+    CASE WHEN lead_time_days >= 0 AND count(days) > 0 THEN count(*) FILTER (days <= lead_time_days) / count(days) END AS on_time_rate
+  FROM (SELECT DISTINCT s.supplier_id, s.supplier_name, s.lead_time_days, o.order_id, o.ship_date - o.order_date AS days
+        FROM clean_suppliers s LEFT JOIN clean_products p ON p.supplier_id = s.supplier_id
+        LEFT JOIN clean_order_lines l ON l.product_id = p.product_id LEFT JOIN clean_orders o ON o.order_id = l.order_id)
+  GROUP BY supplier_id, supplier_name, lead_time_days)""")
+REPLENISHMENT_PLAN_SQL = _q("""SELECT p.product_id, p.product_name, p.warehouse_location, p.supplier_id, s.supplier_name, s.lead_time_days,
+  p.stock_quantity, p.reorder_level, p.reorder_quantity, CAST(p.reorder_quantity * p.unit_cost AS DECIMAL(18,4)) AS order_cost,
+  CASE WHEN s.lead_time_days >= 0 THEN DATE '2025-01-01' + s.lead_time_days END AS expected_date,
+  CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold, CASE WHEN u.units > 0 THEN p.stock_quantity * 30 / u.units END AS days_of_cover
+FROM latest_products p LEFT JOIN clean_suppliers s ON s.supplier_id = p.supplier_id
+LEFT JOIN (SELECT l.product_id, sum(l.quantity) AS units FROM clean_order_lines l JOIN clean_orders o ON o.order_id = l.order_id
+           WHERE o.order_date >= DATE '2024-12-02' AND o.order_date < DATE '2025-01-01' GROUP BY l.product_id) u ON u.product_id = p.product_id
+WHERE p.stock_quantity <= p.reorder_level""")
+CUSTOMER_MONTHS = """, bought AS (
+  SELECT c.customer_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, sum(l.sales) AS revenue
+  FROM clean_order_lines l JOIN clean_orders o ON o.order_id = l.order_id JOIN clean_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_date IS NOT NULL GROUP BY ALL)
+"""
+MONTHLY_CUSTOMER_RETENTION_SQL = _q(CUSTOMER_MONTHS + """SELECT month, customers, CASE WHEN month < latest THEN retained END AS retained_customers,
+  CASE WHEN month < latest THEN retained / customers END AS retention_rate
+FROM (SELECT a.month, count(*) AS customers, count(b.month) AS retained, (SELECT max(month) FROM bought) AS latest
+      FROM bought a LEFT JOIN bought b ON b.customer_id = a.customer_id AND b.month = a.month + INTERVAL 1 MONTH GROUP BY a.month)""")
+CUSTOMER_COHORTS_SQL = _q(CUSTOMER_MONTHS + """, joined AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM joined GROUP BY cohort_month),
+frame AS (SELECT *, CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS sales_month FROM sizes)
+SELECT f.cohort_month, f.sales_month, CAST(datediff('month', f.cohort_month, f.sales_month) AS INTEGER) AS months_since, f.cohort_customers,
+  count(b.customer_id) AS active_customers, count(b.customer_id) / f.cohort_customers AS active_share, CAST(coalesce(sum(b.revenue), 0) AS DOUBLE) AS revenue
+FROM frame f LEFT JOIN (SELECT * FROM bought JOIN joined USING (customer_id)) b ON b.cohort_month = f.cohort_month AND b.month = f.sales_month
+GROUP BY f.cohort_month, f.sales_month, f.cohort_customers""")
+
 
 REFERENCE_SQL: dict[str, str] = {
+    "supplier_performance": SUPPLIER_PERFORMANCE_SQL, "supplier_lead_time_performance": SUPPLIER_LEAD_TIME_PERFORMANCE_SQL,
+    "replenishment_plan": REPLENISHMENT_PLAN_SQL, "monthly_customer_retention": MONTHLY_CUSTOMER_RETENTION_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "clean_status_history": CLEAN_STATUS_HISTORY_SQL, "reject_bad_dates": REJECT_BAD_DATES_SQL,
