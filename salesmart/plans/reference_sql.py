@@ -650,7 +650,37 @@ FROM frame f LEFT JOIN (SELECT * FROM bought JOIN joined USING (customer_id)) b
 GROUP BY f.cohort_month, f.sales_month, f.cohort_customers""")
 
 
+SOLD = """, sold AS (
+  SELECT l.order_id, l.row_id, l.product_id, p.product_id IS NOT NULL AS product_found, p.category, c.customer_id, c.segment, o.region, o.order_date,
+         l.quantity, l.sales, l.profit
+  FROM clean_order_lines l JOIN clean_orders o USING (order_id) LEFT JOIN clean_products p ON p.product_id = l.product_id
+  LEFT JOIN clean_customers c ON c.customer_id = o.customer_id)"""
+
+
+def _cube_level(kept: tuple[str, ...]) -> str:
+    kinds = {"year": "INTEGER", "quarter": "INTEGER"}
+    columns = ", ".join(c if c in kept else f"CAST(NULL AS {kinds.get(c, 'VARCHAR')}) AS {c}" for c in ("year", "quarter", "region", "segment", "category"))
+    return f"""SELECT '{",".join(kept)}' AS level, {columns}, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+  CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity, CAST(coalesce(sum(sales), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(profit), 0) AS DOUBLE) AS profit
+FROM dated""" + (f" GROUP BY {', '.join(kept)}" if kept else "")
+
+
+SALES_CUBE_SQL = _q(SOLD + """, dated AS (
+  SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter FROM sold)
+""" + " UNION ALL ".join(
+    _cube_level(time + region + segment + category) for time in (("year", "quarter"), ("year",), ()) for region in (("region",), ())
+    for segment in (("segment",), ()) for category in (("category",), ())))
+PRODUCT_AFFINITY_SQL = _q(SOLD + """, baskets AS (SELECT DISTINCT order_id, product_id FROM sold WHERE product_found),
+totals AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id), size AS (SELECT count(DISTINCT order_id) AS n FROM baskets),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, pair_orders, a.orders AS orders_a, b.orders AS orders_b, pair_orders / n AS support, pair_orders / a.orders AS confidence_ab,
+  pair_orders / b.orders AS confidence_ba, CAST(pair_orders AS DOUBLE) * n / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN totals a ON a.product_id = product_a JOIN totals b ON b.product_id = product_b, size""")
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "sales_cube": SALES_CUBE_SQL, "product_affinity": PRODUCT_AFFINITY_SQL,
     "supplier_performance": SUPPLIER_PERFORMANCE_SQL, "supplier_lead_time_performance": SUPPLIER_LEAD_TIME_PERFORMANCE_SQL,
     "replenishment_plan": REPLENISHMENT_PLAN_SQL, "monthly_customer_retention": MONTHLY_CUSTOMER_RETENTION_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,

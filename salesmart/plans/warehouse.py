@@ -83,6 +83,10 @@ class Warehouse:
                 self._tables[name] = df
         return self._tables[name]
 
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A further table of this build, made by ``build`` when first asked for."""
+        return self._table(name, build)
+
     # tables that only depend on sources, then on those, and so on: each layer can be built concurrently
     LAYERS = (
         ("clean_customers", "clean_suppliers", "latest_products", "dedup_orders", "clean_order_lines",

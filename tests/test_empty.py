@@ -8,11 +8,11 @@ import pytest
 
 from helpers import T0, empty_sources, sources
 from salesmart.mining import anomaly, eda, features, kmeans, rfm
-from salesmart.plans import analytics, changes, dashboards, erp, imports, loads, narrative, purchasing, retention, staging, validation
+from salesmart.plans import affinity, analytics, changes, cube, dashboards, erp, forecast, imports, loads, narrative, purchasing, retention, staging, validation
 from salesmart.plans.warehouse import Warehouse
 
 MODULES = [staging, loads, analytics, validation, erp, imports, changes, narrative, dashboards, eda, rfm, features,
-           kmeans, anomaly, purchasing, retention]
+           kmeans, anomaly, purchasing, retention, affinity, cube, forecast]
 ONE_ROW = {"kpis", "month_over_month", "period_summary", "eda_order_summary", "eda_product_summary",
            "eda_temporal_summary", "anomaly_stats", "warehouse_volumes", "integrity_checks"}
 
