@@ -66,12 +66,12 @@ def emit(rows: list[int], found: list[tuple[np.ndarray, ...]], names: list[str])
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Parts of the batches with the word hashes of their packed texts; memory is bounded by some hundred texts."""
+def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of the batches with the word hashes of their texts, packed or plain; memory is bounded by some hundred texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            yield part, list(each_text([unpack(p).decode() for p in part["packed"].to_pylist()]))
+            yield part, list(each_text([unpack(t).decode() if isinstance(t, bytes) else t or "" for t in part[text].to_pylist()]))
 
 
 def unpack(packed: bytes) -> bytes:
@@ -100,11 +100,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         return pd.Series([zstandard.compress((t or "").encode(), 5) for t in texts], dtype=object)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in small_batches(batches):
+        for part, words in small_batches(batches, "text"):
             yield emit(part["row"].to_pylist(), [(anchors(w, window)[1],) for w in words], ["row", "n", "hash"])
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in small_batches(batches):
+        for part, words in small_batches(batches, "packed"):
             starts = [near_anchors(w, known, window) for w, known in zip(words, lists(part, "found"))]
             yield emit(part["row"].to_pylist(), [(run_hashes(w, window)[s], run_hashes(w, window, 2)[s] & 0xFFFFFFFF) for w, s in zip(words, starts)], ["row", "n", "hash", "check"])
 
@@ -125,15 +125,15 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
             out.append((len(words), len(words) - len(left), b" ".join(left).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    row = F.xxhash64(*docs.columns).alias("row")
-    packed = docs.select(row, pack(F.col(text)).alias("packed"))
-    same_anchors = repeated(packed.mapInArrow(find_anchors, "row long, n long, hash long"), "hash")
-    windows = packed.join(same_anchors, "row").mapInArrow(find_windows, "row long, n long, hash long, check long")
-    found = repeated(windows, "hash", "check")
     names = ("n_words", "n_removed", "kept")
     rest = docs.drop(*names, text)
-    moved = docs.select(row.alias("__row"), F.struct(*rest.columns).alias("__rest"), pack(F.col(text)).alias("__packed"))
-    done = moved.join(found, F.col("__row") == F.col("row"), "left").select("__rest.*", cut("__packed", "found").alias("__cut"))
+    row = F.xxhash64(*docs.columns).alias("row")
+    plain = docs.select(row, F.col(text).alias("text"))
+    same_anchors = repeated(plain.mapInArrow(find_anchors, "row long, n long, hash long"), "hash")
+    # both joins take the same columns, so that Spark shuffles the texts once for the two
+    packed = docs.select(row, F.struct(*rest.columns).alias("rest"), pack(F.col(text)).alias("packed"))
+    windows = packed.join(same_anchors, "row").mapInArrow(find_windows, "row long, n long, hash long, check long")
+    done = packed.join(repeated(windows, "hash", "check"), "row", "left").select("rest.*", cut("packed", "found").alias("__cut"))
     return done.select(*rest.columns, *(F.col("__cut")[n].alias(n) for n in names))
 
 
