@@ -1,47 +1,48 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host share a template. A few pages of each host are aligned by simple tree matching: where aligned
-nodes say the same everywhere they belong to the template, where they differ they are slots. The slot that
-holds most of the varying text is the host's article. Every page of the host is then read there, without what
-the template repeats and without parts that are marked as menus, adverts, forms or comments.
+Pages of a host share a template. The blocks of text of all its pages are aligned by their place in the tree:
+what most of the different articles say in the same place belongs to the template, what varies is article text.
+Every page is read without what the template repeats and without parts that are marked as menus, adverts,
+forms or comments. A host may have several layouts, so text is also compared among the pages whose longest
+block lies in the same kind of element.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import hash_share, read_table, written
+from .batches import read_table, text_chunks, written
+from .word_hashes import run_hashes, word_hashes
 
-SAMPLE_PER_HOST = 8
-NODES_ALIGNED = 300  # of a sampled page; only the wrapper is learned from them, pages are read whole
+RUN = 4  # words; near copies of a text share most runs of this length
+PARSED = "layout long, texts array<string>, keys array<long>, runs array<long>, inside array<boolean>"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 NOT_TEXT = frozenset("aside button canvas datalist dialog footer form head header iframe input label menu nav noscript object option script select style svg template textarea title".split())
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+NUMBER = re.compile(r"\d+")
 CLOSED_BY_OWN_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Node:
-    """An element: its kind (tag and class), whether it can hold article text, and its children and texts in order."""
+    """An element: its kind (tag and class without numbers), whether it can hold article text, and its children and texts in order."""
 
     __slots__ = ("tag", "kind", "kept", "parts")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         marks = " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))
-        self.tag, self.kind = tag, f"{tag}.{attributes.get('class') or ''}"
+        self.tag, self.kind = tag, f"{tag}.{NUMBER.sub('', attributes.get('class') or '')}"
         self.kept = tag not in NOT_TEXT and not (tag not in ("html", "body", "article", "main") and MARKED.search(marks))
         self.parts: list[Node | str] = []
 
-    def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
-
 
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page; tags that were left open are closed where the next one implies it."""
@@ -81,131 +82,137 @@ class TreeBuilder(HTMLParser):
         self.open[-1].parts.append(data)
 
 
-def blocks(node: Node) -> list[str]:
-    """The texts of an element's blocks in page order, white space in each as one space."""
-    out: list[list[str]] = [[]]
-    todo: list[Node | str | None] = [node]
+class Place(NamedTuple):
+    """Where a block lies: hashes of the path to its element and to the one around that, and if in an article or main."""
+
+    path: bytes = b""
+    around: bytes = b""
+    article: bool = False
+    main: bool = False
+
+    def within(self, node: Node) -> Place:
+        path = blake2b(self.path + node.kind.encode(), digest_size=8).digest()
+        return Place(path, self.path, self.article or node.tag == "article", self.main or node.tag == "main")
+
+
+def blocks(root: Node) -> list[tuple[Place, str]]:
+    """The blocks of a page that may be article text, in page order, white space in each as one space."""
+    out: list[tuple[Place, list[str]]] = [(Place(), [])]
+    todo: list[tuple[Node | str | None, Place]] = [(root, Place())]
     while todo:  # a page may be nested too deeply for recursion
-        part = todo.pop()
+        part, place = todo.pop()
         if part is None:
-            out.append([])
+            out.append((place, []))
         elif isinstance(part, str):
-            out[-1].append(part)
-        elif part is node or part.kept:
-            ends = [None] if part.tag in BLOCKS else [" "] if part.tag == "br" else []
-            todo += [*ends, *reversed(part.parts), *ends]
-    return [text for b in out if (text := " ".join("".join(b).split()))]
-
-
-def at_path(root: Node, path: list[str]) -> list[Node]:
-    """All elements whose kinds from the root down are those of the path."""
-    found = [root]
-    for kind in path:
-        found = [c for f in found for c in f.children() if c.kind == kind]
-    return found
-
-
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest alignment of two trees that keeps order, and the aligned pairs."""
-    if a.kind != b.kind:
-        return 0, []
-    left, right = a.children()[:NODES_ALIGNED], b.children()[:NODES_ALIGNED]
-    best: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(right) + 1)]
-    for x in left:
-        row: list[tuple[int, tuple | None]] = [(0, None)]
-        for j, y in enumerate(right):
-            size, pairs = align(x, y) if x.kind == y.kind else (0, [])
-            both = (best[-1][j][0] + size, (pairs, best[-1][j])) if size else (0, None)
-            row.append(max(both, row[-1], best[-1][j + 1], key=lambda e: e[0]))
-        best.append(row)
-    size, link = best[-1][-1]
-    pairs = [(a, b)]
-    while link:
-        pairs += link[0]
-        link = link[1][1]
-    return size + 1, pairs
-
-
-def own_text(node: Node) -> str:
-    return " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
-
-
-def kept_nodes(root: Node) -> Iterator[tuple[tuple[str, ...], Node]]:
-    """Every element that may hold article text, with its path."""
-    todo = [((), root)]
-    while todo:
-        path, node = todo.pop()
-        yield path, node
-        todo += [((*path, c.kind), c) for c in node.children() if c.kept]
-
-
-def induce(pages: list[str]) -> tuple[list[str], list[str]]:
-    """The path of the article and the texts inside it that belong to the template, from some pages of one host."""
-    trees = [TreeBuilder(html).root for html in dict.fromkeys(pages)]
-    if len(trees) < 2:
-        return [], []
-    first, paths = trees[0], {id(n): p for p, n in kept_nodes(trees[0])}
-    varying: Counter[tuple[str, ...]] = Counter()
-    constant: Counter[tuple[int, str]] = Counter()
-    for other in trees[1:]:
-        aligned = {id(x): y for x, y in align(first, other)[1]}
-        for path, node in kept_nodes(first):
-            text = own_text(node)
-            if text and id(node) in aligned and own_text(aligned[id(node)]) == text:
-                constant[id(node), text] += 1
-            else:
-                for i in range(len(path) + 1):
-                    varying[path[:i]] += len(text)
-    # go down while one child holds nearly all that varies
-    path: tuple[str, ...] = ()
-    while below := [p for p in varying if len(p) == len(path) + 1 and p[:-1] == path and varying[p] > 0.9 * varying[path] > 0]:
-        if below[0][-1].split(".")[0] not in BLOCKS or len(at_path(first, [*below[0]])) > 1:
-            break
-        path = below[0]
-    # articles share passages too: only what all of many pages say in the same place is the template's
-    repeated = [text for (node, text), n in constant.items() if n == len(trees) - 1 >= SAMPLE_PER_HOST - 2 and paths[node][: len(path)] == path]
-    # pages that say nearly the same are copies of one article, which show no template
-    copies = sum(map(len, repeated)) > 0.3 * (varying[()] / (len(trees) - 1) + 1)
-    return list(path), [] if copies else repeated
-
-
-def article(html: str | None, path: list[str], template: list[str]) -> str:
-    """The article of a page, one line for each block."""
-    root = TreeBuilder(html or "").root
-    found = path and at_path(root, path) or []
-    if not any(map(blocks, found)):  # a page that does not follow the template
-        found = [n for _, n in kept_nodes(root) if n.tag == "article"] or [n for _, n in kept_nodes(root) if n.tag == "main"] or [root]
-    known = set(template)
-    return "\n".join(b for node in found for b in blocks(node) if b not in known)
+            out[-1][1].append(part)
+        elif part.kept:
+            block = part.tag in BLOCKS
+            inner = place.within(part) if block else place
+            todo += [(None, place)] if block else [(" ", place)] if part.tag == "br" else []
+            todo += [(p, inner) for p in reversed(part.parts)]
+            todo += [(None, inner)] if block else []
+    return [(place, text) for place, b in out if (text := " ".join("".join(b).split()))]
+
+
+def number(digest: bytes) -> int:
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def lowest_runs(texts: list[str]) -> np.ndarray:
+    """The lowest hash among all runs of RUN words of each text; shorter texts have one hash. No text is empty."""
+    hashes, sizes = word_hashes(texts)
+    ends = np.cumsum(sizes)
+    runs = run_hashes(np.concatenate([hashes, np.zeros(RUN - 1, np.uint64)]), RUN)
+    runs[np.arange(len(runs)) > np.repeat(ends, sizes) - RUN] = np.iinfo(np.int64).max
+    return np.where(sizes < RUN, np.add.reduceat(hashes, ends - sizes).view(np.int64), np.minimum.reduceat(runs, ends - sizes))
+
+
+def parse(pages: list[str]) -> pd.DataFrame:
+    """For each page its layout and its blocks: text, key (hash of place and text), lowest run, and if in the marked article."""
+    rows, texts = [], []
+    for html in pages:
+        found = blocks(TreeBuilder(html).root)
+        longest = max(found, key=lambda b: len(b[1]), default=(Place(b"", bytes(8)), ""))[0]
+        keys = [number(blake2b(p.path + t.encode(), digest_size=8).digest()) for p, t in found]
+        inside = [p.article for p, _ in found]
+        if not any(inside):
+            inside = [p.main for p, _ in found]
+        if not any(inside):
+            inside = [True] * len(found)
+        rows.append([number(longest.around), [t for _, t in found], keys, None, inside])
+        texts += rows[-1][1]
+    runs = lowest_runs(texts) if texts else np.empty(0, np.int64)
+    for row, own in zip(rows, np.split(runs, np.cumsum([len(r[1]) for r in rows])[:-1])):
+        row[3] = own
+    return pd.DataFrame(rows, columns=["layout", "texts", "keys", "runs", "inside"])
+
+
+def in_layout(key: Column) -> Column:
+    """The key of a block among pages of the same layout only."""
+    return F.xxhash64("layout", key)
+
+
+def most(count: str, of: str) -> Column:
+    """Whether a count is more than half, as if one more had been seen that does not agree."""
+    return F.col(count) > (F.col(of) + 1) / 2
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """Keys of the blocks that belong to the template, for every host with at least two different articles.
+
+    ``pages`` has the host, a hash of the html, and what ``parse`` gives. Equal pages count once. Near copies of an
+    article share text too, so a block must also stand beside different articles: pages are told apart by the lowest
+    run of words in what no majority repeats, and a page with less than its share of such text does not count.
+    """
+    pages = written(pages.where("host <> '' and size(keys) > 0").select("host", "page", "layout", "keys", "runs", F.transform("texts", F.length).alias("sizes")).dropDuplicates(["host", "page"]), "different_pages")
+    groups = F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("group")
+    sizes = written(pages.select("host", groups).groupBy("host", "group").agg(F.count("*").alias("pages")), "hosts")
+    every = F.array_distinct("keys")
+    both = F.concat(F.transform(every, lambda k: F.struct(F.lit(0).cast("long").alias("group"), k.alias("key"))),
+                    F.transform(every, lambda k: F.struct(F.col("layout").alias("group"), in_layout(k).alias("key"))))
+    counts = pages.select("host", F.inline(both)).groupBy("host", "group", "key").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = counts.join(sizes, ["host", "group"]).where(most("n", "pages")).groupBy("host").agg(F.collect_list(F.struct("group", "key")).alias("repeated"))
+    hosts = written(sizes.where("group = 0").drop("group").join(repeated, "host", "left"), "repeated")
+
+    known = F.coalesce(F.col("repeated.key"), F.array().cast("array<long>"))
+    total = lambda blocks: F.aggregate(blocks, F.lit(0).cast("long"), lambda a, b: a + b["sizes"])
+    zipped = F.arrays_zip("keys", "runs", "sizes")
+    rest = pages.join(hosts, "host").withColumn("rest", F.filter(zipped, lambda b: ~F.array_contains(known, b["keys"]) & ~F.array_contains(known, in_layout(b["keys"]))))
+    rest = rest.where(total(F.col("rest")) * F.col("pages") > total(zipped)).withColumn("article", F.array_min("rest.runs"))
+    articles = written(rest.select("host", groups, "article").groupBy("host", "group").agg(F.countDistinct("article").alias("articles")), "articles")
+    own = F.filter("repeated", lambda r: F.array_contains("keys", r["key"]) | F.array_contains(F.transform("keys", in_layout), r["key"]))
+    beside = rest.select("host", "article", F.inline(own)).groupBy("host", "group", "key").agg(F.countDistinct("article").alias("n"))
+    template = beside.join(articles, ["host", "group"]).where(most("n", "articles")).groupBy("host").agg(F.collect_list("key").alias("template"))
+    found = articles.where("group = 0 and articles > 1").select("host").join(template, "host", "left")
+    return written(found.select("host", F.coalesce("template", F.array().cast("array<long>")).alias("template")), "templates")
 
 
 def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
-    """``pages`` with the main text of each; null or empty html gives an empty text. A ``to`` column there is replaced.
+    """``pages`` with the main text of each, one line for each block; null or empty html gives an empty text. A ``to`` column there is replaced.
 
-    About SAMPLE_PER_HOST different pages of each host teach its wrapper. A page without a host, or of a host
-    with fewer than two different pages, is read at its article or main element, or else as a whole.
+    All pages of a host teach its template. A page without a host, or of a host with fewer than two different
+    articles, is read at its article or main element, or else as a whole.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    seen = pages.select(host.alias("__host"), F.col(html).alias("html")).where("__host <> '' and html is not null")
-    sizes = written(seen.groupBy("__host").count(), "hosts")
-    sample = seen.join(sizes, "__host").where(hash_share("html") < 2 * SAMPLE_PER_HOST / F.col("count")).dropDuplicates(["__host", "html"])
-
-    def learn(pdf: pd.DataFrame) -> pd.DataFrame:
-        path, template = induce(sorted(pdf["html"])[:SAMPLE_PER_HOST])
-        return pd.DataFrame({"__host": [pdf["__host"].iloc[0]], "__path": [path], "__template": [template]})
 
-    wrappers = written(sample.groupBy("__host").applyInPandas(learn, "__host string, __path array<string>, __template array<string>"), "wrappers")
+    @F.pandas_udf(PARSED)
+    def parsed(texts: pd.Series) -> pd.DataFrame:
+        parts = [parse(chunk) for _, chunk in text_chunks(texts, 1 << 22)]
+        return pd.concat(parts, ignore_index=True) if parts else parse([])
 
-    @F.pandas_udf("string")
-    def read(texts: pd.Series, paths: pd.Series, templates: pd.Series) -> pd.Series:
-        known = lambda x: [] if x is None else list(x)
-        return pd.Series([article(t, known(p), known(m)) for t, p, m in zip(texts, paths, templates)], dtype=object)
+    kept = [c for c in pages.columns if c != to]
+    read = written(pages.select(*kept, F.struct(host.alias("host"), F.xxhash64(html).alias("page")).alias("__page"), parsed(F.col(html)).alias("__parsed")), "blocks")
+    wrappers = templates(read.select("__page.*", "__parsed.*")).select(F.col("host").alias("__host"), F.col("template").alias("__template"))
 
-    joined = pages.withColumn("__host", host).join(wrappers, "__host", "left")
-    return joined.withColumn(to, read(F.col(html), "__path", "__template")).drop("__host", "__path", "__template")
+    layout, template = F.col("__parsed.layout"), F.col("__template")
+    repeats = lambda key: F.array_contains(template, key) | F.array_contains(template, F.xxhash64(layout, key))
+    blocks_read = F.filter(F.arrays_zip("__parsed.texts", "__parsed.keys", "__parsed.inside"), lambda b: F.when(template.isNull(), b["inside"]).otherwise(~repeats(b["keys"])))
+    joined = read.join(wrappers, F.col("__page.host") == F.col("__host"), "left")
+    return joined.select(*kept, F.array_join(F.transform(blocks_read, lambda b: b["texts"]), "\n").alias(to))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
-    found = extract_articles(read_table(spark, data_dir, "pages"))
-    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    # the text takes the place of the html, which is then not written along
+    found = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), to="html")
+    return found.select("page_id", "url", F.col("html").alias("text"), F.length("html").cast("long").alias("n_chars"))

@@ -51,3 +51,23 @@ def test_articles_without_page_furniture(docs):
     found = {r.page_id: r.text for r in html_wrapper.extract_articles(docs(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Title {i}\nFirst & {i} line\nSecond {i}" for i in range(12))
     assert (found[20], found[21], found[22], found[23]) == ("alone", "", "", "other form")
+
+
+def articles(docs, hosts):
+    """Texts of made-up pages, given as html bodies by host, in the same shape."""
+    rows = [(f"{host} {i}", f"https://{host}.example/{i}", f"<html><body>{body}") for host, bodies in hosts.items() for i, body in enumerate(bodies)]
+    found = {r.page_id: r.text for r in html_wrapper.extract_articles(docs(rows, "page_id string, url string, html string")).collect()}
+    return {host: [found[f"{host} {i}"] for i in range(len(bodies))] for host, bodies in hosts.items()}
+
+
+def words(seed, n):
+    pick = random.Random(seed)
+    return " ".join("".join(pick.choices("abcdefghij", k=5)) for _ in range(n))
+
+
+def test_headlines_beside_long_text_are_kept(docs):
+    one = [f"<article><h1>{words(i, 3)}</h1><p>{words(-i - 1, 90)}</p></article>" for i in range(9)]
+    two = [f"<article><h1>{words(i, 3)}</h1><div class='body'><p>{words(50 + i, 60)}</p><p>{words(90 + i, 60)}</p></div></article>" for i in range(9)]
+    found = articles(docs, {"one": one, "two": two})
+    assert found["one"] == [f"{words(i, 3)}\n{words(-i - 1, 90)}" for i in range(9)]
+    assert found["two"] == [f"{words(i, 3)}\n{words(50 + i, 60)}\n{words(90 + i, 60)}" for i in range(9)]
