@@ -71,3 +71,10 @@ def test_headlines_beside_long_text_are_kept(docs):
     found = articles(docs, {"one": one, "two": two})
     assert found["one"] == [f"{words(i, 3)}\n{words(-i - 1, 90)}" for i in range(9)]
     assert found["two"] == [f"{words(i, 3)}\n{words(50 + i, 60)}\n{words(90 + i, 60)}" for i in range(9)]
+
+
+def test_template_of_copied_pages_and_second_layouts(docs):
+    first = lambda i: f"<div class='a'><p>{words(i, 40)}</p><p>Written by our staff</p></div>"
+    second = lambda i: f"<section><div class='b'><p>{words(i, 40)}</p><p>Photos may be printed freely</p></div></section>"
+    found = articles(docs, {"host": [first(0)] * 3000 + [first(i) for i in range(1, 20)] + [second(i) for i in range(20, 26)]})["host"]
+    assert found == [words(0, 40)] * 3000 + [words(i, 40) for i in range(1, 26)]
