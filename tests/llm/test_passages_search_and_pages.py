@@ -78,3 +78,17 @@ def test_template_of_copied_pages_and_second_layouts(docs):
     second = lambda i: f"<section><div class='b'><p>{words(i, 40)}</p><p>Photos may be printed freely</p></div></section>"
     found = articles(docs, {"host": [first(0)] * 3000 + [first(i) for i in range(1, 20)] + [second(i) for i in range(20, 26)]})["host"]
     assert found == [words(0, 40)] * 3000 + [words(i, 40) for i in range(1, 26)]
+
+
+def test_template_lines_on_hosts_of_every_size(docs):
+    line = "<p>Sign up for our weekly letter</p>"
+    story = lambda i: f"<h1>{words(i, 3)}</h1><p>{words(-i - 1, 40)}</p>"
+    hosts = {f"h{n}": [f"<article>{story(i)}{line if i != 5 else ''}</article>" for i in range(n)] for n in (2, 3, 6, 30)}
+    found = articles(docs, hosts)
+    assert all(found[f"h{n}"] == [f"{words(i, 3)}\n{words(-i - 1, 40)}" for i in range(n)] for n in (2, 3, 6, 30))
+
+
+def test_near_copies_are_not_a_template(docs):
+    same = "".join(f"<p>{words(i, 30)}</p>" for i in range(5))
+    found = articles(docs, {"copies": [f"<article>{same}<p>{words(9, 30)} {i}</p></article>" for i in range(2)]})
+    assert all(len(text.split("\n")) == 6 for text in found["copies"])
