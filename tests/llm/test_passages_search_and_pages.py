@@ -92,3 +92,8 @@ def test_near_copies_are_not_a_template(docs):
     same = "".join(f"<p>{words(i, 30)}</p>" for i in range(5))
     found = articles(docs, {"copies": [f"<article>{same}<p>{words(9, 30)} {i}</p></article>" for i in range(2)]})
     assert all(len(text.split("\n")) == 6 for text in found["copies"])
+
+
+def test_template_lines_after_many_paragraphs(docs):
+    long = [f"<article>{''.join(f'<p>{words(1000 * i + j, 5)}</p>' for j in range(350 + i))}<p>All rights are ours</p></article>" for i in range(8)]
+    assert all(len(text.split("\n")) == 350 + i and "rights" not in text for i, text in enumerate(articles(docs, {"long": long})["long"]))
