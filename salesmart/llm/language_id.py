@@ -159,12 +159,12 @@ class LanguageModels:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = ORDER, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModels:
-    """Fit one model per language on about ``sample`` different texts of each; a fifth of them only calibrate.
+    """Fit one model per language on about ``sample`` different texts of each, or all it has; a fifth of them only calibrate.
 
-    Rows with a null text or language do not count.
+    Rows with a null text or language do not count, and copies of a text count once.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()}
     chosen = F.lit(False)
     for name, size in sizes.items():
         chosen = chosen | ((F.col("lang") == name) & (hash_share("text") < min(1.0, sample / size)))

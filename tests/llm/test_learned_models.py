@@ -22,6 +22,12 @@ def test_languages_of_odd_texts(docs):
     assert all(0 <= r.score <= 1 for r in rows) and [r.rejected for r in rows if r.doc_id > 2] == [True] * 3
 
 
+def test_languages_whose_texts_have_many_copies(spark):
+    copied = spark.range(10 * 20_000).selectExpr("concat('aba bab abba ', repeat('ab', id % 10)) text", "'xx' lang")
+    other = spark.range(100).selectExpr("concat('cdc dcd cddc ', repeat('cd', id)) text", "'yy' lang")
+    assert language_id.train(copied.union(other)).languages == ["xx", "yy"]
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
