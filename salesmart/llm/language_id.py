@@ -4,7 +4,7 @@ Each language gets an interpolated Kneser-Ney model over letters (other characte
 fitted on a bounded sample of labelled texts. The models are merged into sorted arrays of n-gram hashes
 with one column of log probabilities per language, so a text is scored for every language in one pass. The
 language with the lowest cross-entropy per character wins. A text that fits even its best language worse
-than the calibration texts did is marked as rejected.
+than nearly all of that language's own texts fit a model of the others is marked as rejected.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from .batches import hash_share, id_remainder, read_table, text_chunks
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
+SLACK = 8.0  # the fit of short texts varies more
+FOLDS = 5
+MARGIN = 0.75  # texts in a language that was not learned fit about 1.7 worse than the worst twentieth, mixed ones up to 0.7
 UNSEEN_LOG = float(np.log(1e-5))
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,7 +102,8 @@ class LanguageModels:
                     values[:] = self.find(self.backoff[n], context)[0] + self.lower(n, suffix)
                 values[of, rows["lang"].map(column).to_numpy()] = rows["value"].to_numpy()
                 to[n] = keys, values.astype(np.float32)
-        self.limits = np.full(len(self.languages), -np.inf)
+        limits = fitted[fitted["kind"] == 0].set_index("lang")["value"]
+        self.limits = limits.reindex(self.languages).fillna(-np.inf).to_numpy(float)
 
     @staticmethod
     def find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,17 +133,6 @@ class LanguageModels:
         starts = np.cumsum(chars) - chars
         return np.add.reduceat(total, starts, axis=0, dtype=np.float64) / chars[:, None], chars
 
-    def calibrate(self, texts: list[str], slack: float = 8.0) -> None:
-        """Set each language's rejection limit just below the worst fit among texts that are not in the models."""
-        self.slack = slack
-        for _, chunk in text_chunks(pd.Series(texts, dtype=object)):
-            fit, chars = self.fit_of(chunk)
-            best = fit.argmax(1)
-            for lang in range(len(self.languages)):
-                own = (fit.max(1) + slack / np.sqrt(chars))[best == lang]
-                if len(own):
-                    self.limits[lang] = min(self.limits[lang] if np.isfinite(self.limits[lang]) else np.inf, own.min() - 0.5)
-
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         out = []
         for _, chunk in text_chunks(texts):
@@ -153,13 +146,30 @@ class LanguageModels:
                 odds = np.exp((fit - fit.max(1, keepdims=True)) * np.sqrt(chars)[:, None])
                 rows.loc[known, "lang_pred"] = np.array(self.languages, object)[best]
                 rows.loc[known, "score"] = 1 / odds.sum(1)
-                rows.loc[known, "rejected"] = fit.max(1) + self.slack / np.sqrt(chars) < self.limits[best]
+                rows.loc[known, "rejected"] = fit.max(1) + SLACK / np.sqrt(chars) < self.limits[best]
             out.append(rows)
         return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"lang_pred": [], "score": [], "rejected": []})
 
 
+def rejection_limit(texts: list[str], order: int) -> float:
+    """A fit just below that of nearly all texts of a language under models that have not seen them.
+
+    A fifth of the texts is set aside for this; where that gives few, every fifth takes its turn. The worst
+    texts do not count, as some may be junk or in another language. A single text sets no limit.
+    """
+    fits = []
+    for fold in range(FOLDS if len(texts) < 20 * FOLDS else 1):
+        held, others = texts[fold::FOLDS], [t for i, t in enumerate(texts) if i % FOLDS != fold]
+        if held and others:
+            model = LanguageModels(fit_language(others, order).assign(lang=""), order)
+            for _, chunk in text_chunks(held):
+                fit, chars = model.fit_of(chunk)
+                fits.append(fit[:, 0] + SLACK / np.sqrt(chars))
+    return float(np.quantile(np.concatenate(fits), 0.05, method="higher")) - MARGIN if fits else -np.inf
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = ORDER, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModels:
-    """Fit one model per language on about ``sample`` different texts of each, or all it has; a fifth of them only calibrate.
+    """Fit one model per language on about ``sample`` different texts of each, or all it has.
 
     Rows with a null text or language do not count, and copies of a text count once.
     """
@@ -169,20 +179,16 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", order: in
     for name, size in sizes.items():
         chosen = chosen | ((F.col("lang") == name) & (hash_share("text") < min(1.0, sample / size)))
     rows = rows.where(chosen).dropDuplicates(["lang", "text"])
-    part = F.pmod(F.xxhash64("text", F.lit("part")), F.lit(5))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        texts = [t for t in map(letters, pdf["text"].sort_values()) if t]
+        texts = [t for t in map(letters, pdf.sort_values(["place", "text"])["text"]) if t]
         if not texts:
             return pd.DataFrame(columns=["lang", "kind", "gram", "context", "suffix", "value"])
-        return fit_language(texts, order).assign(lang=pdf["lang"].iloc[0])[["lang", "kind", "gram", "context", "suffix", "value"]]
-
-    alone = len(sizes) and min(sizes.values()) < 20  # too few texts to set some aside
-    fitted = (rows if alone else rows.where(part > 0)).groupBy("lang").applyInPandas(fit, MODEL_SCHEMA).toPandas()
-    models = LanguageModels(fitted, order)
-    held = [t for t in (letters(r["text"]) for r in rows.where(part == 0).select("text").toLocalIterator()) if t]
-    models.calibrate(held)
-    return models
+        limit = pd.DataFrame({"kind": [0], "gram": 0, "context": 0, "suffix": 0, "value": rejection_limit(texts, order)})
+        return pd.concat([fit_language(texts, order), limit]).assign(lang=pdf["lang"].iloc[0])[["lang", "kind", "gram", "context", "suffix", "value"]]
+
+    fitted = rows.withColumn("place", F.xxhash64("text", F.lit("place"))).groupBy("lang").applyInPandas(fit, MODEL_SCHEMA).toPandas()
+    return LanguageModels(fitted, order)
 
 
 def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ def test_languages_whose_texts_have_many_copies(spark):
     assert language_id.train(copied.union(other)).languages == ["xx", "yy"]
 
 
+def test_rejection_of_a_language_not_learned(docs):
+    pick = random.Random(8)
+    # made-up languages, each with syllables of its own
+    syllables = {"xx": "ba be bi lo la lu ma mi".split(), "yy": [a + b + c for a in "tkdpr" for b in "oiea" for c in "rnsk"], "other": "ab eb ib ol al ul ik ir".split()}
+    text = lambda k: " ".join("".join(pick.choices(syllables[k], k=pick.randint(1, 4))) for _ in range(40))
+    junk = ["".join(pick.choices("abilomuqz", k=300)) for _ in range(6)]  # made up, under a wrong label
+    new = docs([(i, text(k), k) for k in syllables for i in range(30)], "doc_id long, text string, lang string")
+    for rare, wrong in ((8, []), (40, junk)):
+        table = docs([(text("xx"), "xx") for _ in range(300)] + [(t, "xx") for t in wrong] + [(text("yy"), "yy") for _ in range(rare)], "text string, lang string")
+        found = language_id.identify(new, language_id.train(table)).collect()
+        assert [(r.lang, r.lang_pred) for r in found if r.rejected != (r.lang == "other")] == []
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
