@@ -23,7 +23,7 @@ SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
 SLACK = 8.0  # the fit of short texts varies more
 FOLDS = 5
-MARGIN = 0.75  # texts in a language that was not learned fit about 1.7 worse than the worst twentieth, mixed ones up to 0.7
+MARGIN = 0.75  # most texts in a language that was not learned fit 1.4 or more below the worst twentieth, mixed ones up to 0.7
 UNSEEN_LOG = float(np.log(1e-5))
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
