@@ -29,7 +29,7 @@ from .word_hashes import mix, powers, run_hashes
 LONGEST = 5
 MIN_COUNT = 100
 SHARDS = 8
-CHARS_PER_SLICE = 6_000_000  # of a shard; each slice of its hashes is summed in a task of its own
+CHARS_PER_SLICE = 3_000_000  # of a shard; each slice of its hashes is summed in a task of its own
 SLICES_PER_FILE = 64
 KEY_BITS = 48
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
@@ -70,7 +70,7 @@ def phrases_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tupl
     """The phrases of each chunk of (lang, text) rows."""
     for batch in batches:
         languages = batch.column(0).to_pylist()
-        for start, chunk in text_chunks(batch.column(1).to_pylist(), 1 << 22):
+        for start, chunk in text_chunks(batch.column(1).to_pylist(), 3 << 20):
             texts = defaultdict(list)
             for language, text in zip(languages[start:], chunk):
                 texts[language].append(text)
