@@ -679,7 +679,48 @@ SELECT product_a, product_b, pair_orders, a.orders AS orders_a, b.orders AS orde
 FROM pairs JOIN totals a ON a.product_id = product_a JOIN totals b ON b.product_id = product_b, size""")
 
 
+LANDED = ("order_snapshots", "order_line_snapshots", "status_history", "customer_snapshots", "product_snapshots", "supplier_snapshots")
+
+
+def _state(table: str, cutoff: str = "9999-12-31") -> str:
+    """A table of the warehouse as it was when only the rows loaded before a time had landed."""
+    landed = ", ".join(f"{t} AS (SELECT * FROM {t} WHERE etl_loaded_at < TIMESTAMP '{cutoff}')" for t in LANDED)
+    return f"(WITH {landed}, {WAREHOUSE_CTES.strip().removeprefix('WITH')} SELECT * FROM {table})"
+
+
+def _part(name: str, table: str, columns: str) -> str:
+    """Orders with a row of one part that only one of the two states has."""
+    old, new = (f"(SELECT {columns}, count(*) AS times FROM {_state(table, *cutoff)} WHERE order_id IS NOT NULL GROUP BY ALL)" for cutoff in (("2024-07-01",), ()))
+    return f"SELECT DISTINCT order_id, '{name}' AS part FROM (({old} EXCEPT {new}) UNION ALL ({new} EXCEPT {old}))"
+
+
+CHANGED_ORDERS_SQL = f"""WITH parts AS (
+  {_part("header", "clean_orders", "* EXCLUDE (source_updated_at)")} UNION ALL
+  {_part("lines", "clean_order_lines", "* EXCLUDE (source_updated_at)")} UNION ALL
+  {_part("history", "clean_status_history", "* EXCLUDE (source_updated_at)")}),
+old AS (SELECT order_id FROM {_state("clean_orders", "2024-07-01")}), new AS (SELECT order_id FROM {_state("clean_orders")})
+SELECT p.order_id, CASE WHEN any_value(o.order_id) IS NULL AND any_value(n.order_id) IS NOT NULL THEN 'new'
+    WHEN any_value(o.order_id) IS NOT NULL AND any_value(n.order_id) IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  bool_or(part = 'header') AS header_changed, bool_or(part = 'lines') AS lines_changed, bool_or(part = 'history') AS history_changed
+FROM parts p LEFT JOIN old o ON o.order_id = p.order_id LEFT JOIN new n ON n.order_id = p.order_id GROUP BY p.order_id"""
+
+
+def _sales_lines(*cutoff: str) -> str:
+    return f"""(SELECT l.order_id, l.row_id, c.customer_id, p.product_id,
+    md5(concat_ws('|', o.country, o.region, o.state, o.city, o.postal_code)) AS geography_hash, o.order_date, o.ship_date, o.current_status, o.ship_mode,
+    l.quantity, l.discount AS discount_rate, l.sales AS sales_amount, l.unit_price AS unit_price_amount, l.cost AS cost_amount, l.profit AS profit_amount
+  FROM {_state("clean_order_lines", *cutoff)} l JOIN {_state("clean_orders", *cutoff)} o ON o.order_id = l.order_id
+  LEFT JOIN {_state("clean_customers", *cutoff)} c ON c.customer_id = o.customer_id LEFT JOIN {_state("clean_products", *cutoff)} p ON p.product_id = l.product_id)"""
+
+
+INCREMENTAL_SALES_LOAD_SQL = f"""WITH old AS {_sales_lines("2024-07-01")}, new AS {_sales_lines()}
+SELECT n.*, CASE WHEN o.row_id IS NULL THEN 'insert' WHEN o = n THEN 'unchanged' ELSE 'update' END AS action
+FROM new n LEFT JOIN old o ON o.order_id = n.order_id AND o.row_id = n.row_id
+UNION ALL SELECT o.*, 'keep' FROM old o ANTI JOIN new n ON o.order_id = n.order_id AND o.row_id = n.row_id"""
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "changed_orders": CHANGED_ORDERS_SQL, "incremental_sales_load": INCREMENTAL_SALES_LOAD_SQL,
     "sales_cube": SALES_CUBE_SQL, "product_affinity": PRODUCT_AFFINITY_SQL,
     "supplier_performance": SUPPLIER_PERFORMANCE_SQL, "supplier_lead_time_performance": SUPPLIER_LEAD_TIME_PERFORMANCE_SQL,
     "replenishment_plan": REPLENISHMENT_PLAN_SQL, "monthly_customer_retention": MONTHLY_CUSTOMER_RETENTION_SQL,
