@@ -719,7 +719,33 @@ FROM new n LEFT JOIN old o ON o.order_id = n.order_id AND o.row_id = n.row_id
 UNION ALL SELECT o.*, 'keep' FROM old o ANTI JOIN new n ON o.order_id = n.order_id AND o.row_id = n.row_id"""
 
 
+ROLLING_ACTIVITY_SQL = _q("""SELECT d.full_date, w.window_days, count(DISTINCT f.customer_key) AS customers, count(DISTINCT f.order_id) AS orders,
+  CAST(coalesce(sum(f.sales_amount), 0) AS DOUBLE) AS revenue
+FROM (SELECT CAST(unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY)) AS DATE) AS full_date
+      FROM fact_sales JOIN dim_date ON order_date_key = date_key) d
+CROSS JOIN (VALUES (30), (60), (90)) w(window_days)
+LEFT JOIN (SELECT full_date, f.* FROM fact_sales f JOIN dim_date ON order_date_key = date_key) f
+  ON f.full_date BETWEEN d.full_date - w.window_days AND d.full_date GROUP BY ALL""")
+SEGMENT_SALES_HISTORY_SQL = _q(f""", history AS ({CUSTOMER_SCD2_HISTORY_SQL})
+SELECT CAST(year(o.order_date) AS INTEGER) AS year,
+  CASE WHEN o.order_date IS NOT NULL THEN coalesce(
+    (SELECT max_by(struct_pack(s := h.segment), h.valid_from) FROM history h WHERE h.customer_id = c.customer_id AND h.valid_from < o.order_date + INTERVAL 1 DAY),
+    (SELECT min_by(struct_pack(s := h.segment), h.valid_from) FROM history h WHERE h.customer_id = c.customer_id)).s END AS segment_then,
+  c.segment AS segment_now, count(DISTINCT c.customer_id) AS customers, count(DISTINCT f.order_id) AS orders,
+  CAST(coalesce(sum(f.sales_amount), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(f.profit_amount), 0) AS DOUBLE) AS profit
+FROM fact_sales f JOIN dim_customer c ON c.customer_key = f.customer_key JOIN clean_orders o ON o.order_id = f.order_id GROUP BY ALL""")
+LOAD_RECONCILIATION_SQL = _q(f""", landed AS (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY updated_at DESC NULLS LAST, etl_loaded_at DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in SCHEMAS["order_line_snapshots"].fieldNames())}) AS place FROM order_line_snapshots)
+SELECT l.etl_run_id, CASE WHEN l.row_id IS NULL THEN 'no_id' WHEN place > 1 THEN 'superseded' WHEN o.ship_date < o.order_date THEN 'rejected_order'
+    WHEN o.order_id IS NULL THEN 'unknown_order' ELSE 'loaded' END AS outcome,
+  count(*) AS line_count, CAST(coalesce(sum(sales), 0) AS DOUBLE) AS sales_amount
+FROM landed l LEFT JOIN dedup_orders o ON o.order_id = l.order_id GROUP BY ALL""")
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "rolling_activity": ROLLING_ACTIVITY_SQL, "segment_sales_history": SEGMENT_SALES_HISTORY_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "changed_orders": CHANGED_ORDERS_SQL, "incremental_sales_load": INCREMENTAL_SALES_LOAD_SQL,
     "sales_cube": SALES_CUBE_SQL, "product_affinity": PRODUCT_AFFINITY_SQL,
     "supplier_performance": SUPPLIER_PERFORMANCE_SQL, "supplier_lead_time_performance": SUPPLIER_LEAD_TIME_PERFORMANCE_SQL,

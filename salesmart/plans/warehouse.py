@@ -227,15 +227,14 @@ def run_date(wh: Warehouse, as_of=None) -> dt.date:
     return wh.as_of if as_of is None else as_date(as_of)
 
 
-def folder_state(spark: SparkSession, folder: str) -> tuple[int, int, int]:
-    """Number, bytes and latest change of the files in a folder, to notice new data."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
-    number = size = latest = 0
-    while files.hasNext():
-        file = files.next()
-        number, size, latest = number + 1, size + file.getLen(), max(latest, file.getModificationTime())
-    return number, size, latest
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A hash of the names, sizes and times of the tables in a folder and of their files, to notice new data.
+
+    The files are listed in one call outside Python, whatever their number.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/{*,*/*,*/*/*}")
+    return hash(jvm.java.util.Arrays.toString(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)))
 
 
 _BUILDS: list[tuple[SparkSession, object, dt.date, Warehouse]] = []
