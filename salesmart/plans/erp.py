@@ -222,17 +222,6 @@ def supplier_list(spark: SparkSession, source, as_of=None) -> DataFrame:
     return paged.select("position", *s.columns)
 
 
-def role_permissions(roles: DataFrame, role_permission: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Each role with the sorted distinct names of its permissions (an empty list when it has none).
-
-    ``roles(role_id, role_name)``, ``role_permission(role_id, permission_id)``, ``permissions(permission_id, name)``.
-    """
-    named = role_permission.join(permissions, "permission_id").select("role_id", F.col("name").alias("permission"))
-    agg = named.groupBy("role_id").agg(F.array_sort(F.collect_set("permission")).alias("permissions"))
-    return roles.join(agg, "role_id", "left").select(
-        "role_id", "role_name", F.coalesce("permissions", F.array().cast("array<string>")).alias("permissions"))
-
-
 def order_cycle_times(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Per order: when it first reached each workflow status, and the hours from draft to shipping and closing.
 

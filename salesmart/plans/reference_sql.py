@@ -743,7 +743,60 @@ SELECT l.etl_run_id, CASE WHEN l.row_id IS NULL THEN 'no_id' WHEN place > 1 THEN
 FROM landed l LEFT JOIN dedup_orders o ON o.order_id = l.order_id GROUP BY ALL""")
 
 
+ACCESS = """WITH users AS (SELECT * FROM access_records WHERE record_type = 'user' AND user_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY record_id DESC) = 1),
+roles AS (SELECT * FROM access_records WHERE record_type = 'role' AND role_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY role_id ORDER BY record_id DESC) = 1),
+rights AS (SELECT * FROM access_records WHERE record_type = 'permission' AND permission_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY permission_id ORDER BY record_id DESC) = 1),
+granted AS (SELECT r.role_id, r.role_code, p.permission_code FROM access_records l JOIN roles r ON r.role_id = l.role_id JOIN rights p ON p.permission_id = l.permission_id
+            WHERE l.record_type = 'role_permission')
+"""
+ROLE_PERMISSIONS_SQL = ACCESS + """SELECT r.role_id, r.role_code, r.role_name, coalesce(list_sort(list(DISTINCT g.permission_code) FILTER (g.permission_code IS NOT NULL)), []) AS permissions
+FROM roles r LEFT JOIN granted g ON g.role_id = r.role_id GROUP BY ALL"""
+ACCESS_REVIEW_SQL = ACCESS + """, held AS (
+  SELECT u.user_id, g.permission_code, coalesce(list_sort(list(DISTINCT g.role_code) FILTER (g.role_code IS NOT NULL)), []) AS roles
+  FROM access_records l JOIN users u ON u.user_id = l.user_id JOIN granted g ON g.role_id = l.role_id
+  WHERE l.record_type = 'user_role' AND (g.permission_code IN ('orders.transition', 'users.manage')
+    OR regexp_full_match(g.permission_code, '(order|product|customer|supplier)s[.](create|update|delete)')) GROUP BY ALL),
+used AS (SELECT actor_user_id AS user_id, code AS permission_code, count(*) AS uses, max(created_at) AS last_used FROM (
+    SELECT *, CASE WHEN entity_type = 'user' THEN 'users.manage' WHEN entity_type = 'order' AND action = 'status_change' THEN 'orders.transition'
+      WHEN entity_type IN ('order', 'product', 'customer', 'supplier') AND action IN ('create', 'update', 'delete') THEN entity_type || 's.' || action END AS code
+    FROM audit_trail) WHERE actor_user_id IS NOT NULL AND code IS NOT NULL GROUP BY ALL)
+SELECT user_id, permission_code, u.username, u.is_active, coalesce(roles, []) AS roles, coalesce(uses, 0) AS uses, last_used,
+  CASE WHEN roles IS NULL THEN 'not granted' WHEN uses IS NULL THEN 'unused' ELSE 'in use' END AS finding
+FROM held FULL JOIN used USING (user_id, permission_code) LEFT JOIN users u USING (user_id)"""
+
+
+def _last_lines(feed: str, key: str) -> str:
+    """The last line of each key, trimmed, with empty values as NULL."""
+    values = ", ".join(f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '') AS {c}" for c in SCHEMAS[feed].fieldNames() if c != "line_no")
+    return f"(SELECT * FROM (SELECT line_no, {values} FROM {feed}) WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY line_no DESC) = 1)"
+
+
+def _number(c: str, kind: str) -> str:
+    digits = f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN {c} END"
+    return f"TRY_CAST(trunc(TRY_CAST({digits} AS DECIMAL(38, 10))) AS INTEGER)" if kind == "INTEGER" else f"TRY_CAST({digits} AS {kind})"
+
+
+IMPORT_CUSTOMER_FEED_SQL = f"""SELECT customer_id, customer_name, segment, city, state, region, gender, {_number("age", "INTEGER")} AS age, email,
+  CASE WHEN regexp_full_match(registration_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(registration_date AS DATE) END AS registration_date,
+  {_number("total_sales", "DECIMAL(14, 2)")} AS total_sales, {_number("total_profit", "DECIMAL(14, 2)")} AS total_profit,
+  {_number("total_orders", "INTEGER")} AS total_orders, {_number("average_order_value", "DECIMAL(14, 2)")} AS average_order_value,
+  customer_segment_score, customer_name IS NOT NULL AS accepted FROM {_last_lines("customer_feed", "customer_id")}"""
+IMPORT_PRODUCT_FEED_SQL = f"""SELECT *, product_name IS NOT NULL AND coalesce(unit_cost >= 0, TRUE) AND coalesce(unit_price >= 0, TRUE) AND coalesce(stock_quantity >= 0, TRUE) AS accepted
+FROM (SELECT product_id, product_name, category, sub_category, {_number("unit_cost", "DECIMAL(14, 4)")} AS unit_cost, {_number("stock_quantity", "INTEGER")} AS stock_quantity,
+  supplier_id, {_number("unit_price", "DECIMAL(14, 4)")} AS unit_price, {_number("total_units_sold", "INTEGER")} AS total_units_sold,
+  {_number("margin_percentage", "DECIMAL(8, 4)")} AS margin_percentage FROM {_last_lines("product_feed", "product_id")})"""
+IMPORT_STATUS_FEED_SQL = r"""WITH lines AS (
+  SELECT line_no, nullif(trim(order_id), '') AS order_id, nullif(trim(status), '') AS status, nullif(trim(updated_by), '') AS updated_by,
+    CASE WHEN regexp_full_match(trim(status_date), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN TRY_CAST(trim(status_date) AS TIMESTAMP) END AS status_date
+  FROM order_status_feed),
+steps AS (SELECT order_id, status, status_date, arg_max(struct_pack(v := updated_by), line_no).v AS updated_by, min(line_no) AS first_line FROM lines
+  WHERE status IS NOT NULL AND status_date IS NOT NULL AND order_id IN (SELECT trim(order_id) FROM transaction_feed WHERE trim(order_id) <> '') GROUP BY ALL)
+SELECT order_id, status, status_date, updated_by, row_number() OVER (PARTITION BY order_id ORDER BY status_date DESC, first_line DESC) = 1 AS is_current FROM steps"""
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "role_permissions": ROLE_PERMISSIONS_SQL, "access_review": ACCESS_REVIEW_SQL, "import_customer_feed": IMPORT_CUSTOMER_FEED_SQL,
+    "import_product_feed": IMPORT_PRODUCT_FEED_SQL, "import_status_feed": IMPORT_STATUS_FEED_SQL,
     "rolling_activity": ROLLING_ACTIVITY_SQL, "segment_sales_history": SEGMENT_SALES_HISTORY_SQL,
     "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "changed_orders": CHANGED_ORDERS_SQL, "incremental_sales_load": INCREMENTAL_SALES_LOAD_SQL,

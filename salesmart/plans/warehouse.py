@@ -227,14 +227,15 @@ def run_date(wh: Warehouse, as_of=None) -> dt.date:
     return wh.as_of if as_of is None else as_date(as_of)
 
 
-def folder_state(spark: SparkSession, folder: str) -> int:
-    """A hash of the names, sizes and times of the tables in a folder and of their files, to notice new data.
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Number and bytes of the files in a folder of tables, and when each table last changed, to notice new data.
 
-    The files are listed in one call outside Python, whatever their number.
+    The files are counted in one call outside Python, whatever their number.
     """
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/{*,*/*,*/*/*}")
-    return hash(jvm.java.util.Arrays.toString(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    total = fs.getContentSummary(path)
+    return total.getFileCount(), total.getLength(), tuple(table.getModificationTime() for table in fs.listStatus(path))
 
 
 _BUILDS: list[tuple[SparkSession, object, dt.date, Warehouse]] = []

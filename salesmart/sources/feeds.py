@@ -114,8 +114,7 @@ def parse_customers(feed: DataFrame) -> DataFrame:
         parse_int_truncated("age").alias("age"), "email", parse_iso_date("registration_date").alias("registration_date"),
         parse_decimal("total_sales", 14, 2).alias("total_sales"), parse_decimal("total_profit", 14, 2).alias("total_profit"),
         parse_int_truncated("total_orders").alias("total_orders"),
-        parse_decimal("average_order_value", 14, 2).alias("average_order_value"),
-        parse_decimal("customer_segment_score", 14, 2).alias("customer_segment_score"))
+        parse_decimal("average_order_value", 14, 2).alias("average_order_value"), "customer_segment_score")
 
 
 PRODUCT_FEED_COLUMNS = ["product_id", "product_name", "category", "sub_category", "unit_cost", "stock_quantity",
@@ -133,8 +132,17 @@ def parse_products(feed: DataFrame) -> DataFrame:
 
 
 def parse_order_status(feed: DataFrame) -> DataFrame:
-    """Typed status rows: one per (order, status, status time), the last line's ``updated_by`` winning."""
-    t = trimmed(feed).withColumn("status_date", F.try_to_timestamp(F.col("status_date")))
-    t = t.where(F.col("order_id").isNotNull())
-    w = latest_per_key(t, ["order_id", "status", "status_date"], [("line_no", "last")], drop_null_keys=False)
-    return w.select("order_id", "status", "status_date", "updated_by")
+    """Typed status lines. A date must be written ``yyyy-mm-dd``, with or without ``hh:mm:ss``, and exist, or else is NULL."""
+    written = F.col("status_date").rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
+    return trimmed(feed).withColumn("status_date", F.when(written, F.col("status_date").try_cast("timestamp_ntz")))
+
+
+def status_steps(lines: DataFrame) -> DataFrame:
+    """One row per (order, status, status time) with the last line's ``updated_by``; ``is_current`` marks each order's latest step.
+
+    A repeated step keeps its place in the history, so among steps of one time the one that was first named last is current.
+    """
+    steps = lines.groupBy("order_id", "status", "status_date").agg(F.max_by("updated_by", "line_no").alias("updated_by"), F.min("line_no").alias("first_line"))
+    latest = steps.groupBy("order_id").agg(F.max(F.struct("status_date", "first_line")).alias("latest"))
+    marked = steps.join(latest, "order_id").withColumn("is_current", F.col("first_line") == F.col("latest.first_line"))
+    return marked.select("order_id", "status", "status_date", "updated_by", "is_current")

@@ -60,6 +60,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("audit_id", L), ("entity_type", S), ("entity_id", S), ("action", S), ("before_state", S),
         ("after_state", S), ("actor_user_id", L), ("actor_username", S), ("request_id", S),
         ("source_service", S), ("created_at", TS)),
+    "customer_feed": _schema(
+        ("line_no", L), ("customer_id", S), ("customer_name", S), ("segment", S), ("city", S), ("state", S), ("region", S),
+        ("gender", S), ("age", S), ("email", S), ("registration_date", S), ("total_sales", S), ("total_profit", S),
+        ("total_orders", S), ("average_order_value", S), ("customer_segment_score", S)),
+    "product_feed": _schema(
+        ("line_no", L), ("product_id", S), ("product_name", S), ("category", S), ("sub_category", S), ("unit_cost", S),
+        ("stock_quantity", S), ("supplier_id", S), ("unit_price", S), ("total_units_sold", S), ("margin_percentage", S)),
+    "order_status_feed": _schema(
+        ("line_no", L), ("order_id", S), ("status", S), ("status_date", S), ("updated_by", S)),
+    "access_records": _schema(
+        ("record_id", L), ("record_type", S), ("user_id", L), ("role_id", L), ("permission_id", L), ("username", S),
+        ("full_name", S), ("is_active", B), ("role_code", S), ("role_name", S), ("permission_code", S),
+        ("permission_name", S), ("created_at", TS), ("updated_at", TS)),
 }
 
 ORDER_HEADER = T.StructType([

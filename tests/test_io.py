@@ -101,13 +101,8 @@ def test_other_feed_parsers(spark):
     st = spark.createDataFrame([(1, "O1", "Shipped", "2024-01-02 10:00:00", "a"), (2, "O1", "Shipped", "2024-01-02 10:00:00", "b"),
                                 (3, "O1", "Draft", "", "c"), (4, "", "Draft", "2024-01-01", "d")],
                                "line_no long, order_id string, status string, status_date string, updated_by string")
-    got = sorted((r.status, r.updated_by) for r in feeds.parse_order_status(st).collect())
-    assert got == [("Draft", "c"), ("Shipped", "b")]
-
-
-def test_role_permissions(spark):
-    roles = spark.createDataFrame([(1, "admin"), (2, "viewer")], "role_id int, role_name string")
-    rp = spark.createDataFrame([(1, 10), (1, 11), (1, 10)], "role_id int, permission_id int")
-    perms = spark.createDataFrame([(10, "orders.read"), (11, "audit.read")], "permission_id int, name string")
-    got = {r.role_name: r.permissions for r in erp.role_permissions(roles, rp, perms).collect()}
-    assert got == {"admin": ["audit.read", "orders.read"], "viewer": []}
+    lines = feeds.parse_order_status(st)
+    assert sorted((r.line_no, str(r.status_date)) for r in lines.collect()) == [
+        (1, "2024-01-02 10:00:00"), (2, "2024-01-02 10:00:00"), (3, "None"), (4, "2024-01-01 00:00:00")]
+    got = [(r.status, r.updated_by, r.is_current) for r in feeds.status_steps(lines.where("order_id is not null and status_date is not null")).collect()]
+    assert got == [("Shipped", "b", True)]
