@@ -1,61 +1,56 @@
 """Exact top-k inner products by aggregating sorted lists without random access.
 
-Vectors are dealt into blocks, and every block of queries meets every block of candidates in a task of its
-own. There each component's values form a sorted list. A query reads all lists from their best end, and for
-every vector met so far keeps the lowest and the highest score that is still possible. It stops when nothing
-outside the k best lower bounds can reach them; then the scores of what is left are completed. The best of
-each block are merged at the end.
+The queries are written once to the shared folder, where every worker maps them into memory; the candidates stay
+where they are. A worker sorts each component of its candidates into a list. All queries read the lists from their
+best ends at the same pace, and every candidate has a lowest and a highest score that are still possible. A query
+stops when few candidates can reach its k best lower bounds; their scores are then completed. The best of each
+worker are merged at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from .batches import read_table, written
+from .shared_arrays import map_array, save_array
 
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
-STEPS = 6  # parts in which the lists are read
-
+QUERY_BLOCK = 256
+CANDIDATE_BLOCK = 32768
+DEPTHS = (0.5, 1.0)  # shares of the lists after which queries may stop
 
-def top_of_block(vectors: np.ndarray, lists: np.ndarray, query: np.ndarray, tie: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of a block's k best vectors; equal scores go to the smaller ``tie``.
 
-    ``lists`` has for each component the places of the vectors by rising value.
-    """
-    n = len(vectors)
-    used = np.flatnonzero(query)
-    low, high = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    # before anything is read, every component may lie anywhere between the ends of its list
-    ends = np.sort(np.stack([vectors[lists[0, used], used], vectors[lists[-1, used], used]]) * query[used], axis=0)
-    low += ends[0].sum()
-    high += ends[1].sum()
-    frontier, left = ends[1].copy(), np.arange(n)
-    depth = np.linspace(0, n, STEPS + 1).astype(int)
-    for start, stop in zip(depth, depth[1:]):
-        for i, d in enumerate(used):
-            met = lists[start:stop, d] if query[d] < 0 else lists[n - stop : n - start, d][::-1]
-            if not len(met):
+def best_of_block(vectors: np.ndarray, queries: np.ndarray, tie: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query its number, and places and scores of the k best vectors; equal scores go to the smaller ``tie``."""
+    lists, left = np.sort(vectors, axis=0), np.arange(len(queries))
+    exact = np.abs(vectors).max(initial=0).astype(float) * np.abs(queries).max(initial=0) * max(1, queries.shape[1])
+    slack = exact * 1e-12 if exact >= 2**53 else 0  # scores up to 2^53 are exact in floating point
+    for depth in DEPTHS:
+        read = max(1, int(len(vectors) * depth))
+        top, bottom = lists[-read], lists[read - 1]
+        # positive components read their list from the top, negative ones from the bottom; what is unread lies beyond the last value read
+        parts = np.concatenate([np.maximum(queries[left], 0), np.minimum(queries[left], 0)], axis=1).T.astype(float)
+        high = np.concatenate([np.maximum(vectors, top), np.minimum(vectors, bottom)], axis=1).astype(float) @ parts
+        low = high if depth == 1 else np.concatenate([np.where(vectors >= top, vectors, lists[0]), np.where(vectors <= bottom, vectors, lists[-1])], axis=1).astype(float) @ parts
+        going = []
+        for i, query in enumerate(left):
+            bar = np.partition(low[:, i], -k)[-k] if len(vectors) > k else -np.inf
+            open_ = np.flatnonzero(high[:, i] >= bar - slack)
+            if depth < 1 and len(open_) > 4 * k:
+                going.append(query)
                 continue
-            score = vectors[met, d] * query[d]
-            low[met] += score - ends[0][i]
-            high[met] += score - frontier[i]
-            # whatever this list has not shown yet is no better than its last value
-            drop = frontier[i] - score[-1]
-            high -= drop
-            high[lists[:stop, d] if query[d] < 0 else lists[n - stop :, d]] += drop
-            frontier[i] = score[-1]
-        if n > k:
-            bar = np.partition(low, n - k)[n - k]
-            left = np.flatnonzero(high >= bar)
-            if len(left) <= 4 * k:
-                break
-    scores = vectors[left][:, used] @ query[used]
-    best = np.lexsort((tie[left], -scores))[:k]
-    return left[best], scores[best]
+            scores = vectors[open_] @ queries[query]
+            best = np.lexsort((tie[open_], -scores))[:k]
+            yield query, open_[best], scores[best]
+        left = np.array(going, int)
+        if not len(left):
+            return
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -64,29 +59,52 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "
     Vectors are arrays of long. Ties go to the smaller id. Rows with a null id, vector or component take no
     part. Every repeated row is a vector of its own; shorter vectors count as filled up with zeros.
     """
+    spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<bigint>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = written(rows.where("id is not null and v is not null and not exists(v, x -> x is null)").withColumn("row", F.monotonically_increasing_id()), "vectors")
-    sizes = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
-    blocks, query_blocks = 1 + sizes["n"] // CANDIDATE_BLOCK, 1 + sizes["q"] // QUERY_BLOCK
-    candidates = rows.select("id", "v", "row", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("c"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
-    queries = rows.where("asks").select("id", "v", "row", F.pmod(F.xxhash64("row"), F.lit(query_blocks)).cast("int").alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("c"))
-
-    def best(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(given):
-            width = max(map(len, (*asked["v"], *given["v"])))
-            q, x = (np.array([np.pad(v, (0, width - len(v))) for v in f["v"]], np.int64) for f in (asked, given))
-            lists, ids, own = np.argsort(x, axis=0, kind="stable"), given["id"].to_numpy(), given["row"].to_numpy()
-            for query, query_id, row in zip(q, asked["id"], asked["row"]):
-                at, scores = top_of_block(x, lists, query, ids, k + 1)  # one more, for the query itself
-                out.append(pd.DataFrame({"query_row": row, "query_id": query_id, "id": ids[at], "score": scores})[own[at] != row])
-        return pd.concat(out) if out else pd.DataFrame(columns=["query_row", "query_id", "id", "score"])
-
-    found = queries.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInPandas(best, "query_row long, query_id long, id long, score long")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "id")))
+    sizes = rows.agg(F.count_if("asks").alias("queries"), F.coalesce(F.max(F.size("v")), F.lit(0)).alias("width")).first()
+    width, blocks = sizes["width"], 1 + sizes["queries"] // QUERY_BLOCK
+    # one array of numbers for each row: its number, its id and its components
+    numbers = rows.select("asks", "row", F.concat(F.array("row", F.col("id").cast("long")), "v", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("v"))).alias("v"))
+    folder = new_run_dir(spark, "queries")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+
+    def save(block: pd.DataFrame) -> pd.DataFrame:
+        save_array(folder, f"queries-{block['block'].iloc[0]}", np.stack(block["v"]).astype(np.int64))
+        return block[["block"]].head(1)
+
+    asked = numbers.where("asks").select(F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"), "v")
+    saved = [r["block"] for r in asked.groupBy("block").applyInPandas(save, "block int").collect()]
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for given in candidate_blocks(batches, width + 2):
+            for block in saved:
+                queries = map_array(folder, f"queries-{block}", np.int64).reshape(-1, width + 2)
+                parts = [np.empty((0, 4), np.int64)]
+                for query, at, scores in best_of_block(given[:, 2:], queries[:, 2:], given[:, 1], k + 1):  # one more, for the query itself
+                    pairs = np.column_stack([np.broadcast_to(queries[query, :2], (len(at), 2)), given[at, 1], scores])
+                    parts.append(pairs[given[at, 0] != queries[query, 0]])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T.copy()], ["query_row", "query_id", "id", "score"])
+
+    best = numbers.select("v").mapInArrow(found, "query_row long, query_id long, id long, score long")
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+def candidate_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """Rows of numbers, in blocks of a bounded size."""
+    waiting, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), CANDIDATE_BLOCK):
+            waiting.append(batch.column(0).slice(start, CANDIDATE_BLOCK).flatten().to_numpy().reshape(-1, width))
+            size += len(waiting[-1])
+            if size >= CANDIDATE_BLOCK:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding, on components scaled to whole 1024ths."""
     rows = read_table(spark, data_dir, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")

@@ -40,6 +40,17 @@ def test_top_k_against_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_vectors_are_scaled_and_bad_ones_left_out(spark, tmp_path):
+    schema = "vec_id long, embedding array<float>"
+    rows = [(0, [0.5, -0.25]), (1, [1.0, 0.0]), (2, [-0.0001, 1.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, None), (6, [None, 1.0]), (100, [0.5])]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/some/embeddings.parquet")
+    found = topk_search.nearest_embeddings(spark, f"{tmp_path}/some").collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 1, 512 * 1024), (0, 2, 100, 512 * 512), (0, 3, 2, -512 - 256 * 1024), (100, 1, 1, 512 * 1024), (100, 2, 0, 512 * 512), (100, 3, 2, -512)]
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/embeddings.parquet")
+    assert topk_search.nearest_embeddings(spark, f"{tmp_path}/none").count() == 0
+
+
 def page(body, menu):
     return f"<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a href='/'>{menu}</a></nav><div class='cookie-notice'>We use cookies</div><article>{body}<div class='comments'><p>{menu} said</p></div></article><footer>{menu}</footer>"
 
