@@ -90,7 +90,9 @@ class LanguageModels:
 
     def __init__(self, fitted: pd.DataFrame, order: int):
         self.order, self.languages = order, sorted(fitted["lang"].unique())
-        self.grams, self.backoff = {}, {}
+        self.grams, self.backoff, self.limits = {}, {}, np.empty(0)
+        if not self.languages:  # nothing to learn from: every text is undetermined
+            return
         column = {lang: i for i, lang in enumerate(self.languages)}
         for n in range(1, order + 1):
             for kind, to in ((-n, self.backoff), (n, self.grams)):

@@ -50,13 +50,22 @@ class QualityModel:
         return (bad - good) / (bad + good)
 
     def calibrate(self, texts: list[str], labels: list[int]) -> None:
-        """Fit the logistic curve by Newton steps, with a weak pull to zero that keeps separable labels finite."""
+        """Fit the logistic curve by Newton steps, with a weak pull to zero that keeps separable labels finite.
+
+        A step that would fit worse is halved until it does not, so the steps cannot run past the best curve.
+        """
         x = np.column_stack([[self.difference(t) * 100 for t in texts], np.ones(len(texts))])
         y, w = np.array(labels, float), np.zeros(2)
+
+        def loss(w: np.ndarray) -> float:
+            return np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w)).sum() + 0.005 * w @ w
+
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (y - p) - 0.01 * w)
-            w += np.clip(step, -2, 2)
+            while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
+                step = step / 2
+            w += step
         self.slope, self.offset = float(w[0] * 100), float(w[1])
 
     def score(self, text: str | None) -> float:

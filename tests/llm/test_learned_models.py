@@ -69,3 +69,22 @@ def test_bigram_probabilities_sum_to_one(docs):
     ends = sum(10 ** model.score([w])["score"][0] for w in ["", *words, "unseen"])
     assert 0 < ends < 1 and np.isfinite(after("a", "b"))
     assert model.tokens == sum(len((t or "").split()) + 1 for t in texts)
+
+
+def test_languages_without_anything_to_learn_from(docs):
+    for rows in ([], [("some text", None), (None, "xx"), ("12", "xx")]):
+        models = language_id.train(docs(rows, "text string, lang string"))
+        found = language_id.identify(docs([(1, "some text"), (2, None)]), models).collect()
+        assert [(r.lang_pred, r.score, r.rejected) for r in found] == [("und", 0, True)] * 2
+
+
+def test_quality_curve_rises_with_few_or_one_sided_labels():
+    pick = random.Random(9)
+    # made-up texts: good ones in words, bad ones in noise
+    words = "the report shows how rising demand for energy changed prices across several markets last year".split()
+    good = [" ".join(pick.choices(words, k=60)) for _ in range(24)]
+    bad = ["".join(pick.choices("qxzjkvw#&%0123 ", k=300)) for _ in range(24)]
+    model = quality.QualityModel(*(quality.build_dictionary(t[:8]) for t in (good, bad)))
+    for n_good, n_bad in ((10, 10), (5, 1), (1, 5), (10, 0)):
+        model.calibrate(good[8:8 + n_good] + bad[8:8 + n_bad], [1] * n_good + [0] * n_bad)
+        assert model.score(good[-1]) > model.score(bad[-1]) and (model.score(good[-1]) > 0.5 or n_good < n_bad)
