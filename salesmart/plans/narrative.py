@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators.scalar import with_totals
 from ..operators.topk import top_k
+from ..session import cut_lineage, new_run_dir
+from ..sources.sinks import write_report
 from . import analytics as A
 from .warehouse import warehouse
 
@@ -169,14 +171,19 @@ def story(spark: SparkSession, source, as_of=None) -> DataFrame:
     return _numbered(out).select("position", "section", "text")
 
 
-def report(spark: SparkSession, source, run_ts: dt.datetime | None = None, as_of=None) -> DataFrame:
-    """One JSON document holding KPIs, insights, recommendations and story, named by run time."""
+def report(spark: SparkSession, source, run_ts: dt.datetime | None = None, as_of=None, folder: str | None = None) -> DataFrame:
+    """Publish KPIs, insights, recommendations and story as one JSON file named by run time, and return it.
+
+    Without a ``folder`` the file goes to a new one in the shared work folder.
+    """
     ts = run_ts or dt.datetime.now().replace(microsecond=0)
     k = _context(spark, source, as_of)["kpis"].select(F.struct("*").alias("kpis"))
     ins = insights(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("insights"))
     rec = recommendations(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("recommendations"))
     st = story(spark, source, as_of).agg(F.array_sort(F.collect_list(F.struct("*"))).alias("story"))
     doc = with_totals(with_totals(with_totals(k, ins), rec), st)
-    return doc.select(F.lit(ts).cast("timestamp_ntz").alias("run_ts"),
-                      F.lit(f"report_{ts:%Y%m%d_%H%M%S}.json").alias("file_name"),
-                      F.to_json(F.struct("kpis", "insights", "recommendations", "story")).alias("document"))
+    doc = cut_lineage(doc.select(F.lit(ts).cast("timestamp_ntz").alias("run_ts"),
+                                 F.lit(f"report_{ts:%Y%m%d_%H%M%S}.json").alias("file_name"),
+                                 F.to_json(F.struct("kpis", "insights", "recommendations", "story")).alias("document")))
+    write_report(doc, folder or new_run_dir(spark, "reports"))
+    return doc

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.versioned import fs_path
+
 
 def write_csv(df: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False) -> None:
     """Write a headed CSV result (values with commas, quotes or line breaks are quoted).
@@ -34,10 +36,20 @@ def write_audit_csv(lines: DataFrame, path: str, header: Sequence[str]) -> None:
 
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Write each report document as JSON text under ``folder/<file_name>``."""
-    for row in report.select("file_name").collect():
-        (report.where(F.col("file_name") == row["file_name"]).select("document").coalesce(1)
-         .write.mode("overwrite").text(f"{folder.rstrip('/')}/{row['file_name']}"))
+    """Write each report document, a few kilobytes long, as one JSON file ``folder/<file_name>``.
+
+    It is written under another name first, so that readers never find half a report.
+    """
+    for row in report.select("file_name", "document").collect():
+        fs, path = fs_path(report.sparkSession, f"{folder.rstrip('/')}/{row['file_name']}")
+        _, part = fs_path(report.sparkSession, f"{folder.rstrip('/')}/_{row['file_name']}")
+        out = fs.create(part, True)
+        try:
+            out.write(bytearray(row["document"].encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(part, path):
+            raise FileExistsError(f"{path} is there already")
 
 
 def read_results(spark, path: str, schema) -> DataFrame:

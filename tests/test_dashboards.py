@@ -3,7 +3,7 @@ import json
 from decimal import Decimal
 
 from helpers import T0, sources
-from salesmart.plans import dashboards
+from salesmart.plans import dashboards, narrative
 from salesmart.plans.warehouse import Warehouse
 
 STAMPS = {"updated_at": T0, "etl_loaded_at": T0}
@@ -26,3 +26,16 @@ def test_panels_of_the_tactical_and_operational_pages(spark):
     page = {r.panel: json.loads(r.payload) for r in dashboards.operational_dashboard(spark, wh).collect()}
     assert [(o["order_id"], o["total"]) for o in sorted(page["recent_orders"], key=lambda o: o["rank"])] == [("O2", 12), ("O1", 11), ("O0", 23)]
     assert page["counters"] == [{"orders_listed": 3, "low_stock_products": 2, "transition_kinds": 1, "active_regions": 1}]
+
+
+def test_the_report_is_published_as_one_file(spark, tmp_path):
+    tables = sources(
+        spark, order_snapshots=[{"order_id": "O1", "order_date": dt.date(2024, 3, 1)} | STAMPS],
+        order_line_snapshots=[{"row_id": 1, "order_id": "O1", "sales": Decimal(200), "profit": Decimal(50)} | STAMPS])
+    wh = Warehouse(spark, tables, "2024-06-01", materialize=False)
+    row = narrative.report(spark, wh, dt.datetime(2024, 6, 1, 7, 30), folder=str(tmp_path)).collect()[0]
+    assert row.file_name == "report_20240601_073000.json"
+    assert [f.name for f in tmp_path.iterdir() if not f.name.startswith(".")] == [row.file_name]
+    published = json.loads((tmp_path / row.file_name).read_text("utf-8"))
+    assert published == json.loads(row.document) and set(published) == {"kpis", "insights", "recommendations", "story"}
+    assert (published["kpis"]["revenue"], published["kpis"]["margin_pct"]) == (200, 25)
