@@ -73,12 +73,17 @@ def shared_tokens(lines: DataFrame, rarity: Column, shingle: int, similarity: fl
     return each.withColumn("low", F.min("line").over(same)).withColumn("high", F.max("line").over(same)).where("low < high").select("token", "line", "size", "place")
 
 
+def sets_of(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """The token sets of the given lines (a written table) only, so that the long sets of all others are not shuffled."""
+    return sets.join(broadcast_if_small(lines.select("line")), "line", "left_semi")
+
+
 def ordered_by_count(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(token, line, size, place, free, first) for the first tokens of the given lines, rarest among these lines first.
 
     ``free`` counts the tokens that another of the lines has too; the others come before them and are left out.
     """
-    each = sets.join(lines.select("line"), "line", "left_semi").select("line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    each = sets_of(lines, sets).select("line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     held = each.join(counts, "token").groupBy("line", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("held"))
     held = held.withColumn("free", F.size("held"))
@@ -89,6 +94,8 @@ def ordered_by_count(lines: DataFrame, sets: DataFrame, similarity: float) -> Da
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (line, earlier) whose token sets are similar enough."""
+    pairs = written(pairs, "pairs")
+    sets = sets_of(written(pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct(), "paired"), sets)
     both = pairs.join(sets.select("line", "tokens"), "line").join(sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("others")), "earlier")
     common = F.size(F.array_intersect("tokens", "others"))
     return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common)).select("line", "earlier")
@@ -107,8 +114,9 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     shared = written(shared_tokens(lines, rarity, shingle, similarity), "shared")
     known = shared.select("line").distinct().join(first, "line").select("line", "first.row", "first.no")
     known = broadcast_if_small(written(known, "known"))
-    once = lines.join(known, ["line", "row", "no"], "left_semi").select("line", "words").distinct()
-    sets = written(with_tokens(once, rarity, shingle), "sets")
+    sets = written(with_tokens(lines.join(known, ["line", "row", "no"], "left_semi"), rarity, shingle), "sets")
+    if sets.count() > known.count():  # documents that are repeated as a whole give their lines again
+        sets = written(sets.dropDuplicates(["line"]), "sets")
     # tokens that no other of these lines has can never be common
     alone = sets.select("line", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("line").alias("line"))
     alone = alone.where("n = 1").groupBy("line").agg(F.count("*").alias("alone"))
@@ -132,7 +140,7 @@ def repeated_lines(docs: DataFrame, id_column: str, text: str, shingle: int, sim
     pairs = candidates(shared.join(few, "token"), shared.join(few, "token")).union(candidates(in_crowd.drop("head"), heads)).distinct()
     similar = written(similar_pairs(pairs, sets, similarity).select("line").distinct(), "similar")
     # lines of a crowd that its earliest line did not settle are compared by the tokens that are rare within the crowds
-    crowd = written(ordered_by_count(in_crowd.select("line", "first").distinct(), sets, similarity), "crowd")
+    crowd = written(ordered_by_count(written(in_crowd.select("line", "first").distinct(), "crowded"), sets, similarity), "crowd")
     rest = similar_pairs(candidates(crowd.join(similar, "line", "left_anti"), crowd), sets, similarity).select("line").distinct()
     similar = similar.union(rest).distinct().withColumn("similar", F.lit(True))
 
