@@ -3,7 +3,7 @@
 Pages of a host share a template. The blocks of text of all its pages are aligned by their place in the tree:
 what most of the different articles say in the same place belongs to the template, what varies is article text.
 Every page is read without what the template repeats and without parts that are marked as menus, adverts,
-forms or comments. A host may have several layouts, so text is also compared among the pages whose longest
+forms or comments. Such a mark counts for nothing where the article itself lies in the marked element. A host may have several layouts, so text is also compared among the pages whose longest
 block lies in the same kind of element.
 """
 
@@ -23,24 +23,30 @@ from .batches import read_table, text_chunks, written
 from .word_hashes import run_hashes, word_hashes
 
 RUN = 4  # words; near copies of a text share most runs of this length
-PARSED = "layout long, texts array<string>, keys array<long>, runs array<long>, inside array<boolean>"
+PARSED = "layout long, texts array<string>, keys array<long>, runs array<long>, headings array<boolean>, inside array<boolean>"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-NOT_TEXT = frozenset("aside button canvas datalist dialog footer form head header iframe input label menu nav noscript object option script select style svg template textarea title".split())
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NOT_TEXT = frozenset("button canvas datalist head iframe input label noscript object option script select style svg template textarea title".split())
+FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# has-sidebar and no-sidebar tell what a page has, not what the element is
+MARKED = re.compile(r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)", re.I)
+HEADER = re.compile(r"header|masthead", re.I)
 NUMBER = re.compile(r"\d+")
 CLOSED_BY_OWN_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Node:
-    """An element: its kind (tag and class without numbers), whether it can hold article text, and its children and texts in order."""
+    """An element: its kind (tag and class without numbers), what marks it as something else than article text, and its children and texts in order."""
 
-    __slots__ = ("tag", "kind", "kept", "parts")
+    __slots__ = ("tag", "kind", "mark", "parts")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         marks = " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))
         self.tag, self.kind = tag, f"{tag}.{NUMBER.sub('', attributes.get('class') or '')}"
-        self.kept = tag not in NOT_TEXT and not (tag not in ("html", "body", "article", "main") and MARKED.search(marks))
+        found = MARKED.search(marks) if tag not in ("html", "body", "article", "main") else None
+        self.mark = tag if tag in FURNITURE else found.group() if found else ""
         self.parts: list[Node | str] = []
 
 
@@ -89,14 +95,59 @@ class Place(NamedTuple):
     around: bytes = b""
     article: bool = False
     main: bool = False
+    heading: bool = False
 
     def within(self, node: Node) -> Place:
         path = blake2b(self.path + node.kind.encode(), digest_size=8).digest()
-        return Place(path, self.path, self.article or node.tag == "article", self.main or node.tag == "main")
+        return Place(path, self.path, self.article or node.tag == "article", self.main or node.tag == "main", node.tag in HEADINGS)
+
+
+def marks_around_article(root: Node) -> tuple[set[Node], bool]:
+    """The marked elements that the article lies in, and whether the page's headline must be looked for in headers.
+
+    Most pages have their article, main element or headline outside all marked elements. In others, each text
+    belongs to the innermost marked element around it, and the one with the most text, links apart, holds the article.
+    """
+    around: dict[Node, Node | None] = {}
+    sizes: dict[Node | None, int] = {None: 0}
+    plain = headline = False
+    todo: list[tuple[Node, Node | None]] = [(root, None)]
+    while todo:
+        node, mark = todo.pop()
+        if node.mark:
+            around[node] = mark
+            mark = node
+        elif mark is None:
+            headline = headline or node.tag == "h1"
+            plain = plain or node.tag in ("article", "main", "h1")
+        for part in node.parts:
+            if isinstance(part, str):
+                sizes[mark] = sizes.get(mark, 0) + len(part.strip())
+            elif part.tag not in NOT_TEXT and part.tag != "a" and not COMMENTS.search(part.mark):
+                todo.append((part, mark))
+    holder = None if plain else max(sizes, key=sizes.__getitem__)
+    opened = set()
+    while holder is not None:
+        opened.add(holder)
+        holder = around[holder]
+    return opened, not headline
+
+
+def headlines(header: Node) -> list[Node]:
+    """The main headings in a header."""
+    found, todo = [], [header]
+    while todo:
+        node = todo.pop()
+        if node.tag == "h1":
+            found.append(node)
+        elif node.tag not in NOT_TEXT:
+            todo += [p for p in reversed(node.parts) if isinstance(p, Node)]
+    return found
 
 
 def blocks(root: Node) -> list[tuple[Place, str]]:
     """The blocks of a page that may be article text, in page order, white space in each as one space."""
+    opened, headless = marks_around_article(root)
     out: list[tuple[Place, list[str]]] = [(Place(), [])]
     todo: list[tuple[Node | str | None, Place]] = [(root, Place())]
     while todo:  # a page may be nested too deeply for recursion
@@ -105,7 +156,10 @@ def blocks(root: Node) -> list[tuple[Place, str]]:
             out.append((place, []))
         elif isinstance(part, str):
             out[-1][1].append(part)
-        elif part.kept:
+        elif part.mark and part not in opened:
+            if headless and HEADER.search(part.mark):
+                todo += [(h, place.within(part)) for h in reversed(headlines(part)) if not h.mark]
+        elif part.tag not in NOT_TEXT:
             block = part.tag in BLOCKS
             inner = place.within(part) if block else place
             todo += [(None, place)] if block else [(" ", place)] if part.tag == "br" else []
@@ -128,7 +182,7 @@ def lowest_runs(texts: list[str]) -> np.ndarray:
 
 
 def parse(pages: list[str]) -> pd.DataFrame:
-    """For each page its layout and its blocks: text, key (hash of place and text), lowest run, and if in the marked article."""
+    """For each page its layout and its blocks: text, key (hash of place and text), lowest run, if a heading, and if in the marked article."""
     rows, texts = [], []
     for html in pages:
         found = blocks(TreeBuilder(html).root)
@@ -139,12 +193,12 @@ def parse(pages: list[str]) -> pd.DataFrame:
             inside = [p.main for p, _ in found]
         if not any(inside):
             inside = [True] * len(found)
-        rows.append([number(longest.around), [t for _, t in found], keys, None, inside])
+        rows.append([number(longest.around), [t for _, t in found], keys, None, [p.heading for p, _ in found], inside])
         texts += rows[-1][1]
     runs = lowest_runs(texts) if texts else np.empty(0, np.int64)
     for row, own in zip(rows, np.split(runs, np.cumsum([len(r[1]) for r in rows])[:-1])):
         row[3] = own
-    return pd.DataFrame(rows, columns=["layout", "texts", "keys", "runs", "inside"])
+    return pd.DataFrame(rows, columns=["layout", "texts", "keys", "runs", "headings", "inside"])
 
 
 def in_layout(key: Column) -> Column:
@@ -191,7 +245,8 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", to:
     """``pages`` with the main text of each, one line for each block; null or empty html gives an empty text. A ``to`` column there is replaced.
 
     All pages of a host teach its template. A page without a host, or of a host with fewer than two different
-    articles, is read at its article or main element, or else as a whole.
+    articles, is read at its article or main element, or else as a whole. A heading that all articles have stays if it
+    leads on to text of the page's own and has such text before it.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
@@ -206,9 +261,11 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", to:
 
     layout, template = F.col("__parsed.layout"), F.col("__template")
     repeats = lambda key: F.array_contains(template, key) | F.array_contains(template, F.xxhash64(layout, key))
-    blocks_read = F.filter(F.arrays_zip("__parsed.texts", "__parsed.keys", "__parsed.inside"), lambda b: F.when(template.isNull(), b["inside"]).otherwise(~repeats(b["keys"])))
-    joined = read.join(wrappers, F.col("__page.host") == F.col("__host"), "left")
-    return joined.select(*kept, F.array_join(F.transform(blocks_read, lambda b: b["texts"]), "\n").alias(to))
+    own = F.when(template.isNull(), F.col("__parsed.inside")).otherwise(F.transform("__parsed.keys", lambda key: ~repeats(key)))
+    joined = read.join(wrappers, F.col("__page.host") == F.col("__host"), "left").withColumn("__own", own)
+    leads = lambda i: F.get("__parsed.headings", i) & F.get("__own", i + 1) & (F.array_position("__own", F.lit(True)) <= i) & (F.array_position("__own", F.lit(True)) > 0)
+    blocks_read = F.filter("__parsed.texts", lambda text, i: F.get("__own", i) | (template.isNotNull() & leads(i)))
+    return joined.select(*kept, F.array_join(blocks_read, "\n").alias(to))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,30 @@ def test_near_copies_are_not_a_template(docs):
 def test_template_lines_after_many_paragraphs(docs):
     long = [f"<article>{''.join(f'<p>{words(1000 * i + j, 5)}</p>' for j in range(350 + i))}<p>All rights are ours</p></article>" for i in range(8)]
     assert all(len(text.split("\n")) == 350 + i and "rights" not in text for i, text in enumerate(articles(docs, {"long": long})["long"]))
+
+
+def test_articles_inside_marked_elements_are_kept(docs):
+    story = lambda i: f"<h1>{words(i, 3)}</h1><p>{words(-i - 1, 40)}</p>"
+    shapes = {
+        "without": "<div class='site no-sidebar'>{}</div>",
+        "beside": "<div class='content with-sidebar'>{}</div><div class='sidebar'><p>About us and our long history in this town</p></div>",
+        "form": "<form id='page'><input name='q'>{}<div class='footer'>All rights are ours</div></form>",
+        "widget": "<div class='widget'><nav><a href='/'>Home</a></nav>{}</div><div class='comments'><p>" + words(7, 90) + "</p></div>",
+    }
+    found = articles(docs, {name: [shape.format(story(i)) for i in range(n)] for n, (name, shape) in enumerate(shapes.items(), 1)})
+    assert found == {name: [f"{words(i, 3)}\n{words(-i - 1, 40)}" for i in range(n)] for n, name in enumerate(shapes, 1)}
+
+
+def test_headlines_in_headers_are_kept(docs):
+    site = "<header class='site'><h1>Town News</h1><p>Since 1901</p></header>"
+    one = [f"{site}<article><header><h1>{words(i, 3)}</h1><p>By our staff</p></header><p>{words(-i - 1, 40)}</p></article>" for i in range(6)]
+    two = [f"<div class='post-header'><h1>{words(i, 3)}</h1></div><div><p>{words(-i - 1, 40)}</p></div>" for i in range(6)]
+    want = [f"{words(i, 3)}\n{words(-i - 1, 40)}" for i in range(6)]
+    assert articles(docs, {"one": one, "two": two}) == {"one": want, "two": want}
+
+
+def test_headings_that_all_articles_share_are_kept(docs):
+    recipe = lambda i: (f"<h2>Town Kitchen</h2><h1>{words(i, 3)}</h1><h2>Ingredients</h2><ul><li>{words(-i - 1, 4)}</li></ul>"
+                        f"<h2>Method</h2><p>{words(100 + i, 40)}</p><h3>Our letter</h3><p>Sign up for our weekly letter</p>")
+    found = articles(docs, {"recipes": [recipe(i) for i in range(6)]})["recipes"]
+    assert found == [f"{words(i, 3)}\nIngredients\n{words(-i - 1, 4)}\nMethod\n{words(100 + i, 40)}" for i in range(6)]
