@@ -665,6 +665,16 @@ def _cube_level(kept: tuple[str, ...]) -> str:
 FROM dated""" + (f" GROUP BY {', '.join(kept)}" if kept else "")
 
 
+REVENUE_BRIDGE_SQL = _q(SOLD + """, products AS (
+  SELECT product_id, category, count(*) FILTER (year(order_date) = 2024) AS now, count(*) FILTER (year(order_date) = 2023) AS before,
+    CAST(coalesce(sum(sales) FILTER (year(order_date) = 2024), 0) AS DOUBLE) AS r1, CAST(coalesce(sum(sales) FILTER (year(order_date) = 2023), 0) AS DOUBLE) AS r0,
+    CAST(coalesce(sum(quantity) FILTER (year(order_date) = 2024), 0) AS DOUBLE) AS q1, CAST(coalesce(sum(quantity) FILTER (year(order_date) = 2023), 0) AS DOUBLE) AS q0
+  FROM sold WHERE product_found AND year(order_date) IN (2023, 2024) GROUP BY product_id, category),
+kinds AS (SELECT *, CASE WHEN before = 0 THEN 'new' WHEN now = 0 THEN 'lost' WHEN q1 > 0 AND q0 > 0 THEN 'both' ELSE 'other' END AS kind FROM products)
+SELECT category, sum(r0) AS previous_revenue, coalesce(sum((r1 / q1 - r0 / q0) * q1) FILTER (kind = 'both'), 0) AS price_effect,
+  coalesce(sum((q1 - q0) * r0 / q0) FILTER (kind = 'both'), 0) AS volume_effect, coalesce(sum(r1 - r0) FILTER (kind = 'new'), 0) AS new_products,
+  coalesce(sum(r1 - r0) FILTER (kind = 'lost'), 0) AS lost_products, coalesce(sum(r1 - r0) FILTER (kind = 'other'), 0) AS other_effect, sum(r1) AS current_revenue
+FROM kinds GROUP BY category""")
 SALES_CUBE_SQL = _q(SOLD + """, dated AS (
   SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter FROM sold)
 """ + " UNION ALL ".join(
@@ -803,7 +813,7 @@ REFERENCE_SQL: dict[str, str] = {
     "sales_cube": SALES_CUBE_SQL, "product_affinity": PRODUCT_AFFINITY_SQL,
     "supplier_performance": SUPPLIER_PERFORMANCE_SQL, "supplier_lead_time_performance": SUPPLIER_LEAD_TIME_PERFORMANCE_SQL,
     "replenishment_plan": REPLENISHMENT_PLAN_SQL, "monthly_customer_retention": MONTHLY_CUSTOMER_RETENTION_SQL,
-    "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL, "revenue_bridge": REVENUE_BRIDGE_SQL,
     "clean_customers": CLEAN_CUSTOMERS_SQL, "clean_suppliers": CLEAN_SUPPLIERS_SQL, "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL, "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "clean_status_history": CLEAN_STATUS_HISTORY_SQL, "reject_bad_dates": REJECT_BAD_DATES_SQL,
