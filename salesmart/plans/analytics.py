@@ -222,12 +222,25 @@ def status_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")))
 
 
+MOST_DAYS = 30 * 8**3  # beyond it all sales are read
+
+
 def recent_orders(spark: SparkSession, source, k: int = 50, as_of=None) -> DataFrame:
-    """The k most recent orders from the full star join, with their totals."""
+    """The k most recent orders from the full star join, with their totals.
+
+    Only the newest days that hold k such orders are read in full: the sales table is sorted by date.
+    """
     wh = warehouse(spark, source, as_of)
     lines = wh.sales_wide.where(
         F.col("full_date").isNotNull() & F.col("customer_found") & F.col("geography_found")
         & F.col("status_code").isNotNull() & F.col("ship_mode_code").isNotNull())
+    last, days = latest_order_date(wh), 30
+    while last is not None and days < MOST_DAYS:
+        newest = lines.where(F.col("order_date_key") > _key_of(last - dt.timedelta(days=days)))
+        if newest.select("order_id").distinct().limit(k).count() == k:
+            lines = newest
+            break
+        days *= 8
     g = lines.groupBy("order_id", F.col("full_date").alias("order_date"), "customer_name", "region", "status_code",
                       "ship_mode_code").agg(_dbl(F.sum("sales_amount")).alias("total"))
     ranked = top_k(g, [F.col("order_date").desc(), F.col("order_id").desc()], k)

@@ -86,10 +86,20 @@ def product_catalog(spark: SparkSession, source, category: str | None = None, as
         "supplier_id", "supplier_name", "supplier_country", "supplier_rating")
 
 
+def _with_sales(records: DataFrame, wh, kind: str) -> DataFrame:
+    """The customers or products with what their sales lines add up to; those of one record only, if one is given."""
+    keys = getattr(wh, f"dim_{kind}").where("is_current").select(f"{kind}_key", f"{kind}_id").join(records.select(f"{kind}_id"), f"{kind}_id")
+    sales = wh.sales_wide.join(keys, f"{kind}_key").groupBy(f"{kind}_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("quantity"), F.sum("sales_amount").cast("double").alias("revenue"),
+        F.min("full_date").alias("first_order_date"), F.max("full_date").alias("last_order_date"))
+    return records.join(sales, f"{kind}_id", "left").select(
+        *records.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "quantity", "revenue")), "first_order_date", "last_order_date")
+
+
 def product_detail(spark: SparkSession, source, product_id: str | None = None, as_of=None) -> DataFrame:
-    """One catalogue product with its supplier's name, country and rating (every product when no id is given)."""
+    """One catalogue product with its supplier and its sales so far (every product when no id is given)."""
     p = product_catalog(spark, source, as_of=as_of)
-    return p if product_id is None else p.where(F.col("product_id") == F.lit(product_id))
+    return _with_sales(p if product_id is None else p.where(F.col("product_id") == F.lit(product_id)), warehouse(spark, source, as_of), "product")
 
 
 def supplier_products(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -209,9 +219,10 @@ def customer_list(spark: SparkSession, source, segment: str | None = None, offse
 
 
 def customer_detail(spark: SparkSession, source, customer_id: str | None = None, as_of=None) -> DataFrame:
-    """One clean customer by id (every customer when no id is given)."""
-    c = warehouse(spark, source, as_of).clean_customers
-    return c if customer_id is None else c.where(F.col("customer_id") == F.lit(customer_id))
+    """One clean customer by id with their orders so far (every customer when no id is given)."""
+    wh = warehouse(spark, source, as_of)
+    c = wh.clean_customers
+    return _with_sales(c if customer_id is None else c.where(F.col("customer_id") == F.lit(customer_id)), wh, "customer")
 
 
 def supplier_list(spark: SparkSession, source, as_of=None) -> DataFrame:

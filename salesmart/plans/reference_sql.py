@@ -599,7 +599,6 @@ LEFT JOIN (SELECT order_id, list({'id': id, 'status': status, 'status_date': sta
            FROM clean_status_history WHERE order_id IS NOT NULL GROUP BY order_id) h ON o.order_id = h.order_id""")
 CUSTOMER_LIST_SQL = _q("""SELECT row_number() OVER (ORDER BY customer_name NULLS LAST, customer_id) AS position, customer_id, customer_name,
   segment, city, state, region, email FROM clean_customers""")
-CUSTOMER_DETAIL_SQL = _q("SELECT * FROM clean_customers")
 SUPPLIER_LIST_SQL = _q("""SELECT row_number() OVER (ORDER BY supplier_name NULLS LAST, supplier_id) AS position, supplier_id, supplier_name,
   country, contact_email, rating, lead_time_days, active FROM clean_suppliers""")
 STREAM_LATEST_STATUS_SQL = f"""SELECT order_id, status, status_date, id AS history_id, updated_by FROM (
@@ -657,6 +656,19 @@ SOLD = """, sold AS (
   LEFT JOIN clean_customers c ON c.customer_id = o.customer_id)"""
 
 
+def _detail(kind: str, records: str) -> str:
+    """Records of one kind with their sales so far."""
+    return _q(SOLD + f""", records AS ({records}),
+sales AS (SELECT {kind}_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales) AS DOUBLE) AS revenue,
+  min(order_date) AS first_order_date, max(order_date) AS last_order_date FROM sold GROUP BY {kind}_id)
+SELECT r.*, coalesce(orders, 0) AS orders, coalesce(quantity, 0) AS quantity, coalesce(revenue, 0) AS revenue, first_order_date, last_order_date
+FROM records r LEFT JOIN sales USING ({kind}_id)""")
+
+
+CUSTOMER_DETAIL_SQL = _detail("customer", "SELECT * FROM clean_customers")
+PRODUCT_DETAIL_SQL = _detail("product", PRODUCT_CATALOG_SQL.removeprefix(WAREHOUSE_CTES))
+
+
 def _cube_level(kept: tuple[str, ...]) -> str:
     kinds = {"year": "INTEGER", "quarter": "INTEGER"}
     columns = ", ".join(c if c in kept else f"CAST(NULL AS {kinds.get(c, 'VARCHAR')}) AS {c}" for c in ("year", "quarter", "region", "segment", "category"))
@@ -852,6 +864,6 @@ REFERENCE_SQL: dict[str, str] = {
     "seed_accounting_periods": SEED_ACCOUNTING_PERIODS_SQL, "customer_change_audit": CUSTOMER_CHANGE_AUDIT_SQL,
     "order_cycle_times": ORDER_CYCLE_TIMES_SQL, "warehouse_volumes": WAREHOUSE_VOLUMES_SQL, "order_detail": ORDER_DETAIL_SQL,
     "customer_list": CUSTOMER_LIST_SQL, "customer_detail": CUSTOMER_DETAIL_SQL, "supplier_list": SUPPLIER_LIST_SQL,
-    "product_detail": PRODUCT_CATALOG_SQL, "stream_order_line_upsert": CLEAN_ORDER_LINES_SQL,
+    "product_detail": PRODUCT_DETAIL_SQL, "stream_order_line_upsert": CLEAN_ORDER_LINES_SQL,
     "stream_latest_status": STREAM_LATEST_STATUS_SQL,
 }

@@ -3,7 +3,7 @@ import json
 from decimal import Decimal
 
 from helpers import T0, sources
-from salesmart.plans import dashboards, narrative
+from salesmart.plans import analytics, dashboards, narrative
 from salesmart.plans.warehouse import Warehouse
 
 STAMPS = {"updated_at": T0, "etl_loaded_at": T0}
@@ -39,3 +39,15 @@ def test_the_report_is_published_as_one_file(spark, tmp_path):
     published = json.loads((tmp_path / row.file_name).read_text("utf-8"))
     assert published == json.loads(row.document) and set(published) == {"kpis", "insights", "recommendations", "story"}
     assert (published["kpis"]["revenue"], published["kpis"]["margin_pct"]) == (200, 25)
+
+
+def test_recent_orders_reach_back_as_far_as_needed(spark):
+    # made-up orders, one every 100 days, so that the newest 30 days hold a single one
+    days = {f"O{i}": dt.date(2024, 12, 1) - dt.timedelta(days=100 * i) for i in range(6)}
+    place = {"country": "C", "region": "R", "state": "S", "city": "T", "postal_code": "1"}
+    orders = [{"order_id": o, "order_date": day, "customer_id": "C1", "current_status": "Draft", "ship_mode": "Air"} | place | STAMPS for o, day in days.items()]
+    lines = [{"row_id": i, "order_id": o, "sales": Decimal(i), "etl_loaded_at": T0} for i, o in enumerate(days)]
+    tables = sources(spark, order_snapshots=orders, order_line_snapshots=lines, customer_snapshots=[{"customer_id": "C1", "customer_name": "Ann"} | STAMPS])
+    for k in (1, 3, 9):
+        found = analytics.recent_orders(spark, tables, k=k).collect()
+        assert [(r.order_id, r.total) for r in sorted(found)] == [(f"O{i}", float(i)) for i in range(min(k, 6))]
