@@ -110,16 +110,16 @@ def marks_around_article(root: Node) -> tuple[set[Node], bool]:
     """
     around: dict[Node, Node | None] = {}
     sizes: dict[Node | None, int] = {None: 0}
-    plain = headline = False
+    plain = False
     todo: list[tuple[Node, Node | None]] = [(root, None)]
-    while todo:
-        node, mark = todo.pop()
+    for node, mark in todo:  # grows on the way, so that a headline near the top ends the search early
         if node.mark:
             around[node] = mark
             mark = node
         elif mark is None:
-            headline = headline or node.tag == "h1"
-            plain = plain or node.tag in ("article", "main", "h1")
+            if node.tag == "h1":
+                return set(), False
+            plain = plain or node.tag in ("article", "main")
         for part in node.parts:
             if isinstance(part, str):
                 sizes[mark] = sizes.get(mark, 0) + len(part.strip())
@@ -130,7 +130,7 @@ def marks_around_article(root: Node) -> tuple[set[Node], bool]:
     while holder is not None:
         opened.add(holder)
         holder = around[holder]
-    return opened, not headline
+    return opened, True
 
 
 def headlines(header: Node) -> list[Node]:
