@@ -65,7 +65,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     # without the left-out bit: one side has it clear, the other set; whole segments: smaller against larger
     zero = signed.where("bit is null or bit = 0").select(F.col("fp").alias("a"), "slot", "key", F.col("bit").alias("bit_a"))
     one = signed.where("bit is null or bit = 1").select(F.col("fp").alias("b"), "slot", "key")
-    pairs = zero.join(one, ["slot", "key"]).where(f"(bit_a = 0 or a < b) and bit_count(a ^ b) <= {max_bits}")
+    # Spark sizes exploded rows by the fingerprints they come from, so it would broadcast all signatures of a large table
+    pairs = zero.join(one.hint("merge"), ["slot", "key"]).where(f"(bit_a = 0 or a < b) and bit_count(a ^ b) <= {max_bits}")
     return pairs.select("a", "b")
 
 

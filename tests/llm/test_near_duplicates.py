@@ -24,6 +24,13 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark):
         assert found == expected
 
 
+def test_close_pairs_never_gather_the_signatures_in_one_place(spark):
+    pairs = simhash.close_pairs(spark.createDataFrame([(1,), (3,)], "fp long").distinct(), 2)
+    assert [tuple(r) for r in pairs.distinct().collect()] == [(1, 3)]
+    pairs.collect()  # the plan that counts is the one chosen while it ran
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_with_nulls_empty_texts_and_repeats(docs):
     rows = [(5, "one two three four"), (3, "ONE two  three\tfour"), (9, None), (8, ""), (None, "one two three four"), (7, "x"), (7, "x")]
     found = simhash.near_duplicates(docs(rows)).collect()
