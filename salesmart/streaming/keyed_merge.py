@@ -1,11 +1,10 @@
-"""A ``foreachBatch`` sink that merges micro-batches into a keyed Parquet table.
+"""A ``foreachBatch`` sink that keeps a keyed Parquet table current.
 
 Per key the table keeps the row that wins a total order (a timestamp order, then the whole row), so the
 result does not depend on batch boundaries or arrival order, and replaying a batch after a restart changes
-nothing. Rows live in hash buckets of the key. A batch rewrites only the buckets it touches, as new bucket
-versions under ``data/v=<n>``, and then commits a new version of the manifest (bucket -> data version).
-Readers follow the committed manifest, so they always see a complete table: a batch that stops before its
-manifest commit leaves the previous state in place, and old bucket files are never overwritten.
+nothing. Each batch adds its winning rows. Whenever the number of batches has doubled, all rows so far are
+merged into one row per key, so that over its life a stream rewrites no more than about twice what it took in.
+Readers take the newest merged table with the batches after it, and always see every committed batch.
 """
 
 from __future__ import annotations
@@ -13,61 +12,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
 from ..operators.versioned import VersionedTable
 
-BUCKET = "bucket"
-
 
 class KeyedMergeSink:
-    def __init__(self, path: str, key: str, order: Sequence[tuple[str, str]], buckets: int = 64):
+    """The table at ``path``; ``buckets`` is the largest number of files of a merged table (by default Spark chooses)."""
+
+    def __init__(self, path: str, key: str, order: Sequence[tuple[str, str]], buckets: int | None = None):
         self.path = path.rstrip("/")
         self.key = key
         self.order = list(order)
         self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _manifest(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, f"{self.path}/_manifest")
-
-    def _current(self, spark: SparkSession) -> dict[int, int]:
-        m = self._manifest(spark).read()
-        return {} if m is None else {r["bucket"]: r["data_version"] for r in m.collect()}
-
-    def _bucket_paths(self, current: dict[int, int], buckets) -> list[str]:
-        return [f"{self.path}/data/v={current[b]:06d}/{BUCKET}={b}" for b in sorted(buckets) if b in current]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_per_key(batch, [self.key], self.order).withColumn(BUCKET, self._bucket())
-        touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
-        if not touched:
-            return
-        current = self._current(spark)
-        old_paths = self._bucket_paths(current, touched)
-        merged = incoming.drop(BUCKET)
-        if old_paths:
-            old = spark.read.schema(merged.schema).parquet(*old_paths)
-            merged = latest_per_key(old.unionByName(merged), [self.key], self.order)
-        version = max(current.values(), default=0) + 1
-        (merged.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{self.path}/data/v={version:06d}"))
-        current.update({b: version for b in touched})
-        self._manifest(spark).write(spark.createDataFrame(sorted(current.items()), "bucket int, data_version int"))
+        newest = VersionedTable(spark, f"{self.path}/batches").write(latest_per_key(batch, [self.key], self.order))
+        merged = VersionedTable(spark, f"{self.path}/merged")
+        if newest >= 2 * (merged.current_version() or 1):
+            rows = self.read(spark, batch.schema)
+            rows = rows.coalesce(self.buckets) if self.buckets else rows
+            rows.write.parquet(merged.version_path(newest))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        current = self._current(spark)
-        paths = self._bucket_paths(current, current.keys())
+        batches, merged = VersionedTable(spark, f"{self.path}/batches"), VersionedTable(spark, f"{self.path}/merged")
+        upto = merged.current_version() or 0
+        paths = [merged.version_path(upto)] * (upto > 0) + [batches.version_path(v) for v in batches.committed_versions() if v > upto]
         if not paths:
             if schema is None:
                 raise ValueError(f"{self.path} has no committed rows and no schema was given")
             return spark.createDataFrame([], schema)
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(*paths)
+        rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+        return latest_per_key(rows, [self.key], self.order) if len(paths) > 1 else rows
 
 
 def run_available(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str) -> None:

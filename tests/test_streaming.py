@@ -62,3 +62,14 @@ def test_stream_of_no_rows_gives_an_empty_table(spark):
     empty.write.parquet(f"{d}/in")
     out = jobs.latest_status_table(spark, f"{d}/in", f"{d}/state")
     assert out.count() == 0 and out.columns == ["order_id", "status", "status_date", "history_id", "updated_by"]
+
+
+def test_rows_written_grow_with_the_rows_taken_in(spark):
+    d = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    sink = jobs.KeyedMergeSink(f"{d}/table", "k", [("at", "last")], buckets=1)
+    for n in range(16):
+        sink(spark.range(10).selectExpr(f"id + {10 * n} as k", f"{n} as at").union(spark.sql(f"select 0L, {n}")), n)
+    written = spark.read.option("recursiveFileLookup", True).schema("k long, at int").parquet(f"{d}/table").count()
+    assert written <= 3 * 16 * 11
+    table = {r.k: r["at"] for r in sink.read(spark).collect()}
+    assert table == {k: k // 10 for k in range(160)} | {0: 15}
