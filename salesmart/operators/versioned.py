@@ -59,22 +59,20 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def committed_versions(self) -> list[int]:
+    def _versions(self) -> list[int]:
+        """All version numbers, newest first, with those that were never committed."""
         fs, p = fs_path(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+
+    def _committed(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.version_path(version)}/_SUCCESS")
+
+    def committed_versions(self) -> list[int]:
+        return [v for v in reversed(self._versions()) if self._committed(v)]
 
     def current_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        return next((v for v in self._versions() if self._committed(v)), None)
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
