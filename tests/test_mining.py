@@ -64,3 +64,10 @@ def test_histogram_and_boxplot_match_numpy(spark, data_root):
     assert (np.abs(h["count"].to_numpy() - counts) <= 2).all()
     b = eda.sales_boxplot(spark, src).where("series = 'line_amount'").first()
     assert b.median == pytest.approx(np.median(v)) and b.q1 == pytest.approx(np.quantile(v, 0.25))
+
+
+def test_points_go_to_the_first_of_the_nearest_centres():
+    x = np.array([[0.0, 1.0, 4.0], [0.0, 0.0, 3.0]])
+    lab, d2 = kmeans._nearest(x, np.array([[0.0, 0.0], [2.0, 0.0], [0.0, 0.0], [9.0, 9.0]]))
+    assert lab.tolist() == [0, 0, 1] and d2.tolist() == [0, 1, 13]
+    assert kmeans._sums(x, lab, 4).tolist() == [[1, 0], [4, 3], [0, 0], [0, 0]]
