@@ -5,6 +5,7 @@ from helpers import T0, sources, table
 from salesmart.operators.dedup import latest_per_key
 from salesmart.plans import staging
 from salesmart.plans.clean import clean_customers, clean_order_lines
+from salesmart.plans.warehouse import Warehouse
 
 
 def test_null_updated_at_wins_for_customers_and_loses_for_lines(spark):
@@ -74,3 +75,30 @@ def test_hot_key_dedup_has_partial_aggregation(spark, capsys):
     out.explain()
     assert "partial_max" in capsys.readouterr().out
     assert out.count() == 1
+
+
+def test_columns_that_cannot_change_the_clean_lines_are_not_read(spark, data_root, capsys):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/order_line_snapshots.parquet")
+    clean_order_lines(lines).explain()
+    plan = capsys.readouterr().out
+    assert "profit" in plan and "created_at" not in plan and "etl_run_id" not in plan
+
+
+def test_chosen_columns_come_from_the_same_winner_as_the_whole_row(spark):
+    df = spark.createDataFrame([("a", 1, 5, "x", 1), ("a", 1, 4, "z", 9), ("a", 1, 5, "y", 0), ("b", 2, None, "w", 3)],
+                               "k string, at int, first int, second string, third int")
+    whole = latest_per_key(df, ["k"], [("at", "last")])
+    for columns in (["third"], ["second", "k"], ["first", "at"], ["at", "k"], ["k"]):
+        found = latest_per_key(df, ["k"], [("at", "last")], columns=columns).collect()
+        assert sorted(found, key=repr) == sorted(whole.select(*columns).collect(), key=repr)
+
+
+def test_sales_lines_are_written_once_for_the_fact_and_the_wide_table(spark, data_root):
+    wh = Warehouse(spark, f"{data_root}/sf0.001", materialize=True)
+    assert sorted(wh.fact_sales.inputFiles()) == sorted(wh.sales_wide.inputFiles())
+
+
+def test_a_part_of_the_sales_fact_narrows_the_wide_table(spark, data_root):
+    wh = Warehouse(spark, f"{data_root}/sf0.001")
+    part = wh.fork({"fact_sales": wh.fact_sales.where("row_id % 3 = 0")})
+    assert 0 < part.sales_wide.count() == part.fact_sales.count() < wh.sales_wide.count()
