@@ -23,6 +23,7 @@ SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
 SLACK = 8.0  # the fit of short texts varies more
 FOLDS = 5
+CHUNK = 1 << 18  # characters scored at a time; each takes a row of numbers for every language
 MARGIN = 0.75  # most texts in a language that was not learned fit 1.4 or more below the worst twentieth, mixed ones up to 0.7
 UNSEEN_LOG = float(np.log(1e-5))
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -137,7 +138,7 @@ class LanguageModels:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         out = []
-        for _, chunk in text_chunks(texts):
+        for _, chunk in text_chunks(texts, CHUNK):
             chunk = [letters(t) for t in chunk]
             rows = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}, index=range(len(chunk)))
             known = [i for i, t in enumerate(chunk) if t]
@@ -164,7 +165,7 @@ def rejection_limit(texts: list[str], order: int) -> float:
         held, others = texts[fold::FOLDS], [t for i, t in enumerate(texts) if i % FOLDS != fold]
         if held and others:
             model = LanguageModels(fit_language(others, order).assign(lang=""), order)
-            for _, chunk in text_chunks(held):
+            for _, chunk in text_chunks(held, CHUNK):
                 fit, chars = model.fit_of(chunk)
                 fits.append(fit[:, 0] + SLACK / np.sqrt(chars))
     return float(np.quantile(np.concatenate(fits), 0.05, method="higher")) - MARGIN if fits else -np.inf

@@ -81,8 +81,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     roots = connected_components(close_pairs(marked.select("fp").distinct(), max_bits))
     groups = marked.groupBy("fp").agg(F.min("id").alias("least")).join(roots, F.col("fp") == F.col("node"), "left")
     groups = written(groups.select("fp", "least", F.coalesce("root", "fp").alias("root")), "groups")
-    least = groups.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = groups.join(least, "root").select("fp", "root", "component_id")
+    # a few numbers a row on both sides: shuffled, so that no whole column of them passes through the driver's memory
+    least = groups.groupBy("root").agg(F.min("least").alias("component_id")).hint("merge")
+    members = groups.join(least, "root").select("fp", "root", "component_id").hint("merge")
     return marked.join(members, "fp").select(F.col("id").alias(id_column), "row_hash", "fp", "root", "component_id")
 
 

@@ -31,6 +31,14 @@ def test_close_pairs_never_gather_the_signatures_in_one_place(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_group_members_never_gather_in_one_place(docs):
+    found = simhash.near_duplicates(docs([(1, "one two three four"), (2, "one two three four"), (3, "x")]))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    # the links between fingerprints may be few enough to send around; the groups themselves are as many as the texts
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") >= 2
+
+
 def test_groups_with_nulls_empty_texts_and_repeats(docs):
     rows = [(5, "one two three four"), (3, "ONE two  three\tfour"), (9, None), (8, ""), (None, "one two three four"), (7, "x"), (7, "x")]
     found = simhash.near_duplicates(docs(rows)).collect()
