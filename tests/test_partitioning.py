@@ -3,7 +3,7 @@
 import pytest
 
 from salesmart.mining import anomaly, eda, rfm
-from salesmart.plans import analytics, changes, erp, validation
+from salesmart.plans import analytics, changes, cube, erp, validation
 from salesmart.plans.warehouse import Warehouse
 
 QUERIES = [analytics.kpis, analytics.top_products, erp.order_list, validation.invalid_transitions,
@@ -32,3 +32,13 @@ def results_by_partitions(spark, data_root):
 @pytest.mark.parametrize("name", [q.__name__ for q in QUERIES])
 def test_same_result_under_1_and_13_partitions(results_by_partitions, name):
     assert results_by_partitions[1][name] == results_by_partitions[13][name]
+
+
+def test_cube_shuffles_cells_but_not_their_copies_for_every_level(spark, data_root, monkeypatch):
+    monkeypatch.setattr(cube, "CELLS_A_TASK", 100)
+    wh = Warehouse(spark, f"{data_root}/sf0.001")
+    plan = cube.build_cube(wh)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert not [line for line in shuffles if "customer_key" in line and "level" in line]
+    parts = -(-cube.customer_sums(wh).count() // 100)
+    assert parts > 4 and [line for line in shuffles if "customer_key" in line and f", {parts})" in line.replace(", REPARTITION_BY_NUM", ")")]
