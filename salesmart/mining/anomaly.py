@@ -131,32 +131,33 @@ def _grow(seed: int, max_depth: int, features: list[str]):
 
 
 def _scorer(nodes: pd.DataFrame, psi: int, key: list[str], features: list[str]):
+    """mapInPandas function: the score of each point from its mean depth in all trees.
+
+    The right child of a node is the one numbered after the left. A leaf is its own left child and lets every value
+    go there, so all points take as many steps as the tree is deep, without a look at which have arrived.
+    """
     forest = []
     for t, g in nodes.groupby("tree"):
         g = g.sort_values("node")
-        size = int(g["node"].max()) + 1
-        feat = np.full(size, -1); thr = np.zeros(size); left = np.full(size, -1); right = np.full(size, -1)
-        leaf_len = np.zeros(size)
-        feat[g["node"]] = g["feature"]; thr[g["node"]] = g["threshold"]
-        left[g["node"]] = g["left"]; right[g["node"]] = g["right"]
-        leaf_len[g["node"]] = g["depth"].to_numpy() + average_path_length(g["size"].to_numpy())
-        forest.append((feat, thr, left, right, leaf_len))
+        leaf = (g["feature"] < 0).to_numpy()
+        feat = np.where(leaf, 0, g["feature"]).astype(np.intp)
+        thr = np.where(leaf, np.inf, g["threshold"])
+        left = np.where(leaf, g["node"], g["left"]).astype(np.intp)
+        leaf_len = g["depth"].to_numpy() + average_path_length(g["size"].to_numpy())
+        forest.append((feat, thr, left, leaf_len, int(g["depth"].max())))
     c_psi = float(average_path_length(np.array([psi]))[0]) or 1.0
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
-            total = np.zeros(len(x))
-            for feat, thr, left, right, leaf_len in forest:
-                node = np.zeros(len(x), dtype=int)
-                active = feat[node] >= 0
-                while active.any():
-                    i = np.flatnonzero(active)
-                    f = feat[node[i]]
-                    go_left = x[i, f] <= thr[node[i]]
-                    node[i] = np.where(go_left, left[node[i]], right[node[i]])
-                    active = feat[node] >= 0
-                total += leaf_len[node]
+            x = np.where(np.isnan(x), np.inf, x).ravel()  # a missing value goes right
+            first = np.arange(len(pdf)) * len(features)
+            total = np.zeros(len(pdf))
+            for feat, thr, left, leaf_len, depth in forest:
+                node = np.zeros(len(pdf), np.intp)
+                for _ in range(depth):
+                    node = left.take(node) + (x.take(first + feat.take(node)) > thr.take(node))
+                total += leaf_len.take(node)
             mean_h = total / max(len(forest), 1)
             raw = -np.power(2.0, -mean_h / c_psi)
             out = pdf[key].copy()

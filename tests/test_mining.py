@@ -71,3 +71,21 @@ def test_points_go_to_the_first_of_the_nearest_centres():
     lab, d2 = kmeans._nearest(x, np.array([[0.0, 0.0], [2.0, 0.0], [0.0, 0.0], [9.0, 9.0]]))
     assert lab.tolist() == [0, 0, 1] and d2.tolist() == [0, 1, 13]
     assert kmeans._sums(x, lab, 4).tolist() == [[1, 0], [4, 3], [0, 0], [0, 0]]
+
+
+def test_forest_scores_are_those_of_a_walk_from_node_to_node():
+    rng = np.random.default_rng(1)
+    sample = pd.DataFrame(rng.normal(size=(64, 2)).round(1), columns=["a", "b"]).assign(_u=rng.random(64))
+    nodes = pd.concat([anomaly._grow(3, 6, ["a", "b"])(sample.assign(tree=t)) for t in range(4)])
+    points = pd.DataFrame({"id": range(40), "a": rng.normal(size=40).round(1), "b": [np.nan, np.inf, -np.inf, 0.0] * 10})
+    got = next(anomaly._scorer(nodes, 64, ["id"], ["a", "b"])(iter([points])))
+
+    def depth(tree: pd.DataFrame, point: np.ndarray) -> float:
+        at = tree.loc[0]
+        while at.feature >= 0:
+            at = tree.loc[at.left if point[int(at.feature)] <= at.threshold else at.right]
+        return at.depth + anomaly.average_path_length(np.array([at["size"]]))[0]
+
+    trees = [tree.set_index("node") for _, tree in nodes.groupby("tree")]
+    mean = np.array([np.mean([depth(tree, point) for tree in trees]) for point in points[["a", "b"]].to_numpy()])
+    assert np.allclose(got["raw_score"], -(2 ** (-mean / anomaly.average_path_length(np.array([64]))[0])))
