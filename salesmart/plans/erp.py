@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.exprs import ORDER_STATUSES
+from ..functions.exprs import ORDER_STATUSES, stable_key
 from ..operators.dedup import latest_per_key
 from ..operators.ranking import global_rank
 from ..operators.scalar import with_totals
@@ -86,20 +86,24 @@ def product_catalog(spark: SparkSession, source, category: str | None = None, as
         "supplier_id", "supplier_name", "supplier_country", "supplier_rating")
 
 
-def _with_sales(records: DataFrame, wh, kind: str) -> DataFrame:
-    """The customers or products with what their sales lines add up to; those of one record only, if one is given."""
-    keys = getattr(wh, f"dim_{kind}").where("is_current").select(f"{kind}_key", f"{kind}_id").join(records.select(f"{kind}_id"), f"{kind}_id")
-    sales = wh.sales_wide.join(keys, f"{kind}_key").groupBy(f"{kind}_id").agg(
+def _with_sales(records: DataFrame, wh, kind: str, only: str | None = None) -> DataFrame:
+    """The customers or products with what their sales lines add up to; ``only`` is the id of the one record asked for, if any.
+
+    The lines are summed by their key before they meet the records, so only sums are joined.
+    """
+    key = f"{kind}_key"
+    lines = wh.sales_wide.where(F.col(key).isNotNull() if only is None else F.col(key) == stable_key(F.lit(only)))
+    sales = lines.groupBy(key).agg(
         F.count_distinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("quantity"), F.sum("sales_amount").cast("double").alias("revenue"),
         F.min("full_date").alias("first_order_date"), F.max("full_date").alias("last_order_date"))
-    return records.join(sales, f"{kind}_id", "left").select(
+    return records.withColumn(key, stable_key(f"{kind}_id")).join(sales, key, "left").select(
         *records.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "quantity", "revenue")), "first_order_date", "last_order_date")
 
 
 def product_detail(spark: SparkSession, source, product_id: str | None = None, as_of=None) -> DataFrame:
     """One catalogue product with its supplier and its sales so far (every product when no id is given)."""
     p = product_catalog(spark, source, as_of=as_of)
-    return _with_sales(p if product_id is None else p.where(F.col("product_id") == F.lit(product_id)), warehouse(spark, source, as_of), "product")
+    return _with_sales(p if product_id is None else p.where(F.col("product_id") == F.lit(product_id)), warehouse(spark, source, as_of), "product", product_id)
 
 
 def supplier_products(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -222,7 +226,7 @@ def customer_detail(spark: SparkSession, source, customer_id: str | None = None,
     """One clean customer by id with their orders so far (every customer when no id is given)."""
     wh = warehouse(spark, source, as_of)
     c = wh.clean_customers
-    return _with_sales(c if customer_id is None else c.where(F.col("customer_id") == F.lit(customer_id)), wh, "customer")
+    return _with_sales(c if customer_id is None else c.where(F.col("customer_id") == F.lit(customer_id)), wh, "customer", customer_id)
 
 
 def supplier_list(spark: SparkSession, source, as_of=None) -> DataFrame:

@@ -42,3 +42,14 @@ def test_cube_shuffles_cells_but_not_their_copies_for_every_level(spark, data_ro
     assert not [line for line in shuffles if "customer_key" in line and "level" in line]
     parts = -(-cube.customer_sums(wh).count() // 100)
     assert parts > 4 and [line for line in shuffles if "customer_key" in line and f", {parts})" in line.replace(", REPARTITION_BY_NUM", ")")]
+
+
+@pytest.mark.parametrize("kind", ["product", "customer"])
+def test_sales_lines_are_summed_before_they_meet_the_records(spark, data_root, kind):
+    wh = Warehouse(spark, f"{data_root}/sf0.001")
+    detail = getattr(erp, f"{kind}_detail")
+    every = detail(spark, wh)
+    plan = every._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan.split("Aggregate", 1)[1]
+    sold = every.where("orders > 1").orderBy(f"{kind}_id").first()
+    assert detail(spark, wh, sold[f"{kind}_id"]).collect() == [sold]
