@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,6 +25,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # the split pattern published with the rank file; \s stands for Unicode's White_Space as in the file's own tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 WORDS_KEPT = 150_000  # encoded words that a worker remembers; it starts anew beyond that
+CHUNK = 1 << 20  # characters encoded at a time
+ROWS_DECODED = 500  # rows decoded at a time
 LONG = 200  # bytes; pieces beyond it are joined one by one, the others all together
 SPACE_RUN = re.compile(r"\s\s")
 NO_RANK = np.iinfo(np.int32).max
@@ -170,6 +173,21 @@ class BytePairs(dict):
         ids = self.ids[np.arange(total) + np.repeat(starts - ends + counts, counts)]
         return ids, np.concatenate([[0], ends])[np.cumsum(sizes, dtype=np.int64)]
 
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """Lists of ids, given out in pieces, so that a worker never holds those of a whole batch."""
+        for texts in batches:
+            for _, chunk in text_chunks((t.as_py() for t in texts), CHUNK):
+                ids, ends = self.encode(chunk)
+                yield pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
+
+
+def decode_batches(pieces: list[bytes], batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The bytes of lists of ids, given out in pieces too."""
+    for tokens in batches:
+        for start in range(0, len(tokens), ROWS_DECODED):
+            some = tokens.slice(start, ROWS_DECODED)
+            yield pa.array([b"".join(map(pieces.__getitem__, t.values.to_numpy().tolist())) if t.is_valid else b"" for t in some], pa.binary())
+
 
 def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
     """Rank of each byte piece; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
@@ -182,11 +200,8 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id
     pairs = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [pairs.value.encode(chunk) for _, chunk in text_chunks((t.as_py() for t in texts), 1 << 20)]
-        sizes = [np.diff(ends, prepend=0) for _, ends in parts]
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate([*sizes, np.empty(0, np.int64)]))])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate([*(ids for ids, _ in parts), np.empty(0, np.int32)]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return pairs.value.encode_batches(batches)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -196,9 +211,8 @@ def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids
     pieces = docs.sparkSession.sparkContext.broadcast([piece for piece, _ in sorted(ranks.items(), key=lambda r: r[1])])
 
     @F.arrow_udf("binary")
-    def decode(tokens: pa.Array) -> pa.Array:
-        piece = pieces.value.__getitem__
-        return pa.array([b"".join(map(piece, t.values.to_numpy().tolist())) if t.is_valid else b"" for t in tokens], pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decode_batches(pieces.value, batches)
 
     return docs.withColumn(to, decode(F.col(ids)))
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -27,3 +28,12 @@ def test_round_trip_with_clashing_column(docs, ranks):
     table = docs([(i, t, "old") for i, t in enumerate(ODD)], "doc_id long, text string, decoded string")
     rows = byte_bpe.with_decoded(byte_bpe.with_tokens(table, ranks), ranks).collect()
     assert {r.doc_id: bytes(r.decoded) for r in rows} == {i: (t or "").encode() for i, t in enumerate(ODD)}
+
+
+def test_ids_and_bytes_leave_a_worker_in_pieces(ranks):
+    texts = ["some words " * 60_000, None, "", "other words " * 60_000, *["short"] * 1200]
+    coded = list(byte_bpe.BytePairs(ranks).encode_batches([pa.array(texts)]))
+    assert len(coded) == 2 and sum(map(len, coded)) == len(texts)
+    pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda r: r[1])]
+    decoded = list(byte_bpe.decode_batches(pieces, [pa.concat_arrays(coded)]))
+    assert len(decoded) == 3 and pa.concat_arrays(decoded).to_pylist() == [(t or "").encode() for t in texts]
